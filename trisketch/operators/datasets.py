@@ -14,7 +14,7 @@ from trisketch.operators.summaries import side_by_side
 from trisketch.sources.edge_files import (
     audit_edge_lines,
     describe_refusal,
-    parse_edge_lines,
+    parse_once,
     read_datasets,
 )
 from trisketch.sources.scratch import materialize
@@ -51,11 +51,7 @@ class EdgeDatasets:
 
 def load_edge_datasets(spark: SparkSession, path: str) -> EdgeDatasets:
     """Parse every dataset in a folder once, and refuse, naming the line, those with a bad one."""
-    parsed = materialize(
-        parse_edge_lines(read_datasets(spark, path)).withColumn(
-            "line", F.expr("if(reason IS NULL, NULL, line)")
-        )
-    ).rows
+    parsed = parse_once(read_datasets(spark, path)).rows
     audit = materialize(audit_edge_lines(parsed, ["dataset"]))
     for refused in audit.rows.where("n_bad > 0").orderBy("dataset").take(_LOGGED_REFUSALS):
         logger.warning("refused dataset %r: %s", refused.dataset, describe_refusal(refused))

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from trisketch.errors import require_positive
 from trisketch.functions.hashing import edge_draw
-from trisketch.operators.ordering import with_position
-from trisketch.operators.skew import repeat_rows
 from trisketch.operators.summaries import side_by_side
 
 
@@ -74,23 +72,3 @@ def split_edges(edges: DataFrame, parts: int, seed: int, by: Sequence[str] = ())
     require_positive(parts=parts)
     part = f"int({edge_draw('u', 'v', seed)} % {parts}) AS part"
     return simple_edges(edges, by).selectExpr(*by, part, "u", "v")
-
-
-def shuffle_edges(edges: DataFrame, seed: int) -> DataFrame:
-    """Every row that has both ends, with its ``position`` in a repeatable random order.
-
-    Rows have no ids, so the copies of an edge are counted and numbered to place them independently.
-    """
-    src, dst = end_columns(edges)
-    counted = edges.dropna(subset=[src, dst]).groupBy(src, dst).agg(F.count("*").alias("copies"))
-    numbered = repeat_rows(counted, "copies", "copy").drop("copies")
-    return shuffle_rows(numbered, [src, dst, "copy"], seed).drop("copy")
-
-
-def shuffle_rows(
-    rows: DataFrame, identity: Sequence[str], seed: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``position`` in a random order per group that follows from ``seed`` and the columns
-    ``identity``, which must tell the rows apart."""
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
-    return with_position(drawn, ["_draw", *identity], by).drop("_draw")

@@ -14,19 +14,23 @@ Any assignment to blocks gives the same result; a good one only saves passes.
 import math
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch import settings
 from trisketch.errors import require_positive
+from trisketch.operators import truss_block
 from trisketch.operators.edges import undirected
 from trisketch.operators.skew import find_hot_keys, lookup_vertices, with_salt
 from trisketch.operators.summaries import stack
 from trisketch.operators.triangle_search import find_hubs, find_triangles
 from trisketch.operators.triangles import corners, edge_triangles, sides
-from trisketch.operators.truss_block import BLOCK_SCHEMA, settle_block
 from trisketch.sources.scratch import Stored, materialize
 
+# The block step travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(truss_block)
+
 _UNBOUNDED = 2**31 - 1
 
 # How many triangles far a neighborhood's label spreads before blocks are assigned.
@@ -57,16 +61,17 @@ def _triangle_levels(edges: DataFrame, lowest: int, highest: int) -> DataFrame:
     """``(a, b, c, level)`` for the triangles of level ``lowest`` or more, capped at ``highest``."""
 
     def settle(triangles: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        return settle_block(triangles, totals, lowest)
+        return truss_block.settle_block(triangles, totals, lowest)
 
     hubs = find_hubs(edges)
     previous = materialize(find_triangles(edges, hubs=hubs))
-    blocks = _assign_blocks(previous, hubs)
-    state = materialize(blocks.selectExpr("*", f"{highest} AS level", "7 AS shared_sides"))
+    assigned = _assign_blocks(previous, hubs)
+    state = materialize(assigned.selectExpr("*", f"{highest} AS level", "7 AS shared_sides"))
     while True:
         previous.release()
         totals = _shared_totals(state.rows).groupBy("block")
-        settled = state.rows.groupBy("block").cogroup(totals).applyInPandas(settle, BLOCK_SCHEMA)
+        blocks = state.rows.groupBy("block").cogroup(totals)
+        settled = blocks.applyInPandas(settle, truss_block.BLOCK_SCHEMA)
         previous, state = state, materialize(settled, unsettled=F.count_if("affects_others"))
         if not state.metrics["unsettled"]:
             previous.release()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.operators.datasets import EdgeDatasets, load_edge_datasets
-from trisketch.operators.edges import shuffle_rows
+from trisketch.operators.shuffling import shuffle_rows
 from trisketch.plans.defaults import COLORINGS, COLORS, SEED, output_folder
 from trisketch.sources import edge_files
 from trisketch.sources.scratch import scratch_path

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.operators import coloring, edges
+from trisketch.operators import coloring, edges, shuffling
 from trisketch.plans.defaults import COLORING, COLORS, SEED, output_folder
 from trisketch.sources.tables import load_table
 from trisketch.stores.graph import GraphStore
@@ -20,7 +20,7 @@ def edge_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffle_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """All edge rows in a repeatable random order, so that any stretch of them is a fair sample."""
-    return edges.shuffle_edges(load_table(spark, data_dir, "graph_edges"), SEED)
+    return shuffling.shuffle_edges(load_table(spark, data_dir, "graph_edges"), SEED)
 
 
 def split_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trisketch.errors import MalformedEdgeFile
 from trisketch.functions.parsing import edge_line_fault, parse_edge
 from trisketch.sources.paths import SharedPath
+from trisketch.sources.scratch import Stored, materialize
 
 # The suffix keeps Spark from reading a folder name as a number, a date or null.
 _SUFFIX = ".txt"
@@ -23,14 +24,13 @@ _QUOTED_CHARACTERS = 200
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """``(src bigint, dst bigint)`` from a file, folder or glob, one row per line.
 
-    The files are checked first. Raises ``FileNotFoundError`` for a missing path, and
-    ``MalformedEdgeFile``, naming the file, line number and text, if any line is bad.
+    The text is parsed right away, and only once. Raises ``FileNotFoundError`` for a missing path,
+    and ``MalformedEdgeFile``, naming the file, line number and text, if any line is bad.
     """
-    parsed = parse_edge_lines(read_lines(spark, path))
-    audit = audit_edge_lines(parsed).first()
-    if audit.n_bad:
-        raise MalformedEdgeFile(describe_refusal(audit))
-    return parsed.select("src", "dst")
+    parsed = parse_once(read_lines(spark, path))
+    if parsed.metrics["n_bad"]:
+        raise MalformedEdgeFile(describe_refusal(audit_edge_lines(parsed.rows).first()))
+    return parsed.rows.select("src", "dst")
 
 
 def write_edges(edges: DataFrame, path: str, src: str = "src", dst: str = "dst") -> None:
@@ -88,6 +88,12 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(lines: DataFrame) -> Stored:
+    """:func:`parse_edge_lines` written to scratch space, keeping the text of bad lines only."""
+    parsed = parse_edge_lines(lines).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+    return materialize(parsed, n_bad=F.count("reason"))
+
+
 def bad_edge_lines(lines: DataFrame) -> DataFrame:
     """The rows whose ``line`` would make an edge file fail to load, with the ``reason``."""
     return parse_edge_lines(lines).where("reason IS NOT NULL").drop("src", "dst")
