@@ -10,10 +10,11 @@ from pyspark.errors import AnalysisException
 from tests.helpers import configured, edge_frame, in_order, rows, table_rows, text_lines
 from tests.odd_tables import AWKWARD
 from trisketch.errors import MalformedEdgeFile
+from trisketch.operators.datasets import load_edge_datasets
 from trisketch.operators.shuffling import shuffle_edges
 from trisketch.plans import edge_files as jobs
 from trisketch.plans import edge_tables
-from trisketch.sources.edge_files import read_datasets, read_edges, write_edges
+from trisketch.sources.edge_files import read_datasets, read_edges, write_datasets, write_edges
 from trisketch.sources.tables import load_table
 
 
@@ -52,8 +53,9 @@ def test_the_first_bad_line_is_named_even_in_a_late_split(spark, tmp_path):
             read_edges(spark, str(tmp_path / "edges.txt"))
 
 
-def test_refused_datasets_are_logged_with_their_line(spark, odd_dir, caplog):
-    jobs.read_edges(spark, odd_dir)
+def test_refused_datasets_are_logged_with_their_line(spark, odd_dir, tmp_path, caplog):
+    write_datasets(load_table(spark, odd_dir, "edge_lines"), str(tmp_path / "files"), "line_id")
+    load_edge_datasets(spark, str(tmp_path / "files"))
     junk, one_blank = (record.getMessage() for record in caplog.records)
     assert "'junk'" in junk and "line 1: not_integer: 'src,dst'" in junk
     assert "'one blank'" in one_blank and "line 51: blank" in one_blank

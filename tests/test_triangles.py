@@ -49,10 +49,10 @@ def test_a_hub_with_the_smallest_id_costs_no_quadratic_work(spark):
     assert rows(triangles.triangle_count(wheel)) == [(n,)]
 
 
-@pytest.mark.parametrize("colors", [1, 4])
-def test_neighbor_lists_are_shuffled_once(spark, sample_dir, colors):
-    graph = load_table(spark, sample_dir, "graph_edges")
-    plan = final_plan(estimates.color_estimates(graph, colors, draw_hashes(3, seed=1)))
+@pytest.mark.parametrize("by", [[], ["half"]])
+def test_neighbor_lists_are_shuffled_once(spark, sample_dir, by):
+    graph = load_table(spark, sample_dir, "graph_edges").selectExpr("*", "nullif(src & 1, 2) half")
+    plan = final_plan(triangles.triangle_count(graph, by))
     assert plan.count("partial_collect_set") == 1
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
 

@@ -7,6 +7,7 @@ as SQL text, which keeps them inside generated code and makes wide projections c
 
 import math
 import random
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from trisketch.errors import require_positive
@@ -35,9 +36,8 @@ class LinearHash:
             raise ValueError(f"need 1 <= a < prime and 0 <= b < prime, got {self}")
 
     def sql(self, column: str, buckets: int) -> str:
-        """SQL for the bucket of ``column``; the id is reduced first, so nothing overflows."""
-        residue = f"pmod({column}, {self.prime})"
-        return f"int(({self.a}L * {residue} + {self.b}) % {self.prime} % {buckets})"
+        """SQL for the bucket of ``column``."""
+        return _linear_sql(f"{self.a}L", f"{self.b}L", self.prime, column, buckets)
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class WideHash:
 
     def sql(self, column: str, buckets: int) -> str:
         """SQL for the bucket of ``column``."""
-        return f"int(pmod(xxhash64({self.seed}L, bigint({column})), {buckets}))"
+        return _wide_sql(f"{self.seed}L", column, buckets)
 
 
 Hash = LinearHash | WideHash
@@ -65,6 +65,36 @@ def draw_hashes(count: int, seed: int, prime: int | None = None) -> tuple[Hash,
     )
 
 
+@dataclass(frozen=True)
+class IndexedHash:
+    """Whichever of ``hashes``, all of one family, the column ``index`` selects, counting from 0.
+
+    Its code has the same size for any number of hashes. Written out side by side, even five of them
+    can make a generated method too long for the JVM to compile, which slows a stage several times.
+    """
+
+    hashes: Sequence[Hash]
+    index: str
+
+    def sql(self, column: str, buckets: int | str) -> str:
+        """SQL for the bucket of ``column``."""
+        if prime := common_prime(self.hashes):
+            return _linear_sql(self._selected("a"), self._selected("b"), prime, column, buckets)
+        return _wide_sql(self._selected("seed"), column, buckets)
+
+    def _selected(self, parameter: str) -> str:
+        values = ", ".join(f"{getattr(function, parameter)}L" for function in self.hashes)
+        return f"array({values})[{self.index}]"
+
+
+def common_prime(hashes: Sequence[Hash]) -> int | None:
+    """The prime of linear hashes, or ``None`` for wide ones. A mixture is refused."""
+    primes = {getattr(function, "prime", None) for function in hashes}
+    if len(primes) != 1:
+        raise ValueError("hashes that are used together must be of one family and one prime")
+    return primes.pop()
+
+
 def hash_to_dict(function: Hash) -> dict:
     """The parameters of a hash, ready for JSON."""
     return asdict(function)
@@ -83,5 +113,14 @@ def edge_draw(u: str, v: str, seed: int) -> str:
     return f"bigint(conv(substr(md5(concat_ws(',', {seed}, {u}, {v})), 1, 8), 16, 10))"
 
 
+def _linear_sql(a: str, b: str, prime: int, column: str, buckets: int | str) -> str:
+    """The id is reduced before it is multiplied, so nothing overflows."""
+    return f"int(({a} * pmod({column}, {prime}) + {b}) % {prime} % {buckets})"
+
+
+def _wide_sql(seed: str, column: str, buckets: int | str) -> str:
+    return f"int(pmod(xxhash64({seed}, bigint({column})), {buckets}))"
+
+
 def _is_prime(number: int) -> bool:
     return all(number % divisor for divisor in range(2, math.isqrt(number) + 1))

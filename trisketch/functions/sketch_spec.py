@@ -4,7 +4,14 @@ import math
 from dataclasses import dataclass
 
 from trisketch.errors import require_positive
-from trisketch.functions.hashing import Hash, LinearHash, draw_hashes, hash_from_dict, hash_to_dict
+from trisketch.functions.hashing import (
+    Hash,
+    IndexedHash,
+    common_prime,
+    draw_hashes,
+    hash_from_dict,
+    hash_to_dict,
+)
 
 
 @dataclass(frozen=True)
@@ -19,6 +26,7 @@ class SketchSpec:
         require_positive(depth=self.depth, width=self.width)
         if len(self.sign_hashes) != self.depth:
             raise ValueError("every sketch row needs one bucket hash and one sign hash")
+        common_prime((*self.bucket_hashes, *self.sign_hashes))
 
     @classmethod
     def seeded(cls, depth: int, width: int, seed: int, prime: int | None = None) -> "SketchSpec":
@@ -73,14 +81,12 @@ class SketchSpec:
     @property
     def period(self) -> int | None:
         """The prime modulo which the sketch cannot tell items apart, if there is one."""
-        hashes = (*self.bucket_hashes, *self.sign_hashes)
-        primes = {h.prime if isinstance(h, LinearHash) else None for h in hashes}
-        return primes.pop() if len(primes) == 1 else None
+        return common_prime((*self.bucket_hashes, *self.sign_hashes))
 
-    def bucket_sql(self, row: int) -> str:
-        """SQL for the bucket of the column ``item`` in a row."""
-        return self.bucket_hashes[row].sql("item", self.width)
+    def bucket_sql(self, row: int | str) -> str:
+        """SQL for the bucket of the column ``item`` in a row, given as a number or a column."""
+        return IndexedHash(self.bucket_hashes, str(row)).sql("item", self.width)
 
-    def sign_sql(self, row: int) -> str:
+    def sign_sql(self, row: int | str) -> str:
         """SQL for the sign of the column ``item`` in a row: -1 for an even hash, else +1."""
-        return f"(2 * {self.sign_hashes[row].sql('item', 2)} - 1)"
+        return f"(2 * {IndexedHash(self.sign_hashes, str(row)).sql('item', 2)} - 1)"

@@ -7,6 +7,7 @@ sizes: a basket that holds a third of all rows becomes one node, and every count
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,36 @@ from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.functions.hashing import Hash
 from trisketch.functions.stats import array_median_floor, wide_square
+from trisketch.operators.coloring import in_runs
 from trisketch.operators.edges import simple_edges
 from trisketch.operators.ordering import with_position
 from trisketch.operators.skew import lookup, lookup_vertices
 from trisketch.operators.summaries import stack
-from trisketch.operators.triangle_search import find_triangles
+from trisketch.operators.triangle_search import CORNERS, find_triangles
 from trisketch.sources.scratch import Stored, materialize
 
-# A run is a number of colors and a hash. Counts are kept per run and color.
-_Runs = Sequence[tuple[int, Hash]]
 _SUBGRAPH = ["run", "color"]
 
 
+@dataclass(frozen=True)
+class _Runs:
+    """The estimate's runs, numbered from 1, after a run 0 whose one color yields exact counts."""
+
+    colors: int
+    colorings: Sequence[Hash]
+
+    def assign(self, rows: DataFrame, ends: Sequence[str]) -> DataFrame:
+        """Each row in every subgraph that holds all of its ``ends``."""
+        colorings = [self.colorings[0], *self.colorings]
+        return in_runs(rows, ends, f"if(run = 0, 1, {self.colors})", colorings)
+
+    def everywhere(self, rows: DataFrame) -> DataFrame:
+        """Each row in every subgraph."""
+        per_run = rows.selectExpr("*", f"explode(sequence(0, {len(self.colorings)})) AS run")
+        last = f"if(run = 0, 0, {self.colors - 1})"
+        return per_run.selectExpr("*", f"explode(sequence(0, {last})) AS color")
+
+
 def basket_triangles(
     rows: DataFrame, basket: str, member: str, colors: int, colorings: Sequence[Hash]
 ) -> DataFrame:
@@ -36,8 +55,7 @@ def basket_triangles(
     of members, and ``color_estimate`` is the median node-coloring estimate of ``triangles``.
     """
     require_positive(colors=colors, repetitions=len(colorings))
-    # Run 0 has a single color, so it yields the exact counts.
-    runs = [(1, colorings[0]), *((colors, coloring) for coloring in colorings)]
+    runs = _Runs(colors, colorings)
     members = rows.select(F.col(basket).alias("basket"), F.col(member).alias("vertex")).dropna()
     baskets = _basket_sizes(members)
     large, n_large = baskets.rows.where("is_large").select("basket"), baskets.metrics["n_large"]
@@ -50,14 +68,16 @@ def basket_triangles(
         listed = materialize(_outside_large_baskets(listed.rows, twins, links))
         implied = _implied_counts(listed.rows, twins.rows, links.rows, runs)
 
-    found = _in_runs(find_triangles(listed.rows), ["a", "b", "c"], runs)
+    found = runs.assign(find_triangles(listed.rows), CORNERS)
     counts = stack(found.selectExpr("run", "1L AS triangles", "0L AS edges"), *implied)
-    per_run = [f"coalesce(sum(if(run = {run}, triangles, 0)), 0)" for run in range(len(runs))]
+    exact, *sampled = (
+        f"coalesce(sum(if(run = {run}, triangles, 0)), 0)" for run in range(len(colorings) + 1)
+    )
     return counts.selectExpr(
         f"{baskets.metrics['n_edges']}L AS n_edges",
         f"{listed.count} + coalesce(sum(if(run = 0, edges, 0)), 0) AS n_simple",
-        f"{per_run[0]} AS triangles",
-        f"array({', '.join(f'{colors**2} * {count}' for count in per_run[1:])}) AS color_estimate",
+        f"{exact} AS triangles",
+        f"array({', '.join(f'{colors**2} * {count}' for count in sampled)}) AS color_estimate",
     ).withColumn("color_estimate", array_median_floor("color_estimate"))
 
 
@@ -131,12 +151,11 @@ def _implied_counts(
     """Rows of ``(run, triangles[, edges])`` that add up to the edges inside large baskets and the
     triangles that have such an edge."""
     sizes = materialize(
-        _in_runs(twins, ["vertex"], runs)
+        runs.assign(twins, ["vertex"])
         .groupBy(*_SUBGRAPH, F.col("group").alias("vertex"))
         .agg(F.count("*").alias("n"))
     )
-    subgraphs = [f"({run}, {color})" for run, (n, _) in enumerate(runs) for color in range(n)]
-    everywhere = links.selectExpr("*", f"inline(array({', '.join(subgraphs)})) AS (run, color)")
+    everywhere = runs.everywhere(links)
     joined = lookup_vertices(
         everywhere, sizes.rows, ["u", "v"], "inner", table_rows=sizes.count, by=_SUBGRAPH
     )
@@ -148,7 +167,7 @@ def _implied_counts(
     )
 
     # Listed edges are bundled twice: between two groups, and from one vertex into a group.
-    kept = _in_runs(listed, ["u", "v"], runs)
+    kept = runs.assign(listed, ["u", "v"])
     bridges = _bundle(
         kept.where("group_u <> group_v").selectExpr(
             *_SUBGRAPH, "least(group_u, group_v) AS u", "greatest(group_u, group_v) AS v"
@@ -173,9 +192,7 @@ def _spanning(quotient: DataFrame, sizes: Stored) -> DataFrame:
     group. One link: any two edges of the fans from one vertex, which has no size ``n``.
     """
     found = find_triangles(quotient, _SUBGRAPH, label="bundle")
-    sized = lookup_vertices(
-        found, sizes.rows, ["a", "b", "c"], table_rows=sizes.count, by=_SUBGRAPH
-    )
+    sized = lookup_vertices(found, sizes.rows, CORNERS, table_rows=sizes.count, by=_SUBGRAPH)
     return sized.selectExpr(
         "run",
         """CASE int(bundle_ab IS NULL) + int(bundle_ac IS NULL) + int(bundle_bc IS NULL)
@@ -186,14 +203,3 @@ def _spanning(quotient: DataFrame, sizes: Stored) -> DataFrame:
                               WHEN n_c IS NULL THEN bundle_ac * bundle_bc END
            END AS triangles""",
     )
-
-
-def _in_runs(rows: DataFrame, ends: Sequence[str], runs: _Runs) -> DataFrame:
-    """Each row with ``(run, color)`` once for every run in which its ``ends`` share a color."""
-    choices = []
-    for run, (colors, coloring) in enumerate(runs):
-        first, *others = (coloring.sql(end, colors) for end in ends)
-        agree = " AND ".join(["true", *(f"{first} = {other}" for other in others)])
-        choices.append(f"{run}, if({agree}, {first}, NULL)")
-    spread = rows.selectExpr("*", f"stack({len(runs)}, {', '.join(choices)}) AS (run, color)")
-    return spread.where("color IS NOT NULL")

@@ -6,15 +6,13 @@ is associative and idempotent: arrival order, redeliveries and batch boundaries
 deleted edge keeps its state, which is what stops a late, older insert from reviving it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.edges import both_directions, undirected
 from trisketch.operators.skew import lookup_vertices
 from trisketch.operators.summaries import stack
-from trisketch.operators.triangle_search import find_triangles
+from trisketch.operators.triangle_search import CORNERS, find_triangles
 from trisketch.sources.scratch import Stored, materialize
 
 STATE_SCHEMA = (
@@ -22,6 +20,9 @@ STATE_SCHEMA = (
     "latest struct<changed_at: timestamp, change_id: bigint, present: boolean>"
 )
 
+# The bits of ``seen``: an edge or triangle exists before the changes, or after them.
+BEFORE, AFTER = 1, 2
+
 
 def base_states(edges: DataFrame) -> DataFrame:
     """The states of a starting graph. They have no time, so every change overrides them."""
@@ -50,22 +51,28 @@ def present_edges(merged: DataFrame) -> DataFrame:
 
 
 def transitions(known: DataFrame, arriving: DataFrame) -> DataFrame:
-    """``(u, v, seen)``, where ``seen`` is ``(before, after)``: whether the edge exists according to
-    the ``known`` states, and once the ``arriving`` ones are merged in. At least one is true."""
+    """``(u, v, seen)`` for the edges that exist according to the ``known`` states (``BEFORE``), or
+    once the ``arriving`` ones are merged in (``AFTER``)."""
+    seen = f"if(max(earlier).present, {BEFORE}, 0) + if(max(latest).present, {AFTER}, 0) AS seen"
     return (
         stack(known.withColumn("earlier", F.col("latest")), arriving)
         .groupBy("u", "v")
-        .agg(
-            F.expr("coalesce(max(earlier).present, false) AS before"),
-            F.expr("max(latest).present AS after"),
-        )
-        .where("before OR after")
-        .selectExpr("u", "v", "struct(before, after) AS seen")
+        .agg(F.expr(seen))
+        .where("seen > 0")
+    )
+
+
+def insertions(known: DataFrame, arriving: DataFrame) -> DataFrame:
+    """:func:`transitions` for plain ``(u, v)`` rows of a graph that only grows."""
+    return (
+        stack(known.withColumn("was_known", F.lit(True)), arriving)
+        .groupBy("u", "v")
+        .agg(F.expr(f"if(any(was_known), {BEFORE + AFTER}, {AFTER}) AS seen"))
     )
 
 
-def states_around(known: DataFrame, arriving: Stored) -> DataFrame:
-    """The ``known`` states that share a vertex with an arriving one.
+def edges_around(known: DataFrame, arriving: Stored) -> DataFrame:
+    """The rows of ``known`` whose edge ``(u, v)`` shares a vertex with an arriving one.
 
     Every edge of a triangle that can have changed is among them, so the rest of the stored graph is
     scanned but never grouped or searched.
@@ -75,25 +82,22 @@ def states_around(known: DataFrame, arriving: Stored) -> DataFrame:
     return marked.where("touched_u OR touched_v").select(*known.columns)
 
 
-def triangle_delta(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, triangles_before, gained, lost, triangles_after)`` from :func:`transitions`.
+def triangle_transitions(edges: DataFrame) -> DataFrame:
+    """``(a, b, c, seen)`` for ``(u, v, seen)``: a triangle exists when all of its edges do.
 
     Both versions of the graph are searched at once, so a triangle with several changed edges is
     still met only once.
     """
-    found = find_triangles(edges, by, label="seen").selectExpr(
-        *by,
-        "seen_ab.before AND seen_ac.before AND seen_bc.before AS before",
-        "seen_ab.after AND seen_ac.after AND seen_bc.after AS after",
-    )
-    return found.groupBy(*by).agg(
-        F.expr("count_if(before) AS triangles_before"),
-        F.expr("count_if(after AND NOT before) AS gained"),
-        F.expr("count_if(before AND NOT after) AS lost"),
-        F.expr("count_if(after) AS triangles_after"),
-    )
+    found = find_triangles(edges, label="seen")
+    return found.selectExpr(*CORNERS, "seen_ab & seen_ac & seen_bc AS seen")
 
 
 def triangle_delta_after_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """One row: the triangles before and after a log of changes, and those gained and lost."""
-    return triangle_delta(materialize(transitions(base_states(edges), change_states(changes))).rows)
+    both_graphs = materialize(transitions(base_states(edges), change_states(changes)))
+    return triangle_transitions(both_graphs.rows).selectExpr(
+        f"count_if(seen & {BEFORE} > 0) AS triangles_before",
+        f"count_if(seen = {AFTER}) AS gained",
+        f"count_if(seen = {BEFORE}) AS lost",
+        f"count_if(seen & {AFTER} > 0) AS triangles_after",
+    )

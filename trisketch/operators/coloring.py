@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.errors import require_positive
-from trisketch.functions.hashing import Hash
+from trisketch.functions.hashing import Hash, IndexedHash
 from trisketch.operators.edges import simple_edges, undirected
 from trisketch.operators.summaries import side_by_side
 from trisketch.operators.triangle_search import find_triangles
@@ -22,6 +22,19 @@ def same_color(columns: Sequence[str], colors: int, coloring: Hash) -> str:
     return "(" + " AND ".join(f"{first} = {other}" for other in others) + ")"
 
 
+def in_runs(
+    rows: DataFrame, ends: Sequence[str], colors: int | str, colorings: Sequence[Hash]
+) -> DataFrame:
+    """Each row with ``(run, color)``, once for every coloring under which its ``ends`` have one
+    color. ``colors`` may be SQL that depends on ``run``."""
+    first, *others = (IndexedHash(colorings, "run").sql(end, colors) for end in ends)
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {len(colorings) - 1})) AS run")
+        .selectExpr("*", f"{first} AS color")
+        .where(" AND ".join(f"color = {other}" for other in others) or "true")
+    )
+
+
 def color_edges(edges: DataFrame, colors: int, coloring: Hash) -> DataFrame:
     """``(u, v, cu, cv)``: each simple edge with the colors of its ends."""
     return _with_colors(simple_edges(edges), ["u", "v"], colors, coloring)

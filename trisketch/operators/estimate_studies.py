@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from trisketch.errors import require_positive
 from trisketch.functions.hashing import Hash, edge_draw
 from trisketch.functions.stats import array_median_floor
-from trisketch.operators.coloring import same_color
-from trisketch.operators.estimates import color_estimates, color_samples, scaled_counts
+from trisketch.operators.coloring import in_runs, same_color
+from trisketch.operators.estimates import color_estimates, color_sample, scaled_counts
 from trisketch.operators.ordering import top_with_ties, with_position
-from trisketch.operators.triangle_search import find_triangles
+from trisketch.operators.triangle_search import CORNERS, find_triangles
 from trisketch.operators.triangles import corners, first_seen
 from trisketch.sources.scratch import materialize
 from trisketch.sources.tables import summary_table
 
-_CORNERS = ("a", "b", "c")
-
 
 def triangle_accuracy_sweep(
     edges: DataFrame, choices: Sequence[int], colorings: Sequence[Hash], seed: int
@@ -36,7 +34,7 @@ def triangle_accuracy_sweep(
     totals, rows = [F.count("*").alias("triangles")], []
     for n in choices:
         runs = colorings if n > 1 else colorings[:1]
-        one_color = [same_color(_CORNERS, n, coloring) for coloring in runs]
+        one_color = [same_color(CORNERS, n, coloring) for coloring in runs]
         one_part = f"ab % {n} = ac % {n} AND ab % {n} = bc % {n}"
         totals.append(scaled_counts(n, one_color).alias(f"by_color_{n}"))
         totals.append(scaled_counts(n, [one_part])[0].alias(f"by_part_{n}"))
@@ -66,7 +64,7 @@ def top_triangle_vertices(
     ties, beside the median node-coloring estimate of each one's count."""
     require_positive(k=k, repetitions=len(colorings))
     kept = {
-        f"kept_{run}": F.expr(same_color(_CORNERS, colors, coloring))
+        f"kept_{run}": F.expr(same_color(CORNERS, colors, coloring))
         for run, coloring in enumerate(colorings)
     }
     per_vertex = materialize(
@@ -123,8 +121,9 @@ def triangle_scaling_study(
     require_positive(step=min(steps, default=0))
     graph = materialize(first_seen(edges, time))
     ordered = with_position(graph.rows, [F.asc_nulls_last(time), "u", "v"])
-    samples = color_samples(ordered, colors, colorings, keep=["position"])
-    found = find_triangles(samples, ["run"], label="position").selectExpr(
+    sample = color_sample(ordered, colors, colorings, keep=["position"])
+    triangles = find_triangles(sample, label="position")
+    found = in_runs(triangles, CORNERS, colors, colorings).selectExpr(
         "run", "greatest(position_ab, position_ac, position_bc) AS newest"
     )
     totals, rows = [], []

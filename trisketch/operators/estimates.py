@@ -2,8 +2,11 @@
 
 *Node coloring* (Pagh and Tsourakakis, 2012) keeps the edges whose ends share one of ``C`` colors.
 *Edge partitioning* deals the edges into ``C`` parts and searches each on its own. Either way a
-triangle survives with probability ``1 / C**2``, so the count is scaled by ``C**2``. Repeated runs,
-one per hash in ``colorings``, share a single plan.
+triangle survives with probability ``1 / C**2``, so the count is scaled by ``C**2``.
+
+Repeated runs, one per hash in ``colorings``, share one search over the union of their samples; each
+triangle found is then credited to the runs that give it one color. However many runs there are,
+that search is never larger than the exact one.
 """
 
 from collections.abc import Sequence
@@ -15,31 +18,24 @@ from trisketch.errors import require_positive
 from trisketch.functions.hashing import Hash
 from trisketch.functions.sketch_spec import SketchSpec
 from trisketch.functions.stats import array_median_floor
-from trisketch.operators.coloring import same_color
+from trisketch.operators.coloring import in_runs
 from trisketch.operators.edges import edge_count, simple_edges, split_edges, undirected
 from trisketch.operators.sketch import count_sketch, sketch_moments
 from trisketch.operators.summaries import side_by_side
-from trisketch.operators.triangle_search import find_triangles
+from trisketch.operators.triangle_search import CORNERS, find_triangles
 from trisketch.operators.triangles import count_for_each, triangle_count
 from trisketch.sources.scratch import materialize
 
 MODES = ("approx", "exact")
 
 
-def color_samples(
+def color_sample(
     edges: DataFrame, colors: int, colorings: Sequence[Hash], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``(*keep, u, v, run)``: each edge row once for every run in which its ends share a color."""
-    require_positive(repetitions=len(colorings))
-    runs = ", ".join(
-        f"if({same_color(['u', 'v'], colors, coloring)}, {run}, NULL)"
-        for run, coloring in enumerate(colorings)
-    )
-    return (
-        undirected(edges, keep)
-        .selectExpr("*", f"stack({len(colorings)}, {runs}) AS run")
-        .where("run IS NOT NULL")
-    )
+    """``(*keep, u, v)``, with repeats, for the edges whose ends share a color in some run."""
+    require_positive(colors=colors, repetitions=len(colorings))
+    needed = colorings if colors > 1 else colorings[:1]
+    return in_runs(undirected(edges, keep), ["u", "v"], colors, needed).drop("run", "color")
 
 
 def scaled_counts(colors: int, conditions: Sequence[str]) -> Column:
@@ -51,17 +47,10 @@ def scaled_counts(colors: int, conditions: Sequence[str]) -> Column:
 def color_estimates(
     edges: DataFrame, colors: int, colorings: Sequence[Hash], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``(*by, estimates)``: an array with each run's estimate, 0 for a run that found nothing.
-
-    With a single color all runs keep every edge, so the graph is searched only once.
-    """
-    require_positive(colors=colors, repetitions=len(colorings))
-    if colors == 1:
-        found, conditions = find_triangles(edges, by), ["true"] * len(colorings)
-    else:
-        found = find_triangles(color_samples(edges, colors, colorings, by), [*by, "run"])
-        conditions = [f"run = {run}" for run in range(len(colorings))]
-    return found.groupBy(*by).agg(scaled_counts(colors, conditions).alias("estimates"))
+    """``(*by, estimates)``: an array with each run's estimate, 0 for a run that found nothing."""
+    found = find_triangles(color_sample(edges, colors, colorings, by), by)
+    per_run = scaled_counts(colors, [f"run = {run}" for run in range(len(colorings))])
+    return in_runs(found, CORNERS, colors, colorings).groupBy(*by).agg(per_run.alias("estimates"))
 
 
 def triangle_estimate_median(

@@ -30,7 +30,7 @@ def pair_neighborhoods(edges: DataFrame, pairs: DataFrame) -> DataFrame:
             "greatest(degree_u, degree_v, 0) AS max_degree",
         )
     )
-    probes = _walk_neighbors(asked.rows, graph, sizes).selectExpr(
+    probes = _walk_neighbors(asked, graph.rows).selectExpr(
         "*", "least(other, reached) AS u", "greatest(other, reached) AS v"
     )
     known = graph.rows.withColumn("closed", F.lit(True))
@@ -97,26 +97,23 @@ def mean_clustering_estimate(
     )
 
 
-def _walk_neighbors(asked: DataFrame, graph: Stored, sizes: Stored) -> DataFrame:
+def _walk_neighbors(asked: Stored, graph: DataFrame) -> DataFrame:
     """Each asked row once per ``reached`` vertex: every neighbor of ``vertex``, and that itself.
 
     Neighborhoods are cut into slices of about ``listLength``, so a pair of two hubs is many small
     pieces of work and no array grows with the degree.
     """
-    length = settings.list_length(asked.sparkSession)
-    hubs, most_hubs = sizes.rows.where(f"degree > {length}"), 2 * graph.count // length
-    slices = (
-        lookup(both_directions(graph.rows), hubs, ["vertex"], "left", table_rows=most_hubs)
-        .withColumn("slice", F.expr(f"pmod(xxhash64(neighbor), ceil(nvl(degree, 1) / {length}))"))
-        .groupBy("vertex", "slice")
-        .agg(F.collect_list("neighbor").alias("neighbors"))
-    )
-    wanted = repeat_rows(
-        asked.withColumn("slices", F.expr(f"greatest(ceil(min_degree / {length}), 1)")),
-        "slices",
-        "slice",
+    n_slices = f"greatest(ceil(min_degree / {settings.list_length(graph.sparkSession)}), 1)"
+    sized = asked.rows.withColumn("slices", F.expr(n_slices))
+    walked = sized.select("vertex", "slices").distinct()
+    slices = materialize(
+        lookup(both_directions(graph), walked, ["vertex"], table_rows=asked.count)
+        .groupBy("vertex", F.expr("pmod(xxhash64(neighbor), slices) AS slice"))
+        .agg(F.collect_list("neighbor").alias("neighbors")),
+        entries=F.expr("coalesce(sum(size(neighbors)), 0)"),
     )
+    wanted = repeat_rows(sized, "slices", "slice")
     reached = "concat(coalesce(neighbors, array()), if(slice = 0, array(vertex), array()))"
     return lookup(
-        wanted, slices, ["vertex", "slice"], "left", table_rows=2 * graph.count
-    ).selectExpr(*asked.columns, f"explode({reached}) AS reached")
+        wanted, slices.rows, ["vertex", "slice"], "left", table_rows=slices.metrics["entries"]
+    ).selectExpr(*asked.rows.columns, f"explode({reached}) AS reached")

@@ -44,11 +44,11 @@ class CountSketch:
 
 def sketch_updates(items: DataFrame, spec: SketchSpec) -> DataFrame:
     """Each row with an item once per sketch row, with ``row_id``, ``bucket`` and ``sign``."""
-    updates = ", ".join(
-        f"{row}, {spec.bucket_sql(row)}, {spec.sign_sql(row)}" for row in range(spec.depth)
-    )
-    return items.where("item IS NOT NULL").selectExpr(
-        "*", f"stack({spec.depth}, {updates}) AS (row_id, bucket, sign)"
+    bucket, sign = spec.bucket_sql("row_id"), spec.sign_sql("row_id")
+    return (
+        items.where("item IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, {spec.depth - 1})) AS row_id")
+        .selectExpr("*", f"{bucket} AS bucket", f"{sign} AS sign")
     )
 
 

@@ -21,6 +21,8 @@ from trisketch.operators.edges import degrees, undirected
 from trisketch.operators.skew import hot_keys, lookup_vertices, salted_join
 from trisketch.sources.scratch import Stored, materialize
 
+CORNERS = ("a", "b", "c")
+
 
 def find_hubs(edges: DataFrame, by: Sequence[str] = ()) -> Stored:
     """``(*by, vertex, degree)`` for the vertices in more than ``listLength`` edge rows."""
@@ -47,7 +49,7 @@ def find_triangles(
 
     tails = ["a", "b", "slice(ids, i + 2, size(ids)) AS ids_a"]
     heads = ["a AS b", "ids AS ids_b"]
-    corners = ["a", "b", "c"]
+    corners = list(CORNERS)
     if label:
         tails += [f"labels[i] AS {label}_ab", "slice(labels, i + 2, size(ids)) AS labels_a"]
         heads += ["labels AS labels_b"]
@@ -62,7 +64,7 @@ def find_triangles(
     if hubs.metrics["max_degree"] > settings.task_rows(edges.sparkSession):
         hot = hot_keys(hubs.rows.withColumnRenamed("vertex", "b"), "degree")
     return (
-        salted_join(open_paths, lists.selectExpr(*by, *heads), [*by, "b"], "inner", hot)
+        salted_join(open_paths, lists.selectExpr(*by, *heads), ["b", *by], "inner", hot)
         .selectExpr("*", "explode(array_intersect(ids_b, ids_a)) AS c")
         .selectExpr(*by, *corners)
     )
@@ -76,16 +78,19 @@ def _forward_lists(
     Only hubs are ranked by degree; all other vertices rank below them by id, which keeps the degree
     table small. Repeated edges merge here, before the shuffle, so no ``distinct`` is needed.
     """
+    # No key may look nullable: Spark would add a null check to just one side of the self-join, and
+    # then build the lists twice instead of reusing one shuffle.
     graph = undirected(edges, [*by, label] if label else by)
-    ranked = lookup_vertices(graph, hubs.rows, ["u", "v"], table_rows=hubs.count, by=by)
+    for key in by:
+        graph = graph.where(f"{key} IS NOT NULL")
     upward = "coalesce(degree_u, 0) <= coalesce(degree_v, 0)"
+    source = f"coalesce(if({upward}, u, v), cast(0 AS {dict(graph.dtypes)['u']})) AS a"
     extra = f", {label} AS label" if label else ""
     target = f"struct(greatest(degree_u, degree_v, 0) AS degree, if({upward}, v, u) AS id{extra})"
-    # The key is never null. Saying so keeps Spark from adding a null check to only one side of the
-    # self-join, which would make it build the lists twice instead of reusing one shuffle.
-    source = f"coalesce(if({upward}, u, v), cast(0 AS {dict(graph.dtypes)['u']})) AS a"
+    # Spark sorts fastest on its first key, so the vertex goes before the few values of ``by``.
     return (
-        ranked.groupBy(*by, F.expr(source))
+        lookup_vertices(graph, hubs.rows, ["u", "v"], table_rows=hubs.count, by=by)
+        .groupBy(F.expr(source), *by)
         .agg(F.expr(f"sort_array(collect_set({target})) AS targets"))
         .selectExpr(*by, "a", "targets.id AS ids", *(["targets.label AS labels"] if label else []))
     )

@@ -15,7 +15,7 @@ import math
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trisketch import settings
@@ -65,12 +65,19 @@ def _triangle_levels(edges: DataFrame, lowest: int, highest: int) -> DataFrame:
 
     hubs = find_hubs(edges)
     previous = materialize(find_triangles(edges, hubs=hubs))
-    assigned = _assign_blocks(previous, hubs)
+    spark = edges.sparkSession
+    n_blocks = max(
+        settings.parallelism(spark), math.ceil(previous.count / settings.task_rows(spark))
+    )
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_blocks, "block").groupBy("block")
+
+    assigned = _assign_blocks(previous, hubs, n_blocks)
     state = materialize(assigned.selectExpr("*", f"{highest} AS level", "7 AS shared_sides"))
     while True:
         previous.release()
-        totals = _shared_totals(state.rows).groupBy("block")
-        blocks = state.rows.groupBy("block").cogroup(totals)
+        blocks = by_block(state.rows).cogroup(by_block(_shared_totals(state.rows)))
         settled = blocks.applyInPandas(settle, truss_block.BLOCK_SCHEMA)
         previous, state = state, materialize(settled, unsettled=F.count_if("affects_others"))
         if not state.metrics["unsettled"]:
@@ -78,18 +85,14 @@ def _triangle_levels(edges: DataFrame, lowest: int, highest: int) -> DataFrame:
             return state.rows.select("a", "b", "c", "level")
 
 
-def _assign_blocks(triangles: Stored, hubs: Stored) -> DataFrame:
+def _assign_blocks(triangles: Stored, hubs: Stored, n_blocks: int) -> DataFrame:
     """``(block, a, b, c)``, keeping neighborhoods together unless one would overfill a block."""
-    spark = triangles.rows.sparkSession
-    n_blocks = max(
-        settings.parallelism(spark), math.ceil(triangles.count / settings.task_rows(spark))
-    )
     labels = _neighborhood_labels(triangles.rows, hubs)
     labeled = lookup_vertices(
         triangles.rows, labels.rows, ["a"], table_rows=labels.count
     ).selectExpr("coalesce(label_a, xxhash64(a)) AS label", "a", "b", "c")
     crowded = None
-    if triangles.count > settings.task_rows(spark):
+    if triangles.count > settings.task_rows(labeled.sparkSession):
         crowded = find_hot_keys(labeled.select("label"))
     if crowded is not None:
         labeled = with_salt(labeled, ["label"], crowded)

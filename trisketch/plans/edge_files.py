@@ -59,6 +59,7 @@ def triangle_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unpack_and_load(spark: SparkSession, data_dir: str) -> EdgeDatasets:
+    """The order of lines changes no result, so the archive is unpacked without a shuffle."""
     folder = str(scratch_path(spark, "edge-files"))
-    edge_files.write_datasets(load_table(spark, data_dir, "edge_lines"), folder, order="line_id")
+    edge_files.write_datasets(load_table(spark, data_dir, "edge_lines"), folder)
     return load_edge_datasets(spark, folder)

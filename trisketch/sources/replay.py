@@ -46,9 +46,12 @@ class Replay:
         n_files = batches * max(1, busy, math.ceil(batch_bytes / _FILE_BYTES))
 
         rows = load_table(spark, data_dir, name)
-        cut = rows.repartitionByRange(n_files, *order) if order else rows.repartition(n_files)
+        if order:
+            writer = rows.repartitionByRange(n_files, *order).write
+        else:
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files))
         self._staged, self._inbox = scratch_path(spark, "staged"), scratch_path(spark, "inbox")
-        cut.write.parquet(str(self._staged))
+        writer.parquet(str(self._staged))
         self._inbox.make_folder()
         self._waiting = sorted(self._staged.names("part-*"), key=lambda n: int(n.split("-")[1]))
         self._files_per_batch = max(1, math.ceil(len(self._waiting) / batches))

@@ -25,10 +25,7 @@ class SketchStore:
         columns = ", ".join(f"{name} {kind}" for name, kind in sketch.cells.dtypes)
         described = {"spec": sketch.spec.to_dict(), "by": sketch.by, "columns": columns}
         pin_settings(self._folder, described)
-        table = self._table(described)
-        version = table.version + 1
-        stamped = sketch.cells.withColumn("version", F.expr(f"{version}L"))
-        table.commit(stamped, version, replace=not sketch.by)
+        self._table(described).commit(sketch.cells, replace=not sketch.by)
 
     def load(self) -> CountSketch:
         """The stored sketch, ready for queries without any knowledge of how it was made."""

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trisketch.sources.paths import OwnPath, SharedPath
 from trisketch.sources.scratch import write_table
@@ -38,7 +39,7 @@ class VersionedTable:
     """A table with one writer at a time, changed by numbered commits that each apply at most once.
 
     A commit writes only its own rows. ``merge``, which must be associative, combines them with the
-    earlier ones when the table is read.
+    earlier ones when the table is read. A column ``version`` in the schema is filled in by commits.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
@@ -81,6 +82,7 @@ class VersionedTable:
         version = current["version"] + 1 if version is None else version
         if version <= current["version"]:
             return False
+        rows = self._conform(rows, version)
         kept = {} if replace else dict(current["folders"])
         if len(kept) >= _MAX_FOLDERS:
             rows = self._merge(self._read(_take_newest(kept)).unionByName(rows))
@@ -96,6 +98,15 @@ class VersionedTable:
             self._written.pop(name).remove()
         return True
 
+    def _conform(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.selectExpr(
+            *(
+                f"cast({version if field.name == 'version' else field.name} "
+                f"AS {field.dataType.simpleString()}) AS {field.name}"
+                for field in StructType.fromDDL(self._schema)
+            )
+        )
+
     def _manifest(self) -> dict:
         names = self._manifests.names("[0-9]*")
         if not names:

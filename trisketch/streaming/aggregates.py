@@ -7,7 +7,6 @@ no watermarks: nothing expires, and a row counts however late it is.
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trisketch.functions.interval import Interval
 from trisketch.functions.sketch_spec import SketchSpec
@@ -23,8 +22,7 @@ class _RunningAggregate(StreamJob):
     table: VersionedTable
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("version", F.expr(f"{batch_id}L"))
-        if not self.table.commit(rows, batch_id, replace=self.output_mode == "complete"):
+        if not self.table.commit(batch, batch_id, replace=self.output_mode == "complete"):
             # The state store advances only while its output is consumed, even for a replay.
             batch.write.format("noop").mode("append").save()
 

@@ -65,12 +65,5 @@ class HourlySecondMoment(StreamJob):
         recent = self._cells.read_unmerged().where(f"hour_start BETWEEN {first} AND {last}")
         touched = lookup(recent, hours.rows, ["hour_start"], "semi", table_rows=hours.count)
         revised = sketch_moments(merge_sketches(CountSketch(touched, self.spec, arriving.by)))
-        self._moments.commit(
-            revised.select(
-                "hour_start",
-                "n_items",
-                normalized_moment("squares_est", "n_items").alias("f2_est"),
-                F.expr(f"{batch_id}L AS version"),
-            ),
-            batch_id,
-        )
+        f2_est = normalized_moment("squares_est", "n_items")
+        self._moments.commit(revised.withColumn("f2_est", f2_est), batch_id)

@@ -76,7 +76,7 @@ class StreamProgress(StreamJob):
         # The log goes first, because it is derived from the other tables as they were before.
         if batch_id > self._log.version:
             check_order(self._log.facts.get("last_no"), counts.metrics["first_no"])
-            rows = self._summaries(counts, cells).withColumn("version", F.expr(f"{batch_id}L"))
+            rows = self._summaries(counts, cells)
             self._log.commit(rows, batch_id, facts={"last_no": counts.metrics["last_no"]})
         self._freqs.commit(counts.rows.dropna().drop("batch_no"), batch_id)
         self._cells.commit(cells.drop("batch_no"), batch_id)

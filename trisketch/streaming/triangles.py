@@ -1,4 +1,9 @@
-"""Triangle counts and estimates that follow a graph as it changes."""
+"""Triangle counts and estimates that follow a graph as it changes.
+
+A batch is searched together with the stored edges around it, not with the whole graph, and the
+triangles gained and lost are added to the previous totals. Those are committed before the edges,
+because they are derived from the edges as they were before the batch.
+"""
 
 from collections.abc import Sequence
 
@@ -6,33 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.errors import require_positive
-from trisketch.functions.hashing import Hash, WideHash, hash_to_dict
+from trisketch.functions.hashing import Hash, hash_to_dict
 from trisketch.functions.stats import array_median_floor
-from trisketch.operators.changes import (
-    STATE_SCHEMA,
-    base_states,
-    change_states,
-    merge_states,
-    states_around,
-    transitions,
-    triangle_delta,
-)
-from trisketch.operators.coloring import same_color
-from trisketch.operators.estimates import color_samples
+from trisketch.operators import changes
+from trisketch.operators.changes import AFTER, BEFORE
+from trisketch.operators.coloring import in_runs
+from trisketch.operators.edges import simple_edges
+from trisketch.operators.estimates import color_sample
 from trisketch.operators.summaries import stack
+from trisketch.operators.triangle_search import CORNERS
 from trisketch.sources.scratch import Stored, materialize
 from trisketch.sources.tables import summary_table
-from trisketch.stores.versioned import merge_by
+from trisketch.stores.versioned import VersionedTable, merge_by
 from trisketch.streaming.job import StreamJob
 
-_TOTALS_SCHEMA = "run int, n_monochrome bigint, estimate bigint"
 
+class RunningTriangleCount(StreamJob):
+    """The exact triangle count of a stream of edges; an edge that comes again adds nothing.
+
+    The table ``history`` has the count after every batch.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        super().__init__(spark, state_dir)
+        self.edges = self._table("edges", "u bigint, v bigint")
+        self.history = self._table("history", "n_simple bigint, triangles bigint, version bigint")
+
+    def count(self) -> DataFrame:
+        """``(n_simple, triangles)`` as of the last batch."""
+        return _latest(self.history, [(0, 0)])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.edges.version:
+            return
+        arriving = materialize(simple_edges(batch))
+        nearby = materialize(
+            changes.insertions(changes.edges_around(self.edges.read(), arriving), arriving.rows),
+            n_new=F.expr(f"count_if(seen = {AFTER})"),
+        )
+        growth = changes.triangle_transitions(nearby.rows).selectExpr(
+            f"{nearby.metrics['n_new']}L AS n_simple", f"count_if(seen = {AFTER}) AS triangles"
+        )
+        self.history.commit(merge_by()(stack(self.count(), growth)), batch_id)
+        self.edges.commit(nearby.rows.where(f"seen = {AFTER}"), batch_id)
 
-class _TriangleTracker(StreamJob):
-    """Keeps the edges that are one-color in some run, and each run's totals after every batch.
 
-    A batch is searched together with the stored edges around it, never with the whole graph, and
-    the triangles gained and lost are added to the previous totals.
+class RunningTriangleEstimate(StreamJob):
+    """Node-coloring estimates under a stream of ``(change_id, changed_at, src, dst, removed)``.
+
+    Only edges that are one-color in some run have a state. The table ``history`` has each run's
+    estimate for the starting graph, as version 0, and after every batch.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, colors: int, colorings: Sequence[Hash]):
@@ -40,66 +68,55 @@ class _TriangleTracker(StreamJob):
         hashes = [hash_to_dict(coloring) for coloring in colorings]
         super().__init__(spark, state_dir, colors=colors, colorings=hashes)
         self.colors, self.colorings = colors, colorings
-        self.states = self._table("edges", STATE_SCHEMA, merge_states)
-        self.history = self._table("history", f"{_TOTALS_SCHEMA}, version bigint")
+        self.states = self._table("edges", changes.STATE_SCHEMA, changes.merge_states)
+        self.history = self._table(
+            "history", "run int, n_monochrome bigint, estimate bigint, version bigint"
+        )
+
+    def estimates(self) -> DataFrame:
+        """``(run, n_monochrome, estimate, median_estimate)`` as of the last batch."""
+        runs = self._totals().selectExpr(
+            "collect_list(struct(*)) AS runs", "collect_list(estimate) AS estimates"
+        )
+        median = array_median_floor("estimates").alias("median_estimate")
+        return runs.select(F.inline("runs"), median)
+
+    def start_from(self, edges: DataFrame) -> None:
+        """Load the starting graph. Call it before the first batch; on resuming it does nothing."""
+        self._absorb(changes.base_states(edges), version=0)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._absorb(changes.change_states(batch), batch_id + 1)
 
     def _absorb(self, states: DataFrame, version: int) -> None:
         if version <= self.states.version:
             return
-        sampled = " OR ".join(same_color(["u", "v"], self.colors, h) for h in self.colorings)
-        arriving = materialize(merge_states(states.where(sampled)))
-        # The totals go first, because they are derived from the edges as they were before.
-        if version > self.history.version:
-            totals = self._totals_with(arriving).withColumn("version", F.expr(f"{version}L"))
-            self.history.commit(totals, version)
+        sampled = color_sample(states, self.colors, self.colorings, ["in_base", "latest"])
+        arriving = materialize(changes.merge_states(sampled))
+        self.history.commit(self._totals_with(arriving), version)
         self.states.commit(arriving.rows, version)
 
     def _totals_with(self, arriving: Stored) -> DataFrame:
-        nearby = transitions(states_around(self.states.read_unmerged(), arriving), arriving.rows)
-        samples = materialize(color_samples(nearby, self.colors, self.colorings, ["seen"])).rows
-        edges = samples.selectExpr("run", "int(seen.after) - int(seen.before) AS n_monochrome")
-        triangles = triangle_delta(samples, ["run"]).selectExpr(
-            "run", f"{self.colors**2} * (gained - lost) AS estimate"
+        known = changes.edges_around(self.states.read_unmerged(), arriving)
+        nearby = materialize(changes.transitions(known, arriving.rows)).rows
+        found = changes.triangle_transitions(nearby)
+        edges = in_runs(nearby, ["u", "v"], self.colors, self.colorings)
+        triangles = in_runs(found, CORNERS, self.colors, self.colorings)
+        net = f"(int(seen = {AFTER}) - int(seen = {BEFORE}))"
+        return merge_by("run")(
+            stack(
+                self._totals(),
+                edges.selectExpr("run", f"{net} AS n_monochrome"),
+                triangles.selectExpr("run", f"{self.colors**2}L * {net} AS estimate"),
+            )
         )
-        return merge_by("run")(stack(self._totals(), edges, triangles))
 
     def _totals(self) -> DataFrame:
-        version = self.history.version
-        if version < 0:
-            zeros = [(run, 0, 0) for run in range(len(self.colorings))]
-            return summary_table(self.spark, zeros, _TOTALS_SCHEMA)
-        return self.history.read().where(f"version = {version}").drop("version")
-
-
-class RunningTriangleCount(_TriangleTracker):
-    """The exact triangle count of a stream of edges; an edge that comes again adds nothing."""
-
-    def __init__(self, spark: SparkSession, state_dir: str):
-        # One color keeps every edge, whatever the hash.
-        super().__init__(spark, state_dir, colors=1, colorings=[WideHash(0)])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._absorb(base_states(batch), batch_id)
-
-    def count(self) -> DataFrame:
-        """``(n_simple, triangles)`` as of the last batch."""
-        return self._totals().selectExpr("n_monochrome AS n_simple", "estimate AS triangles")
-
+        return _latest(self.history, [(run, 0, 0) for run in range(len(self.colorings))])
 
-class RunningTriangleEstimate(_TriangleTracker):
-    """Node-coloring estimates under a stream of ``(change_id, changed_at, src, dst, removed)``."""
 
-    def start_from(self, edges: DataFrame) -> None:
-        """Load the starting graph. Call it before the first batch; on resuming it does nothing."""
-        self._absorb(base_states(edges), version=0)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._absorb(change_states(batch), batch_id + 1)
-
-    def estimates(self) -> DataFrame:
-        """``(run, n_monochrome, estimate, median_estimate)`` as of the last batch."""
-        runs = self._totals().selectExpr(
-            "collect_list(struct(*)) AS runs", "collect_list(estimate) AS estimates"
-        )
-        median = array_median_floor("estimates").alias("median_estimate")
-        return runs.select(F.inline("runs"), median)
+def _latest(history: VersionedTable, initial: list[tuple]) -> DataFrame:
+    """The rows of the history's last version, or ``initial`` before the first."""
+    version = history.version
+    rows = history.read().where(f"version = {version}").drop("version")
+    return rows if version >= 0 else summary_table(rows.sparkSession, initial, rows.schema.toDDL())
