@@ -1,13 +1,14 @@
 """Reading, refusing, writing and shuffling edge files. Bad lines are made up for the tests."""
 
 import gzip
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.helpers import configured, edge_frame, in_order, rows, table_rows, text_lines
+from tests.helpers import configured, edge_frame, rows, table_rows, text_lines
 from tests.odd_tables import AWKWARD
 from trisketch.errors import MalformedEdgeFile
 from trisketch.operators.datasets import load_edge_datasets
@@ -97,14 +98,15 @@ def test_shuffled_files_hold_their_lines_in_position_order(spark, odd_dir, tmp_p
         shuffled = rows(jobs.shuffle_edge_files(spark, odd_dir, str(folder)))
     original = sorted(table_rows(odd_dir, "edge_lines", "line_id", "dataset", "line"))
     assert [row[:3] for row in shuffled] == original
-    for dataset in {row[1] for row in original}:
-        positions = [row[3] for row in shuffled if row[1] == dataset]
-        assert sorted(positions) == list(range(1, len(positions) + 1))
-
-    big = [(position, line) for _, dataset, line, position in shuffled if dataset == "big"]
+    written = {unquote(child.name): text_lines(child) for child in folder.glob("name=*")}
+    datasets = {row[1] for row in original}
+    for dataset in datasets:
+        placed = sorted((row[3], row[2]) for row in shuffled if row[1] == dataset)
+        assert list(enumerate(written.pop(f"name={dataset}.txt"), 1)) == placed
+    assert not written
+    assert {row.dataset for row in read_datasets(spark, str(folder)).collect()} == datasets
+
+    big = [row[3] for row in shuffled if row[1] == "big"]
     assert len(list((folder / "name=big.txt").glob("part-*"))) > 1
-    assert text_lines(folder / "name=big.txt") == [line for _, line in sorted(big)]
-    assert_uncorrelated(range(len(big)), [position for position, _ in big])
-    read_back = read_datasets(spark, str(folder)).select("dataset", "line")
-    assert rows(read_back) == in_order(row[1:] for row in original)
+    assert_uncorrelated(range(len(big)), big)
     assert rows(jobs.shuffle_edge_files(spark, odd_dir)) == shuffled

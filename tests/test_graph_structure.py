@@ -129,6 +129,11 @@ def test_mean_clustering_from_fewer_draws_than_vertices_is_repeatable(spark, med
     assert first == second == [(n, pytest.approx(true, abs=0.05))]
 
 
+def test_mean_clustering_of_a_star_does_not_draw_once_per_neighbor(spark):
+    star = spark.range(1, 300_000).selectExpr("0L AS src", "id AS dst")
+    assert rows(mean_clustering_estimate(star, seed=1)) == [(1, 0.0)]
+
+
 def area_under_curve(scores, labels):
     ranks, positives = scores.rank(), labels.sum()
     return (ranks[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())

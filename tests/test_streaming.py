@@ -23,6 +23,7 @@ from trisketch.streaming.hourly import HourlySecondMoment
 from trisketch.streaming.ingest import ItemIngest
 from trisketch.streaming.prefix import StreamFrequencyReport, StreamPrefix
 from trisketch.streaming.progress import StreamProgress
+from trisketch.streaming.redeliveries import FrequenciesWithoutRedeliveries
 from trisketch.streaming.triangles import RunningTriangleCount, RunningTriangleEstimate
 
 # For each statement: the table that is streamed, the job, its arguments, and how to read it.
@@ -37,9 +38,9 @@ RESUMABLE = {
     ),
     "STREAM_FREQUENCIES_WITHOUT_REDELIVERIES": (
         "item_feed",
-        RunningFrequencies,
-        (Interval(), "seq_no"),
-        RunningFrequencies.frequencies,
+        FrequenciesWithoutRedeliveries,
+        (),
+        FrequenciesWithoutRedeliveries.frequencies,
     ),
     "STREAM_COUNT_SKETCH": (
         "item_feed",
@@ -125,11 +126,13 @@ def test_a_restart_that_replays_a_batch_changes_nothing(spark, odd_dir, tmp_path
 @pytest.mark.parametrize(
     "statement, commits_before_crash",
     [
+        ("STREAM_FREQUENCIES_WITHOUT_REDELIVERIES", 3),
         ("STREAM_HOURLY_SECOND_MOMENT", 3),
         ("STREAM_FREQUENCY_REPORT", 1),
         ("STREAM_PROGRESS_AFTER_RESTART", 4),
         ("STREAM_PROGRESS_AFTER_RESTART", 5),
         ("STREAM_TRIANGLE_COUNT", 3),
+        ("STREAM_TRIANGLE_ESTIMATE", 3),
     ],
 )
 def test_a_crash_between_two_tables_changes_nothing(

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from trisketch.functions.hashing import LinearHash, draw_hashes
 from trisketch.operators import coloring, estimates, triangles
 from trisketch.operators.baskets import basket_triangles
 from trisketch.operators.edges import edge_profile, simple_edges, split_edges
+from trisketch.operators.split_estimate import count_in_array, triangle_estimate_as_stored
 from trisketch.operators.triangle_search import find_triangles
 from trisketch.plans import triangle_estimates
 from trisketch.sources.tables import load_table, summary_table
@@ -123,6 +125,12 @@ def test_wide_hashes_are_unbiased_where_linear_ones_are_not(spark):
     assert statistics.mean(wide) == pytest.approx(true, rel=0.1)
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from(AWKWARD)] * 2), min_size=1, max_size=80))
+def test_counting_within_a_split(edges):
+    assert count_in_array(np.array(edges)) == len(brute_force.triangles(edges))
+
+
 def test_estimate_as_stored_counts_within_each_file(spark, tmp_path):
     edges = clique(range(30))
     random.Random(1).shuffle(edges)
@@ -131,7 +139,8 @@ def test_estimate_as_stored_counts_within_each_file(spark, tmp_path):
         edge_frame(spark, part).coalesce(1).write.parquet(str(tmp_path / str(number)))
     first, second, third = (spark.read.parquet(str(tmp_path / str(n))) for n in range(3))
     inside = sum(len(brute_force.triangles(part)) for part in parts)
-    result = estimates.triangle_estimate_as_stored(first.union(second).union(third))
+    result = triangle_estimate_as_stored(first.union(second).union(third))
+    assert "hashpartitioning" not in final_plan(result)
     assert rows(result) == [(len(edges), 3, inside, 9 * inside)]
 
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A busy day has a sketch from every task; they are merged in two tiers, this many in the last.
+_FAN_IN = 256
+
 
 def distinct_items_estimate(
     items: DataFrame, by: Sequence[str], day: str = "sent_on", precision: int = 14
@@ -18,8 +21,11 @@ def distinct_items_estimate(
     so_far = Window.partitionBy(*by).orderBy(day)
     return (
         items.where("item IS NOT NULL")
+        .withColumn("tier", F.spark_partition_id() % _FAN_IN)
+        .groupBy(*by, day, "tier")
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg("item", precision).alias("sketch"))
         .groupBy(*by, day)
-        .agg(F.count("*").alias("n_items"), F.theta_sketch_agg("item", precision).alias("sketch"))
+        .agg(F.sum("n").alias("n_items"), F.theta_union_agg("sketch", precision).alias("sketch"))
         .withColumn("running", F.theta_union_agg("sketch", precision).over(so_far))
         .select(
             *by,

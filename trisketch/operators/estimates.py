@@ -90,21 +90,6 @@ def triangle_estimate_by_partition(
     return found.groupBy(*by).agg(F.expr(f"{parts**2}L * count(*) AS estimate"))
 
 
-def triangle_estimate_as_stored(edges: DataFrame) -> DataFrame:
-    """``(n_edges, n_splits, triangles, estimate)``, taking the input's own splits as the parts.
-
-    No part is drawn, so unlike every other estimate this one depends on the storage layout. It is
-    fair only if the splits are of equal size and the edges lie in random order, each once: sorted
-    edges keep triangles together and inflate it. With one split it is exact.
-    """
-    split = edges.withColumn("part", F.spark_partition_id())
-    sizes = edge_count(split, ["part"]).selectExpr(
-        "coalesce(sum(n_edges), 0) AS n_edges", "count_if(n_edges > 0) AS n_splits"
-    )
-    found = find_triangles(split, ["part"]).selectExpr("count(*) AS triangles")
-    return side_by_side(sizes, found).selectExpr("*", "n_splits * n_splits * triangles AS estimate")
-
-
 def transitivity_estimate(
     edges: DataFrame, colors: int, colorings: Sequence[Hash], spec: SketchSpec
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Predicting which candidate links will form, from the triangles they would close."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,10 +23,10 @@ FEATURES = {
     "log_max_degree": "round(2 * log1p(max_degree)) / 2",
 }
 
-# A slight ridge keeps the fit finite on separable labels. Weights are rounded so that the order in
-# which tasks add up floating-point gradients cannot show in the scores.
-_RIDGE = 1e-4
-_WEIGHT_DECIMALS = 4
+# A lasso penalty of three standard errors of the gradient, so that inputs that help only by chance
+# get no weight. Where nothing else decides, a sliver of weight still ranks by common neighbors.
+_LASSO = 1.5
+_TIE_BREAK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,7 @@ def fit_link_model(examples: DataFrame, label: str = "linked") -> LinkModel:
         .withColumns(_inputs())
         .groupBy(*FEATURES, F.col(label).cast("double").alias("label"))
         .agg(F.count("*").alias("weight")),
+        n_examples=F.sum("weight"),
         lowest=F.min("label"),
         highest=F.max("label"),
     )
@@ -60,11 +62,15 @@ def fit_link_model(examples: DataFrame, label: str = "linked") -> LinkModel:
         return LinkModel(0.0, {})
     if cells.metrics["lowest"] == cells.metrics["highest"]:
         return LinkModel(float("inf" if cells.metrics["highest"] else "-inf"), {})
-    training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells.rows)
-    fitted = LogisticRegression(weightCol="weight", regParam=_RIDGE).fit(training)
-    cells.release()
-    weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients)
-    return LinkModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(FEATURES, weights)))
+    # In a fixed order, the cells give the same floating-point sums however the pairs were stored.
+    ordered = cells.rows.coalesce(1).sortWithinPartitions(*cells.rows.columns)
+    training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
+    penalty = _LASSO / math.sqrt(cells.metrics["n_examples"])
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=1.0)
+    fitted = learner.fit(training)
+    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
+    weights["log_common"] += _TIE_BREAK
+    return LinkModel(fitted.intercept, weights)
 
 
 def link_prediction(edges: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch import settings
 from trisketch.operators.edges import both_directions, degrees, simple_edges
+from trisketch.operators.ordering import with_position
 from trisketch.operators.skew import lookup, lookup_vertices, repeat_rows
 from trisketch.sources.scratch import Stored, materialize
 
@@ -72,29 +73,41 @@ def mean_clustering_estimate(
     if not (0 < error < 1 and 0 < failure < 1):
         raise ValueError(f"error and failure must lie between 0 and 1, got {error} and {failure}")
     graph = materialize(simple_edges(edges)).rows
-    centers = materialize(degrees(graph).where("degree >= 2").select("vertex"))
-    per_center = math.log(2 / failure) / (2 * error**2) / max(centers.count, 1)
+    centers = materialize(degrees(graph).where("degree >= 2"))
+    wedges = _draw_wedges(graph, centers, math.log(2 / failure) / (2 * error**2), seed)
+    return lookup(graph, wedges.rows, ["u", "v"], table_rows=wedges.count).selectExpr(
+        f"{centers.count}L AS n_vertices",
+        f"try_divide(coalesce(sum(draws), 0), {wedges.metrics['draws']}) AS mean_clustering_est",
+    )
+
+
+def _draw_wedges(graph: DataFrame, centers: Stored, n_draws: float, seed: int) -> Stored:
+    """``(u, v, draws)``: the far ends of about ``n_draws`` wedges, equally many per center.
+
+    The chosen centers' neighbors are numbered once and each draw picks two numbers, so a draw at a
+    hub costs no more than any other.
+    """
+    per_center = n_draws / max(centers.count, 1)
     chosen = materialize(
         centers.rows.where(f"pmod(xxhash64({seed}, vertex), {2**53}) < {per_center * 2**53}D")
     )
-    # Spark keeps only the two smallest draws per task before it shuffles, which tames hubs.
-    by_lot = Window.partitionBy("vertex", "draw").orderBy("lot")
-    wedges = materialize(
-        lookup(both_directions(graph), chosen.rows, ["vertex"], "semi", table_rows=chosen.count)
-        .selectExpr("*", f"explode(sequence(1, {math.ceil(per_center)})) AS draw")
-        .withColumn("lot", F.expr(f"xxhash64({seed}, vertex, draw, neighbor)"))
-        .withColumn("place", F.row_number().over(by_lot))
-        .where("place <= 2")
+    near = lookup(both_directions(graph), chosen.rows, ["vertex"], "semi", table_rows=chosen.count)
+    numbered = with_position(near, ["neighbor"], by=["vertex"])
+
+    repeats = math.ceil(per_center)
+    first = f"pmod(xxhash64({seed}, vertex, draw, 1), degree)"
+    second = f"({first} + 1 + pmod(xxhash64({seed}, vertex, draw, 2), degree - 1)) % degree"
+    picks = chosen.rows.selectExpr("*", f"explode(sequence(1, {repeats})) AS draw").selectExpr(
+        "vertex", "draw", f"stack(2, {first} + 1, {second} + 1) AS position"
+    )
+    return materialize(
+        lookup(numbered, picks, ["vertex", "position"], table_rows=2 * repeats * chosen.count)
         .groupBy("vertex", "draw")
         .agg(F.min("neighbor").alias("u"), F.max("neighbor").alias("v"))
         .groupBy("u", "v")
         .agg(F.count("*").alias("draws")),
         draws=F.expr("coalesce(sum(draws), 0)"),
     )
-    return lookup(graph, wedges.rows, ["u", "v"], table_rows=wedges.count).selectExpr(
-        f"{centers.count}L AS n_vertices",
-        f"try_divide(coalesce(sum(draws), 0), {wedges.metrics['draws']}) AS mean_clustering_est",
-    )
 
 
 def _walk_neighbors(asked: Stored, graph: DataFrame) -> DataFrame:

@@ -25,12 +25,12 @@ def with_position(
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     ).rows
     so_far = Window.partitionBy(*by).orderBy("_range")
-    offsets = (
+    offsets = materialize(
         ranges.groupBy(*by, "_range")
         .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
         .select(*by, "_range", (F.sum("size").over(so_far) - F.col("last_row")).alias("_offset"))
     )
-    return ranges.join(offsets, [*by, "_range"]).select(
+    return lookup(ranges, offsets.rows, [*by, "_range"], table_rows=offsets.count).select(
         *rows.columns, F.expr("_row + _offset AS position")
     )
 

@@ -43,22 +43,23 @@ def top_frequency_changes(
     """``(<day>, item, freq_change, est_change)`` for the ``k`` items, with ties, whose frequency
     moved most since the day before. The estimate reads the difference of the two days' sketches.
     Only days on which, and before which, there are items are compared."""
-    freqs = materialize(item_frequencies(items, by=[day]), days=F.collect_set(day))
-    seen = {date.toordinal() for date in freqs.metrics["days"]}
-    compared = [date for date in freqs.metrics["days"] if date.toordinal() - 1 in seen]
+    freqs = materialize(item_frequencies(items, by=[day])).rows
+    days = freqs.select(day).distinct()
+    compared = materialize(days.intersect(days.select(F.date_add(day, 1))))
 
     def minus_day_before(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         signed = f"stack(2, {day}, {value}, date_add({day}, 1), -{value}) AS ({day}, {value})"
-        both_days = rows.selectExpr(*keys, signed).where(F.col(day).isin(compared))
-        return both_days.groupBy(day, *keys).agg(F.sum(value).alias(value))
+        both_days = rows.selectExpr(*keys, signed)
+        kept = lookup(both_days, compared.rows, [day], "semi", table_rows=compared.count)
+        return kept.groupBy(day, *keys).agg(F.sum(value).alias(value))
 
     moves = materialize(
-        minus_day_before(freqs.rows, ["item"], "freq")
+        minus_day_before(freqs, ["item"], "freq")
         .where("freq <> 0")
         .selectExpr(day, "item", "freq AS freq_change", "abs(freq) AS size")
     )
     largest = top_per_group(moves.rows, "size", k, [day]).select(day, "item", "freq_change")
-    daily = count_sketch(freqs.rows, spec, weight="freq", by=[day])
+    daily = count_sketch(freqs, spec, weight="freq", by=[day])
     difference = replace(daily, cells=minus_day_before(daily.cells, CELL, "counter"))
     return estimate_distinct(difference, largest).withColumnRenamed("est_freq", "est_change")
 

@@ -1,6 +1,7 @@
 """Jobs on edge text files. The table ``edge_lines`` is an archive of such files, line by line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trisketch.operators.datasets import EdgeDatasets, load_edge_datasets
 from trisketch.operators.shuffling import shuffle_rows
@@ -61,5 +62,8 @@ def triangle_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unpack_and_load(spark: SparkSession, data_dir: str) -> EdgeDatasets:
     """The order of lines changes no result, so the archive is unpacked without a shuffle."""
     folder = str(scratch_path(spark, "edge-files"))
-    edge_files.write_datasets(load_table(spark, data_dir, "edge_lines"), folder)
+    # Spark drops a byte-order mark that opens a file. Doubled, it spoils its line in any place.
+    line = F.regexp_replace("line", r"\A\uFEFF", "$0$0")
+    archive = load_table(spark, data_dir, "edge_lines").withColumn("line", line)
+    edge_files.write_datasets(archive, folder)
     return load_edge_datasets(spark, folder)

@@ -16,6 +16,7 @@ from trisketch.streaming.hourly import HourlySecondMoment
 from trisketch.streaming.ingest import ItemIngest
 from trisketch.streaming.prefix import StreamFrequencyReport, StreamPrefix
 from trisketch.streaming.progress import StreamProgress
+from trisketch.streaming.redeliveries import FrequenciesWithoutRedeliveries
 from trisketch.streaming.triangles import RunningTriangleCount, RunningTriangleEstimate
 
 
@@ -74,7 +75,7 @@ def stream_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_frequencies_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact frequencies in which a row counts once, however often its ``seq_no`` is delivered."""
-    job = RunningFrequencies(spark, _new_state(spark), identity="seq_no")
+    job = FrequenciesWithoutRedeliveries(spark, _new_state(spark))
     job.run(stream_table(spark, data_dir, "item_feed", REPLAY_BATCHES))
     return job.frequencies()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.functions.hashing import draw_hashes
-from trisketch.operators import estimate_studies, estimates, neighborhoods
+from trisketch.operators import estimate_studies, estimates, neighborhoods, split_estimate
 from trisketch.operators.edges import simple_edges
 from trisketch.operators.summaries import side_by_side
 from trisketch.plans.defaults import COLORINGS, COLORS, SEED, SKETCH
@@ -44,7 +44,7 @@ def triangle_estimate_by_partition(spark: SparkSession, data_dir: str) -> DataFr
 
 def triangle_estimate_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition estimate with the table's own splits as parts; fair if stored shuffled."""
-    return estimates.triangle_estimate_as_stored(load_table(spark, data_dir, "graph_edges"))
+    return split_estimate.triangle_estimate_as_stored(load_table(spark, data_dir, "graph_edges"))
 
 
 def triangle_estimate_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def write_edges(edges: DataFrame, path: str, src: str = "src", dst: str = "dst")
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """``(line, file, split, row)``; within a file, ``(split, row)`` rises in the lines' order.
 
-    Without ``line_sep``, a line feed, a carriage return or both end a line.
+    Without ``line_sep``, a line feed, a carriage return or both end a line. A byte-order mark that
+    opens a file is not part of its first line.
     """
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(f"no file or folder at {path}")
@@ -105,20 +106,21 @@ def audit_edge_lines(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``first_bad`` is ``(file, line_no, reason, line)``. Each split of a file is reduced to one row
     where it is read, and line numbers follow from the sizes of the splits before it.
     """
+    split = [*by, "file", "split"]
+    sizes = parsed.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("row").alias("last"))
+    faults = (
+        parsed.where("reason IS NOT NULL")
+        .groupBy(*split)
+        .agg(F.count("*").alias("n_bad"), F.expr("min(struct(row, reason, line)) AS bad"))
+    )
     so_far = Window.partitionBy("file").orderBy("split")
     return (
-        parsed.groupBy(*by, "file", "split")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count("reason").alias("n_bad"),
-            F.max("row").alias("last_row"),
-            F.expr("min(struct(row, reason, line)) FILTER (WHERE reason IS NOT NULL) AS bad"),
-        )
-        .withColumn("line_no", F.sum("n_lines").over(so_far) - F.expr("last_row - bad.row"))
+        sizes.join(faults, split, "left")
+        .withColumn("line_no", F.sum("n_lines").over(so_far) - F.expr("last - bad.row"))
         .groupBy(*by)
         .agg(
             F.sum("n_lines").alias("n_lines"),
-            F.sum("n_bad").alias("n_bad"),
+            F.expr("coalesce(sum(n_bad), 0) AS n_bad"),
             F.expr(
                 "min(struct(file, line_no, bad.reason, bad.line)) FILTER (WHERE n_bad > 0)"
             ).alias("first_bad"),

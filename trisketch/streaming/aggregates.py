@@ -13,7 +13,16 @@ from trisketch.functions.sketch_spec import SketchSpec
 from trisketch.operators.frequency import filter_interval, item_counts, item_frequencies
 from trisketch.operators.sketch import CELL_SCHEMA, CountSketch, count_sketch
 from trisketch.stores.versioned import VersionedTable, newest_by
-from trisketch.streaming.job import ROCKSDB, StreamJob
+from trisketch.streaming.job import StreamJob
+
+# State that grows with the input belongs on disk rather than on the heap.
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class _RunningAggregate(StreamJob):
@@ -48,32 +57,19 @@ class RunningCounts(_RunningAggregate):
 
 
 class RunningFrequencies(_RunningAggregate):
-    """The exact frequency of each item in an interval; a batch upserts only the items it changed.
-
-    With ``identity``, rows that agree in that column are deliveries of one occurrence. They are
-    recognized however far apart they arrive, at the price of one state entry per occurrence.
-    """
+    """The exact frequency of each item in an interval; a batch upserts only those it changed."""
 
     output_mode = "update"
-    spark_conf = ROCKSDB
+    spark_conf = _ROCKSDB
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        state_dir: str,
-        interval: Interval = Interval(),
-        identity: str | None = None,
-    ):
-        super().__init__(spark, state_dir, interval=astuple(interval), identity=identity)
-        self.interval, self.identity = interval, identity
+    def __init__(self, spark: SparkSession, state_dir: str, interval: Interval = Interval()):
+        super().__init__(spark, state_dir, interval=astuple(interval))
+        self.interval = interval
         schema = "item bigint, freq bigint, version bigint"
         self.table = self._table("frequencies", schema, newest_by("item"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        items = filter_interval(stream, self.interval)
-        if self.identity:
-            items = items.select(self.identity, "item").dropDuplicates([self.identity])
-        return item_frequencies(items)
+        return item_frequencies(filter_interval(stream, self.interval))
 
     def frequencies(self) -> DataFrame:
         """``(item, freq)``."""

@@ -15,15 +15,6 @@ from trisketch.stores.versioned import Merge, VersionedTable
 
 _POLL_SECONDS = 0.1
 
-# State that grows with the input belongs on disk rather than on the heap.
-ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob:
     """A streaming query whose checkpoint, settings and tables all live in ``state_dir``.
