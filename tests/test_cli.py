@@ -43,6 +43,9 @@ def test_refusals(run, edge_file):
     assert "width" in run("frequency-report", 3, 0, 1, 5, 2, *source, status=2)
     assert "reversed" in run("frequency-report", 3, 8, 5, 1, 2, *source, status=2)
     assert "k must" in run("frequency-report", 3, 8, 1, 5, 0, *source, status=2)
+    assert "no folder" in run("frequency-report", 3, 8, 1, 5, 2, "--folder", edge_file, status=2)
+    assert "exists" in run("shuffle-file", edge_file, edge_file.parent, status=2)
+    assert "graph_edges" in run("job", "edge_count", edge_file.parent, status=1)
     assert "--save" in run("job", "edge_count", "tables", "--output-dir", "out", status=2)
 
 

@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch import programs
@@ -20,13 +21,17 @@ _SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Refused parameters or input give a one-line message and exit status 2."""
+    """Run one command. The status is 2 if parameters or input are refused, and 1 on a failure."""
     args = _parser().parse_args(argv)
     try:
         args.run(args)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         print(f"trisketch: {refusal}", file=sys.stderr)
         return 2
+    except (AnalysisException, StreamingQueryException) as failure:
+        # Spark appends the query's whole plan after this mark.
+        print(f"trisketch: {failure}".split("\n=== ")[0], file=sys.stderr)
+        return 1
     return 0
 
 

@@ -67,8 +67,12 @@ def edge_profile(edges: DataFrame) -> DataFrame:
     return side_by_side(rows, graph)
 
 
-def split_edges(edges: DataFrame, parts: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, part, u, v)``: each simple edge in one of ``parts`` repeatable random parts."""
+def with_part(graph: DataFrame, parts: int, seed: int) -> DataFrame:
+    """Put ``part`` before each ``(u, v)`` row: one of ``parts``, the same for an edge's repeats."""
     require_positive(parts=parts)
-    part = f"int({edge_draw('u', 'v', seed)} % {parts}) AS part"
-    return simple_edges(edges, by).selectExpr(*by, part, "u", "v")
+    return graph.selectExpr(f"int({edge_draw('u', 'v', seed)} % {parts}) AS part", "*")
+
+
+def split_edges(edges: DataFrame, parts: int, seed: int) -> DataFrame:
+    """``(part, u, v)``: each simple edge in one of ``parts`` repeatable random parts."""
+    return with_part(simple_edges(edges), parts, seed)

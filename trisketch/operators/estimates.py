@@ -19,7 +19,7 @@ from trisketch.functions.hashing import Hash
 from trisketch.functions.sketch_spec import SketchSpec
 from trisketch.functions.stats import array_median_floor
 from trisketch.operators.coloring import in_runs
-from trisketch.operators.edges import edge_count, simple_edges, split_edges, undirected
+from trisketch.operators.edges import edge_count, simple_edges, undirected, with_part
 from trisketch.operators.sketch import count_sketch, sketch_moments
 from trisketch.operators.summaries import side_by_side
 from trisketch.operators.triangle_search import CORNERS, find_triangles
@@ -75,7 +75,7 @@ def triangle_estimate_by_color(
 
 def triangles_per_part(edges: DataFrame, parts: int, seed: int) -> DataFrame:
     """``(part, triangles, estimate)`` for each random part that holds an edge."""
-    split = materialize(split_edges(edges, parts, seed)).rows
+    split = materialize(with_part(undirected(edges), parts, seed)).rows
     counts = count_for_each(split.select("part"), find_triangles(split, ["part"]))
     all_parts = Window.partitionBy()
     return counts.withColumn("estimate", parts**2 * F.sum("triangles").over(all_parts))
@@ -85,7 +85,7 @@ def triangle_estimate_by_partition(
     edges: DataFrame, parts: int, seed: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """``(*by, estimate)``: ``parts ** 2`` times the triangles that lie within one random part."""
-    split = materialize(split_edges(edges, parts, seed, by)).rows
+    split = materialize(with_part(undirected(edges, by), parts, seed)).rows
     found = find_triangles(split, [*by, "part"])
     return found.groupBy(*by).agg(F.expr(f"{parts**2}L * count(*) AS estimate"))
 

@@ -13,6 +13,7 @@ from trisketch.operators import estimates
 from trisketch.operators.shuffling import shuffle_bag
 from trisketch.sources.edge_files import read_edges, read_lines, write_lines
 from trisketch.sources.line_streams import file_lines, socket_lines
+from trisketch.sources.paths import SharedPath
 from trisketch.sources.scratch import scratch_path
 from trisketch.streaming.prefix import DEFAULT_THRESHOLD, StreamFrequencyReport
 
@@ -51,6 +52,8 @@ def triangle_report(
 
 def shuffle_file(spark: SparkSession, source: str, target: str, seed: int = DEFAULT_SEED) -> None:
     """Write the lines at ``source``, unparsed, in random order to the new folder ``target``."""
+    if SharedPath(spark, target).exists():
+        raise FileExistsError(f"{target} exists already")
     write_lines(shuffle_bag(read_lines(spark, source).select("line"), seed), target, "position")
 
 

@@ -9,7 +9,7 @@ from trisketch.sources.paths import SharedPath
 
 def file_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``line`` from the text files that appear in a folder, oldest first."""
-    if not SharedPath(spark, path).exists():
+    if not SharedPath(spark, path).is_folder():
         raise FileNotFoundError(f"no folder at {path}")
     reader = spark.readStream.schema("value string")
     if files_per_batch:

@@ -30,6 +30,10 @@ class SharedPath:
         """Whether anything is at this path, which may be a glob pattern."""
         return bool(self._fs.globStatus(self._path))
 
+    def is_folder(self) -> bool:
+        """Whether a folder is at this path."""
+        return self._fs.exists(self._path) and self._fs.getFileStatus(self._path).isDirectory()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         matches = self._fs.globStatus((self / pattern)._path) or []

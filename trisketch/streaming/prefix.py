@@ -2,7 +2,7 @@
 
 from dataclasses import astuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.errors import require_positive
@@ -59,13 +59,13 @@ class StreamPrefix(StreamJob):
             return
         lines = numbered_items(batch, version).persist()
         try:
-            self._admit(lines, version, may_continue=is_numbered(batch))
+            self._admit(lines, version, is_numbered(batch))
         finally:
             lines.unpersist()
 
-    def _admit(self, lines: DataFrame, version: int, may_continue: bool) -> None:
+    def _admit(self, lines: DataFrame, version: int, numbered: bool) -> None:
         gate = {"total": 0, "last_no": None, **self._counts.facts}
-        verdict = self._judge(lines, gate["total"], gate["last_no"])
+        verdict = self._judge(lines, numbered, gate["total"], gate["last_no"])
         if verdict.first_no is None:
             return
         check_order(gate["last_no"], verdict.first_no)
@@ -74,15 +74,16 @@ class StreamPrefix(StreamJob):
         if verdict.n_unreadable:
             self._unreadable.commit(admitted.where("item IS NULL").drop("item"), version)
         total = gate["total"] + verdict.n_items
-        closed = verdict.any_refused or (total >= self.threshold and not may_continue)
+        # A numbered batch may continue in the next micro-batch, so only a later one closes it.
+        closed = verdict.any_refused or (total >= self.threshold and not numbered)
         facts = {"total": total, "last_no": verdict.last_no, "closed": closed}
         self._counts.commit(item_frequencies(admitted, by=["batch_no"]), version, facts=facts)
         if closed:
             self.finished.set()
 
-    def _judge(self, lines: DataFrame, total: int, last_no: int | None) -> Row:
+    def _judge(self, lines: DataFrame, numbered: bool, total: int, last_no: int | None) -> Row:
         """Which of a micro-batch's batches get in. The window sees one row per batch."""
-        earlier = F.sum("n_items").over(Window.orderBy("batch_no")) - F.col("n_items")
+        earlier = F.expr("sum(n_items) OVER (ORDER BY batch_no) - n_items" if numbered else "0")
         gets_in = (earlier < self.threshold - total) | F.col("batch_no").eqNullSafe(last_no)
         return (
             lines.groupBy("batch_no")
