@@ -115,6 +115,7 @@ def _edge_lines(rng, edges):
         "": good([(1, 2), (2, 3), (3, 1)]),
         "007": good([(4, 4)]),
         "a/b=%2F*.ü": good([(1, 2), (2, 3)]),
+        "long\0" * 80: good([(5, 6)]),
         "with a mark": ["\ufeff1,2"],
         "one blank": [*good(edges[:50]), ""],
         "junk": ["src,dst", "1", "1\t2", "1;2", '"1","2"', ",", "1,2\r", f"x,{TOO_WIDE[0]}"]

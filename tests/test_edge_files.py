@@ -1,7 +1,6 @@
 """Reading, refusing, writing and shuffling edge files. Bad lines are made up for the tests."""
 
 import gzip
-from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
@@ -15,8 +14,9 @@ from trisketch.operators.datasets import load_edge_datasets
 from trisketch.operators.shuffling import shuffle_edges
 from trisketch.plans import edge_files as jobs
 from trisketch.plans import edge_tables
-from trisketch.sources.edge_files import read_datasets, read_edges, write_datasets, write_edges
+from trisketch.sources.edge_files import read_edges, write_edges
 from trisketch.sources.tables import load_table
+from trisketch.stores.text_datasets import read_datasets, write_datasets
 
 
 def test_round_trip_keeps_direction_repeats_and_loops(spark, tmp_path):
@@ -56,7 +56,7 @@ def test_the_first_bad_line_is_named_even_in_a_late_split(spark, tmp_path):
 
 def test_refused_datasets_are_logged_with_their_line(spark, odd_dir, tmp_path, caplog):
     write_datasets(load_table(spark, odd_dir, "edge_lines"), str(tmp_path / "files"), "line_id")
-    load_edge_datasets(spark, str(tmp_path / "files"))
+    load_edge_datasets(read_datasets(spark, str(tmp_path / "files")))
     junk, one_blank = (record.getMessage() for record in caplog.records)
     assert "'junk'" in junk and "line 1: not_integer: 'src,dst'" in junk
     assert "'one blank'" in one_blank and "line 51: blank" in one_blank
@@ -98,11 +98,13 @@ def test_shuffled_files_hold_their_lines_in_position_order(spark, odd_dir, tmp_p
         shuffled = rows(jobs.shuffle_edge_files(spark, odd_dir, str(folder)))
     original = sorted(table_rows(odd_dir, "edge_lines", "line_id", "dataset", "line"))
     assert [row[:3] for row in shuffled] == original
-    written = {unquote(child.name): text_lines(child) for child in folder.glob("name=*")}
+    written = {child.name: text_lines(child) for child in folder.glob("name=*")}
+    renamed = dict(rows(spark.read.parquet(f"{folder}/_names/part-*")))
     datasets = {row[1] for row in original}
     for dataset in datasets:
         placed = sorted((row[3], row[2]) for row in shuffled if row[1] == dataset)
-        assert list(enumerate(written.pop(f"name={dataset}.txt"), 1)) == placed
+        name = renamed.get(dataset, f"{dataset}.txt")
+        assert list(enumerate(written.pop(f"name={name}"), 1)) == placed
     assert not written
     assert {row.dataset for row in read_datasets(spark, str(folder)).collect()} == datasets
 

@@ -4,19 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import Hash
 from trisketch.operators.estimates import compare_triangle_estimators, triangle_report
 from trisketch.operators.skew import lookup
 from trisketch.operators.summaries import side_by_side
-from trisketch.sources.edge_files import (
-    audit_edge_lines,
-    describe_refusal,
-    parse_once,
-    read_datasets,
-)
+from trisketch.sources.edge_files import audit_edge_lines, describe_refusal, parse_once
 from trisketch.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -49,9 +44,9 @@ class EdgeDatasets:
         return everyone.withColumns({name: F.lit(value) for name, value in options.items()})
 
 
-def load_edge_datasets(spark: SparkSession, path: str) -> EdgeDatasets:
-    """Parse every dataset in a folder once, and refuse, naming the line, those with a bad one."""
-    parsed = parse_once(read_datasets(spark, path)).rows
+def load_edge_datasets(lines: DataFrame) -> EdgeDatasets:
+    """Parse the lines from ``read_datasets``, and refuse, naming it, any dataset with a bad one."""
+    parsed = parse_once(lines).rows
     audit = materialize(audit_edge_lines(parsed, ["dataset"]))
     for refused in audit.rows.where("n_bad > 0").orderBy("dataset").take(_LOGGED_REFUSALS):
         logger.warning("refused dataset %r: %s", refused.dataset, describe_refusal(refused))

@@ -9,6 +9,7 @@ from trisketch.plans.defaults import COLORINGS, COLORS, SEED, output_folder
 from trisketch.sources import edge_files
 from trisketch.sources.scratch import scratch_path
 from trisketch.sources.tables import load_table
+from trisketch.stores.text_datasets import read_datasets, write_datasets
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def shuffle_edge_files(
     """Write each file anew with its lines in random order, so that order cannot bias estimates."""
     lines = load_table(spark, data_dir, "edge_lines")
     shuffled = shuffle_rows(lines, ["line_id"], SEED, by=["dataset"])
-    edge_files.write_datasets(shuffled, output_folder(spark, output_dir), order="position")
+    write_datasets(shuffled, output_folder(spark, output_dir), order="position")
     return shuffled
 
 
@@ -65,5 +66,5 @@ def _unpack_and_load(spark: SparkSession, data_dir: str) -> EdgeDatasets:
     # Spark drops a byte-order mark that opens a file. Doubled, it spoils its line in any place.
     line = F.regexp_replace("line", r"\A\uFEFF", "$0$0")
     archive = load_table(spark, data_dir, "edge_lines").withColumn("line", line)
-    edge_files.write_datasets(archive, folder)
-    return load_edge_datasets(spark, folder)
+    write_datasets(archive, folder)
+    return load_edge_datasets(read_datasets(spark, folder))

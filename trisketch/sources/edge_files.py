@@ -1,8 +1,4 @@
-"""Edge files: text without a header, one ``src,dst`` per line.
-
-A *dataset* is one such file, or a folder of parts that together make one. Several datasets lie side
-by side in folders called ``name=<dataset>.txt``.
-"""
+"""Edge files: text without a header, one ``src,dst`` per line."""
 
 from collections.abc import Sequence
 
@@ -14,9 +10,6 @@ from trisketch.functions.parsing import edge_line_fault, parse_edge
 from trisketch.sources.paths import SharedPath
 from trisketch.sources.scratch import Stored, materialize
 
-# The suffix keeps Spark from reading a folder name as a number, a date or null.
-_SUFFIX = ".txt"
-
 # How much of a bad line a message quotes.
 _QUOTED_CHARACTERS = 200
 
@@ -60,25 +53,6 @@ def write_lines(lines: DataFrame, path: str, order: str) -> None:
     lines.repartitionByRange(order).sortWithinPartitions(order).select("line").write.text(path)
 
 
-def write_datasets(lines: DataFrame, path: str, order: str | None = None) -> None:
-    """Write ``(dataset, line)`` rows to a new folder with one dataset in each subfolder.
-
-    With ``order``, a dataset's parts follow that column. A large dataset is written by many tasks.
-    """
-    named = lines.withColumn("name", F.concat("dataset", F.lit(_SUFFIX)))
-    if order:
-        named = named.repartitionByRange("name", order).sortWithinPartitions("name", order)
-    named.select("name", "line").write.partitionBy("name").text(path)
-
-
-def read_datasets(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_lines` with ``dataset``, for a folder written by :func:`write_datasets`."""
-    lines = read_lines(spark, path, line_sep="\n")
-    name = "name" if "name" in lines.columns else "''"
-    dataset = F.expr(f"left({name}, length({name}) - {len(_SUFFIX)})")
-    return lines.withColumn("dataset", dataset).drop("name")
-
-
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``src`` and ``dst`` to rows with a ``line``, and the ``reason`` if that line is bad."""
     return lines.withColumn("_edge", parse_edge(F.col("line"))).select(
