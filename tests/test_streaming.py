@@ -4,18 +4,24 @@ import os
 import random
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_table, item_frame, rows, run_sql, table_rows
+from tests import brute_force
+from tests.brute_force import clique
+from tests.helpers import assert_same_table, edge_frame, item_frame, rows, run_sql, table_rows
 from trisketch.errors import BatchOutOfOrder, SettingsMismatch
 from trisketch.functions.interval import Interval
+from trisketch.operators.changes import edges_around
+from trisketch.operators.edges import simple_edges
 from trisketch.plans import streams, streams_sql
 from trisketch.plans.defaults import COLORINGS, INTERVAL, SKETCH
 from trisketch.sources.line_streams import file_lines, socket_lines
 from trisketch.sources.replay import Replay, stream_table
-from trisketch.sources.tables import load_table, summary_table, table_path
+from trisketch.sources.scratch import materialize
+from trisketch.sources.tables import SCHEMAS, load_table, summary_table, table_path
 from trisketch.stores.versioned import VersionedTable
 from trisketch.streaming.aggregates import RunningCounts, RunningFrequencies, RunningSketch
 from trisketch.streaming.heavy_hitters import HeavyHitters
@@ -243,6 +249,29 @@ def test_a_triangle_estimate_stores_only_sampled_edges(spark, sample_dir, tmp_pa
     assert rows(job.history.read().select("version", "run")) == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
+def test_a_small_batch_at_a_hub_leaves_the_hubs_other_edges_alone(spark):
+    known = simple_edges(edge_frame(spark, [(0, leaf) for leaf in range(1, 500)] + [(7, 900)]))
+    arriving = materialize(simple_edges(edge_frame(spark, [(0, 900)])))
+    assert rows(edges_around(known, 500, arriving)) == [(0, 7), (7, 900)]
+
+
+def test_small_batches_of_changes_keep_the_count_exact(spark, sample_dir, tmp_path):
+    job = RunningTriangleEstimate(spark, str(tmp_path), 1, COLORINGS[:1])
+    job.start_from(load_table(spark, sample_dir, "graph_edges"))
+    graph = brute_force.simple(table_rows(sample_dir, "graph_edges", "src", "dst"))
+    around, rng = brute_force.adjacency(graph), random.Random(4)
+    hub, center = sorted(around, key=lambda vertex: -len(around[vertex]))[:2]
+    candidates = clique(sorted({hub, center, -1, *sorted(around[center])[:8]}))
+    now = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    for number in range(2):
+        flipped = rng.sample(candidates, 25)
+        log = [(100 * number + i, now, *edge, edge in graph) for i, edge in enumerate(flipped)]
+        job.apply(summary_table(spark, log, SCHEMAS["edge_changes"]), number)
+        graph ^= set(flipped)
+        true = len(brute_force.triangles(graph))
+        assert rows(job.estimates()) == [(0, len(graph), true, true)]
+
+
 def test_ingest_sets_unreadable_lines_aside(spark, tmp_path):
     job = ItemIngest(spark, str(tmp_path / "state"))
     job.run(file_lines(spark, deliver_text(tmp_path / "inbox", BATCHES)))

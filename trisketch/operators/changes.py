@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.edges import both_directions, undirected
-from trisketch.operators.skew import lookup_vertices
+from trisketch.operators.skew import lookup, lookup_vertices
 from trisketch.operators.summaries import stack
 from trisketch.operators.triangle_search import CORNERS, find_triangles
 from trisketch.sources.scratch import Stored, materialize
@@ -23,6 +23,9 @@ STATE_SCHEMA = (
 # The bits of ``seen``: an edge or triangle exists before the changes, or after them.
 BEFORE, AFTER = 1, 2
 
+# A batch this many times smaller than the stored graph is worth two more scans of it.
+_SMALL_BATCH_RATIO = 50
+
 
 def base_states(edges: DataFrame) -> DataFrame:
     """The states of a starting graph. They have no time, so every change overrides them."""
@@ -71,14 +74,20 @@ def insertions(known: DataFrame, arriving: DataFrame) -> DataFrame:
     )
 
 
-def edges_around(known: DataFrame, arriving: Stored) -> DataFrame:
-    """The rows of ``known`` whose edge ``(u, v)`` shares a vertex with an arriving one.
+def edges_around(known: DataFrame, n_known: int, arriving: Stored) -> DataFrame:
+    """The rows of ``known`` whose edge ``(u, v)`` may be in a triangle with an arriving one.
 
-    Every edge of a triangle that can have changed is among them, so the rest of the stored graph is
-    scanned but never grouped or searched.
+    Those are edges that share a vertex with it; the rest of the stored graph is scanned but never
+    grouped or searched. For a small batch that is still too much, because it nearly always touches
+    a hub. Then only edges that the arriving ones' lesser ends can reach are kept.
     """
-    touched = both_directions(arriving.rows).selectExpr("vertex", "true AS touched").distinct()
-    marked = lookup_vertices(known, touched, ["u", "v"], table_rows=2 * arriving.count)
+    touched = both_directions(arriving.rows).select("vertex").distinct()
+    if n_known <= _SMALL_BATCH_RATIO * arriving.count:
+        flags, how, size = touched.withColumn("touched", F.lit(True)), "left", 2 * arriving.count
+    else:
+        reach = _reach_of_lesser_ends(known, arriving, touched)
+        flags, how, size = reach.rows, "inner", reach.count
+    marked = lookup_vertices(known, flags, ["u", "v"], how, table_rows=size)
     return marked.where("touched_u OR touched_v").select(*known.columns)
 
 
@@ -101,3 +110,19 @@ def triangle_delta_after_changes(edges: DataFrame, changes: DataFrame) -> DataFr
         f"count_if(seen = {BEFORE}) AS lost",
         f"count_if(seen & {AFTER} > 0) AS triangles_after",
     )
+
+
+def _reach_of_lesser_ends(known: DataFrame, arriving: Stored, touched: DataFrame) -> Stored:
+    """``(vertex, touched)`` for the arriving edges' ends and the neighbors of each one's end of
+    lower degree, which include the third corner of each of its triangles."""
+    arcs = both_directions(known)
+    at_touched = lookup(arcs, touched, ["vertex"], "semi", table_rows=2 * arriving.count)
+    sizes = materialize(at_touched.groupBy("vertex").agg(F.count("*").alias("degree")))
+    sized = lookup_vertices(arriving.rows, sizes.rows, ["u", "v"], "inner", table_rows=sizes.count)
+    lesser = sized.selectExpr("if(degree_u <= degree_v, u, v) AS vertex").distinct()
+    at_lesser = lookup(arcs, lesser, ["vertex"], "semi", table_rows=arriving.count)
+    return materialize(
+        stack(touched.withColumn("touched", F.lit(True)), at_lesser.selectExpr("neighbor vertex"))
+        .groupBy("vertex")
+        .agg(F.max("touched").alias("touched"))
+    )

@@ -60,6 +60,11 @@ class VersionedTable:
         """The few values that were recorded with the last commit."""
         return self._manifest()["facts"]
 
+    @property
+    def n_rows(self) -> int:
+        """The number of stored rows, before they are merged."""
+        return sum(self._manifest()["folders"].values())
+
     def read(self) -> DataFrame:
         """The current rows. They stay readable until the second commit from now."""
         return self._merge(self.read_unmerged())

@@ -45,9 +45,9 @@ class RunningTriangleCount(StreamJob):
         if batch_id <= self.edges.version:
             return
         arriving = materialize(simple_edges(batch))
+        known = changes.edges_around(self.edges.read(), self.edges.n_rows, arriving)
         nearby = materialize(
-            changes.insertions(changes.edges_around(self.edges.read(), arriving), arriving.rows),
-            n_new=F.expr(f"count_if(seen = {AFTER})"),
+            changes.insertions(known, arriving.rows), n_new=F.expr(f"count_if(seen = {AFTER})")
         )
         growth = changes.triangle_transitions(nearby.rows).selectExpr(
             f"{nearby.metrics['n_new']}L AS n_simple", f"count_if(seen = {AFTER}) AS triangles"
@@ -97,7 +97,7 @@ class RunningTriangleEstimate(StreamJob):
         self.states.commit(arriving.rows, version)
 
     def _totals_with(self, arriving: Stored) -> DataFrame:
-        known = changes.edges_around(self.states.read_unmerged(), arriving)
+        known = changes.edges_around(self.states.read_unmerged(), self.states.n_rows, arriving)
         nearby = materialize(changes.transitions(known, arriving.rows)).rows
         found = changes.triangle_transitions(nearby)
         edges = in_runs(nearby, ["u", "v"], self.colors, self.colorings)
