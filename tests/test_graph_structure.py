@@ -19,6 +19,7 @@ from trisketch.operators.truss import k_truss, truss_numbers
 from trisketch.operators.truss_block import settle_block
 from trisketch.plans import graph_structure as jobs
 from trisketch.plans import triangle_estimates
+from trisketch.settings import LIST_LENGTH, TASK_ROWS
 from trisketch.sources.tables import load_table
 
 
@@ -89,6 +90,18 @@ def test_truss_follows_a_long_cascade(spark):
     assert per_edge(k_truss(edge_frame(spark, tube + solid), 4)) == dict.fromkeys(solid, 2)
 
 
+def test_trusses_of_random_graphs_cut_into_many_blocks(spark):
+    rng = random.Random(11)
+    edges = [
+        edge
+        for start in range(0, 400, 20)
+        for edge in rng.sample(clique(range(start, start + 22)), rng.randrange(40, 150))
+    ]
+    with configured(spark, {LIST_LENGTH: "2", TASK_ROWS: "200"}):
+        assert per_edge(truss_numbers(edge_frame(spark, edges))) == brute_force.truss_numbers(edges)
+        assert per_edge(k_truss(edge_frame(spark, edges), 6)) == brute_force.k_truss(edges, 6)
+
+
 def test_truss_numbers_have_no_ceiling(spark):
     dense = clique(range(140))
     assert per_edge(truss_numbers(edge_frame(spark, dense))) == dict.fromkeys(dense, 140)

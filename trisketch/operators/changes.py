@@ -23,7 +23,7 @@ STATE_SCHEMA = (
 # The bits of ``seen``: an edge or triangle exists before the changes, or after them.
 BEFORE, AFTER = 1, 2
 
-# A batch this many times smaller than the stored graph is worth two more scans of it.
+# A batch that is not this many times smaller than the stored graph reaches most of it anyway.
 _SMALL_BATCH_RATIO = 50
 
 
@@ -77,17 +77,13 @@ def insertions(known: DataFrame, arriving: DataFrame) -> DataFrame:
 def edges_around(known: DataFrame, n_known: int, arriving: Stored) -> DataFrame:
     """The rows of ``known`` whose edge ``(u, v)`` may be in a triangle with an arriving one.
 
-    Those are edges that share a vertex with it; the rest of the stored graph is scanned but never
-    grouped or searched. For a small batch that is still too much, because it nearly always touches
-    a hub. Then only edges that the arriving ones' lesser ends can reach are kept.
+    Only what each arriving edge's end of lower degree can reach is kept, so touching a hub does not
+    pull in the hub's other edges. The rest of the graph is scanned, but not grouped or searched.
     """
-    touched = both_directions(arriving.rows).select("vertex").distinct()
     if n_known <= _SMALL_BATCH_RATIO * arriving.count:
-        flags, how, size = touched.withColumn("touched", F.lit(True)), "left", 2 * arriving.count
-    else:
-        reach = _reach_of_lesser_ends(known, arriving, touched)
-        flags, how, size = reach.rows, "inner", reach.count
-    marked = lookup_vertices(known, flags, ["u", "v"], how, table_rows=size)
+        return known
+    reach = _reach_of_lesser_ends(known, arriving)
+    marked = lookup_vertices(known, reach.rows, ["u", "v"], "inner", table_rows=reach.count)
     return marked.where("touched_u OR touched_v").select(*known.columns)
 
 
@@ -112,9 +108,10 @@ def triangle_delta_after_changes(edges: DataFrame, changes: DataFrame) -> DataFr
     )
 
 
-def _reach_of_lesser_ends(known: DataFrame, arriving: Stored, touched: DataFrame) -> Stored:
+def _reach_of_lesser_ends(known: DataFrame, arriving: Stored) -> Stored:
     """``(vertex, touched)`` for the arriving edges' ends and the neighbors of each one's end of
     lower degree, which include the third corner of each of its triangles."""
+    touched = both_directions(arriving.rows).select("vertex").distinct()
     arcs = both_directions(known)
     at_touched = lookup(arcs, touched, ["vertex"], "semi", table_rows=2 * arriving.count)
     sizes = materialize(at_touched.groupBy("vertex").agg(F.count("*").alias("degree")))

@@ -6,9 +6,9 @@ that many triangles of at least that level.
 
 Lowering all levels in lockstep would take one Spark job per link of the longest cascade, which is
 dozens even on small graphs. Instead the triangles are dealt into blocks of bounded size, neighbors
-together. In each pass Spark totals the levels on the edges that blocks share, and every block runs
-its own cascades to the end against those totals. The loop stops when a pass changes none of them.
-Any assignment to blocks gives the same result; a good one only saves passes.
+together. In each pass Spark totals the levels on the edges that blocks share, and the blocks whose
+levels those totals no longer support run their own cascades to the end. The loop stops when there
+is no such block. Any assignment to blocks gives the same result; a good one only saves passes.
 """
 
 import math
@@ -22,7 +22,7 @@ from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.operators import truss_block
 from trisketch.operators.edges import undirected
-from trisketch.operators.skew import find_hot_keys, lookup_vertices, with_salt
+from trisketch.operators.skew import find_hot_keys, lookup, lookup_vertices, with_salt
 from trisketch.operators.summaries import stack
 from trisketch.operators.triangle_search import find_hubs, find_triangles
 from trisketch.operators.triangles import corners, edge_triangles, sides
@@ -59,30 +59,41 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
 
 def _triangle_levels(edges: DataFrame, lowest: int, highest: int) -> DataFrame:
     """``(a, b, c, level)`` for the triangles of level ``lowest`` or more, capped at ``highest``."""
+    spark = edges.sparkSession
+    hubs = find_hubs(edges)
+    found = materialize(find_triangles(edges, hubs=hubs))
+    n_blocks = max(settings.parallelism(spark), math.ceil(found.count / settings.task_rows(spark)))
+    assigned = _assign_blocks(found, hubs, n_blocks)
+    state = materialize(assigned.selectExpr("*", f"{highest} AS level", "7 AS shared_sides"))
+    found.release()
 
-    def settle(triangles: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        return truss_block.settle_block(triangles, totals, lowest)
+    totals = materialize(_first_totals(state.rows))
+    unsettled = spark.range(n_blocks).selectExpr("int(id) AS block")
+    while True:
+        settled = materialize(_settle(state.rows, totals.rows, unsettled, n_blocks, lowest))
+        state.release()
+        totals.release()
+        state = settled
+        totals = materialize(_shared_totals(state.rows), unsupported=F.count_if("unsupported"))
+        if not totals.metrics["unsupported"]:
+            return state.rows.select("a", "b", "c", "level")
+        unsettled = totals.rows.where("unsupported").select("block").distinct()
 
-    hubs = find_hubs(edges)
-    previous = materialize(find_triangles(edges, hubs=hubs))
-    spark = edges.sparkSession
-    n_blocks = max(
-        settings.parallelism(spark), math.ceil(previous.count / settings.task_rows(spark))
-    )
+
+def _settle(
+    state: DataFrame, totals: DataFrame, unsettled: DataFrame, n_blocks: int, lowest: int
+) -> DataFrame:
+    """The state after one pass. Blocks that are not ``unsettled`` go through without a shuffle."""
 
     def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_blocks, "block").groupBy("block")
+        chosen = lookup(rows, unsettled, ["block"], "semi", table_rows=n_blocks)
+        return chosen.repartitionById(n_blocks, "block").groupBy("block")
 
-    assigned = _assign_blocks(previous, hubs, n_blocks)
-    state = materialize(assigned.selectExpr("*", f"{highest} AS level", "7 AS shared_sides"))
-    while True:
-        previous.release()
-        blocks = by_block(state.rows).cogroup(by_block(_shared_totals(state.rows)))
-        settled = blocks.applyInPandas(settle, truss_block.BLOCK_SCHEMA)
-        previous, state = state, materialize(settled, unsettled=F.count_if("affects_others"))
-        if not state.metrics["unsettled"]:
-            previous.release()
-            return state.rows.select("a", "b", "c", "level")
+    def settle_block(triangles: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        return truss_block.settle_block(triangles, shared, lowest)
+
+    rerun = by_block(state).cogroup(by_block(totals)).applyInPandas(settle_block, state.schema)
+    return rerun.unionByName(lookup(state, unsettled, ["block"], "anti", table_rows=n_blocks))
 
 
 def _assign_blocks(triangles: Stored, hubs: Stored, n_blocks: int) -> DataFrame:
@@ -120,27 +131,38 @@ def _neighborhood_labels(triangles: DataFrame, hubs: Stored) -> Stored:
     return labels
 
 
-def _shared_totals(state: DataFrame) -> DataFrame:
-    """``(block, u, v, level, total)``: for each edge that lies in several blocks, its triangles per
-    level over all blocks, addressed to each of those blocks.
+def _side_counts(state: DataFrame) -> DataFrame:
+    """``(u, v, block, level, count)`` for the sides whose bit is set in ``shared_sides``.
 
-    Triangles are counted per block first, so even an edge between two hubs brings only a few rows
-    per block to its task. ``shared_sides`` has one bit for each side that may be shared.
+    After this, even an edge between two hubs has only a few rows per block.
     """
-    counts = (
+    return (
         sides(state, ["block", "level", "shared_sides"])
         .where("getbit(shared_sides, side) = 1")
         .groupBy("u", "v", "block", "level")
         .count()
-        .repartition("u", "v")
     )
+
+
+def _first_totals(state: DataFrame) -> DataFrame:
+    """:func:`_shared_totals` while all levels are equal, which needs no join."""
+    total = F.sum("count").over(Window.partitionBy("u", "v"))
+    return _side_counts(state).withColumn("total", total).where("count < total").drop("count")
+
+
+def _shared_totals(state: DataFrame) -> DataFrame:
+    """``(u, v, block, level, total, unsupported)``: an edge's triangles per level over all blocks,
+    for each block that shares the edge or gives it a higher level than those totals support."""
+    counts = _side_counts(state).repartition("u", "v")
     totals = counts.groupBy("u", "v", "level").agg(F.sum("count").alias("total"))
-    holders = (
-        counts.groupBy("u", "v", "block")
-        .agg(F.sum("count").alias("own"))
-        .withColumn("overall", F.sum("own").over(Window.partitionBy("u", "v")))
-        .where("own < overall")
+    holders = counts.groupBy("u", "v", "block").agg(
+        F.sum("count").alias("own"), F.max("level").alias("top")
     )
-    return holders.join(totals.hint("merge"), ["u", "v"]).selectExpr(
-        "block AS block", "u", "v", "level AS level", "total"
+    holder = Window.partitionBy("u", "v", "block")
+    support = F.expr("sum(if(level >= top, total, 0))").over(holder)
+    return (
+        holders.join(totals.hint("merge"), ["u", "v"])
+        .withColumns({"unsupported": support < F.col("top"), "all": F.sum("total").over(holder)})
+        .where("unsupported OR own < all")
+        .drop("own", "top", "all")
     )

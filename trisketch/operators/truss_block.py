@@ -3,17 +3,12 @@
 import numpy as np
 import pandas as pd
 
-BLOCK_SCHEMA = (
-    "block int, a bigint, b bigint, c bigint, level int, shared_sides int, affects_others boolean"
-)
-
 
 def settle_block(triangles: pd.DataFrame, totals: pd.DataFrame, lowest: int) -> pd.DataFrame:
     """Lower the block's levels as far as is justified while other blocks keep theirs.
 
     ``totals`` counts the triangles of all blocks per shared edge and level. Triangles that fall
-    below ``lowest`` are dropped, but for one pass they stay, at level 0, if other blocks have yet
-    to learn of it.
+    below ``lowest`` are dropped.
     """
     corners = triangles[["a", "b", "c"]].to_numpy()
     near, far = corners[:, [0, 0, 1]].ravel(), corners[:, [1, 2, 2]].ravel()
@@ -30,12 +25,9 @@ def settle_block(triangles: pd.DataFrame, totals: pd.DataFrame, lowest: int) ->
     outside = pd.concat([everyone, own]).groupby(["level", "edge"], as_index=False)["total"].sum()
 
     after = _peel(sides, before, outside[outside["total"] > 0], lowest)
-    settled = triangles.assign(
-        level=after,
-        shared_sides=shared @ [1, 2, 4],
-        affects_others=(after < before) & shared.any(axis=1),
-    )
-    return settled[(after >= lowest) | settled["affects_others"]]
+    # Every triangle reaches level 1 by itself, so one at that level matters to no other block.
+    shared_sides = (shared @ [1, 2, 4]) * (after > 1)
+    return triangles.assign(level=after, shared_sides=shared_sides)[after >= lowest]
 
 
 def _number_pairs(u: np.ndarray, v: np.ndarray) -> np.ndarray:
