@@ -7,7 +7,7 @@ item is no burden: every aggregation here is summed within each task before it i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.interval import Interval
@@ -30,7 +30,7 @@ def with_day(items: DataFrame, time: str = "sent_at", day: str = "sent_on") -> D
 
 def item_counts(items: DataFrame, interval: Interval, weight: str | None = None) -> DataFrame:
     """``(n_items, n_in_range)``: all occurrences, and those in the interval."""
-    occurrences = F.expr(f"if(item IS NULL, 0, {weight or 1})")
+    occurrences = _occurrences(weight)
     return items.agg(
         F.coalesce(F.sum(occurrences), F.lit(0)).alias("n_items"),
         F.coalesce(F.sum(F.when(interval.contains(), occurrences)), F.lit(0)).alias("n_in_range"),
@@ -46,6 +46,15 @@ def item_frequencies(
     return present.groupBy(*by, "item").agg(freq.alias("freq"))
 
 
+def frequencies_in(
+    items: DataFrame, interval: Interval, weight: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`item_frequencies` in the interval, plus a row with a null item that counts all other
+    occurrences together. Every group gets a row, even if all its items are null."""
+    inside = F.when(interval.contains(), F.col("item")).alias("item")
+    return items.groupBy(*by, inside).agg(F.sum(_occurrences(weight)).alias("freq"))
+
+
 def distinct_items(items: DataFrame) -> DataFrame:
     """``(n_distinct)``: the exact number of different items."""
     return items.agg(F.count_distinct("item").alias("n_distinct"))
@@ -88,3 +97,7 @@ def frequency_skew_fit(freqs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.expr(f"if({is_flat}, 0D, -regr_slope(y, x)) AS exponent"),
         F.expr("regr_intercept(y, x) AS intercept"),
     )
+
+
+def _occurrences(weight: str | None) -> Column:
+    return F.expr(f"if(item IS NULL, 0, {weight or 1})")

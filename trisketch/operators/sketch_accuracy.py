@@ -11,12 +11,7 @@ from trisketch.errors import require_positive
 from trisketch.functions.interval import Interval
 from trisketch.functions.sketch_spec import SketchSpec
 from trisketch.functions.stats import array_median, normalized_moment, wide_square
-from trisketch.operators.frequency import (
-    filter_interval,
-    item_counts,
-    item_frequencies,
-    top_k_with_ties,
-)
+from trisketch.operators.frequency import frequencies_in, item_frequencies, top_k_with_ties
 from trisketch.operators.ordering import with_position
 from trisketch.operators.sketch import (
     CELL,
@@ -68,18 +63,24 @@ def frequency_report(
 ) -> DataFrame:
     """``(n_items, n_in_range, n_distinct, avg_rel_err, f2, f2_est)``.
 
-    Only ``n_items`` covers all items; the rest describe those in the interval, which are counted
-    once. The sketch is built from their counts, which gives the same counters for less work.
+    Only ``n_items`` covers all items; the rest describe those in the interval. The input is scanned
+    once, and the sketch is built from the counts, which gives the same counters for less work.
     """
     require_positive(k=k)
-    freqs = materialize(item_frequencies(filter_interval(items, interval), weight)).rows
+    counts = materialize(
+        frequencies_in(items, interval, weight), n_items=F.expr("coalesce(sum(freq), 0)")
+    )
+    freqs = counts.rows.dropna()
     sketch = _sketch_with_totals(freqs, spec)
-    report = side_by_side(
-        item_counts(items, interval, weight),
-        _moment_report(sketch).drop("n_items"),
-        top_k_mean_error(top_k_errors(freqs, sketch, k)),
+    report = side_by_side(_moment_report(sketch), top_k_mean_error(top_k_errors(freqs, sketch, k)))
+    return report.selectExpr(
+        f"{counts.metrics['n_items']}L AS n_items",
+        "n_items AS n_in_range",
+        "n_distinct",
+        "avg_rel_err",
+        "f2",
+        "f2_est",
     )
-    return report.select("n_items", "n_in_range", "n_distinct", "avg_rel_err", "f2", "f2_est")
 
 
 def true_and_estimated(items: DataFrame, spec: SketchSpec, weight: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from trisketch.operators import truss_block
 from trisketch.operators.edges import undirected
 from trisketch.operators.skew import find_hot_keys, lookup, lookup_vertices, with_salt
 from trisketch.operators.summaries import stack
-from trisketch.operators.triangle_search import find_hubs, find_triangles
+from trisketch.operators.triangle_search import CORNERS, find_hubs, find_triangles
 from trisketch.operators.triangles import corners, edge_triangles, sides
 from trisketch.sources.scratch import Stored, materialize
 
@@ -32,6 +32,7 @@ from trisketch.sources.scratch import Stored, materialize
 cloudpickle.register_pickle_by_value(truss_block)
 
 _UNBOUNDED = 2**31 - 1
+_ALL_SIDES = 0b111
 
 # How many triangles far a neighborhood's label spreads before blocks are assigned.
 _LABEL_STEPS = 3
@@ -64,7 +65,9 @@ def _triangle_levels(edges: DataFrame, lowest: int, highest: int) -> DataFrame:
     found = materialize(find_triangles(edges, hubs=hubs))
     n_blocks = max(settings.parallelism(spark), math.ceil(found.count / settings.task_rows(spark)))
     assigned = _assign_blocks(found, hubs, n_blocks)
-    state = materialize(assigned.selectExpr("*", f"{highest} AS level", "7 AS shared_sides"))
+    state = materialize(
+        assigned.withColumns({"level": F.lit(highest), "shared_sides": F.lit(_ALL_SIDES)})
+    )
     found.release()
 
     totals = materialize(_first_totals(state.rows))
@@ -84,10 +87,11 @@ def _settle(
     state: DataFrame, totals: DataFrame, unsettled: DataFrame, n_blocks: int, lowest: int
 ) -> DataFrame:
     """The state after one pass. Blocks that are not ``unsettled`` go through without a shuffle."""
+    n_tasks = settings.parallelism(state.sparkSession)
 
     def by_block(rows: DataFrame) -> GroupedData:
         chosen = lookup(rows, unsettled, ["block"], "semi", table_rows=n_blocks)
-        return chosen.repartitionById(n_blocks, "block").groupBy("block")
+        return chosen.repartitionById(n_tasks, "block").groupBy("block")
 
     def settle_block(triangles: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         return truss_block.settle_block(triangles, shared, lowest)
@@ -126,7 +130,7 @@ def _neighborhood_labels(triangles: DataFrame, hubs: Stored) -> Stored:
 
     labels = smallest(local, "least(xxhash64(a), xxhash64(b), xxhash64(c))")
     for _ in range(_LABEL_STEPS - 1):
-        offers = lookup_vertices(local, labels.rows, ["a", "b", "c"], table_rows=labels.count)
+        offers = lookup_vertices(local, labels.rows, CORNERS, table_rows=labels.count)
         labels = smallest(offers, "least(label_a, label_b, label_c)")
     return labels
 

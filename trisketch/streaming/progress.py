@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.interval import Interval
 from trisketch.functions.sketch_spec import SketchSpec
 from trisketch.functions.stats import array_median, normalized_moment, wide_square
+from trisketch.operators.frequency import frequencies_in
 from trisketch.operators.sketch import CELL, CELL_SCHEMA, CountSketch, count_sketch
 from trisketch.operators.skew import lookup
 from trisketch.operators.summaries import stack
@@ -62,11 +63,8 @@ class StreamProgress(StreamJob):
         return CountSketch(self._cells.read(), self.spec)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Items outside the interval are counted together, under a null item.
         counts = materialize(
-            numbered_items(batch, batch_id)
-            .groupBy("batch_no", F.when(self.interval.contains(), F.col("item")).alias("item"))
-            .agg(F.count("item").alias("freq")),
+            frequencies_in(numbered_items(batch, batch_id), self.interval, by=["batch_no"]),
             first_no=F.min("batch_no"),
             last_no=F.max("batch_no"),
         )
