@@ -81,7 +81,7 @@ RESUMABLE = {
     ),
 }
 
-BATCHES = ["1 1 2 9 3", "1 2 oops 3 0 4", "1 2 3 5 7", "5 5 5 5 5 never"]
+BATCHES = ["1 01 2 9 3", "1 2 oops 3 oops 0 4", "1 2 3 5 7", "5 5 5 5 5 never"]
 
 
 def deliver_text(folder, batches, first=0):
@@ -276,7 +276,7 @@ def test_ingest_sets_unreadable_lines_aside(spark, tmp_path):
     job = ItemIngest(spark, str(tmp_path / "state"))
     job.run(file_lines(spark, deliver_text(tmp_path / "inbox", BATCHES)))
     assert job.items().count() == 20
-    assert rows(job.unreadable()) == [("never",), ("oops",)]
+    assert rows(job.unreadable()) == [("never",), ("oops",), ("oops",)]
 
 
 def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):

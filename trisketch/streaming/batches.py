@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.errors import BatchOutOfOrder
-from trisketch.sources.line_streams import with_items
 
 
 def is_numbered(lines: DataFrame) -> bool:
@@ -17,10 +16,10 @@ def is_numbered(lines: DataFrame) -> bool:
     return "batch_no" in lines.columns
 
 
-def numbered_items(lines: DataFrame, default_no: int) -> DataFrame:
-    """``(batch_no, line, item)``, with a null item for an unreadable line."""
+def numbered_lines(lines: DataFrame, default_no: int) -> DataFrame:
+    """``(batch_no, line)``, with ``default_no`` for lines that carry no number."""
     batch_no = F.col("batch_no") if is_numbered(lines) else F.lit(default_no)
-    return with_items(lines.select(batch_no.cast("bigint").alias("batch_no"), "line"))
+    return lines.select(batch_no.cast("bigint").alias("batch_no"), "line")
 
 
 def check_order(last_seen: int | None, first_arriving: int) -> None:

@@ -15,6 +15,9 @@ from trisketch.stores.versioned import Merge, VersionedTable
 
 _POLL_SECONDS = 0.1
 
+# Jobs that start at the same time must not see, or restore, each other's session settings.
+_starting = threading.Lock()
+
 
 class StreamJob:
     """A streaming query whose checkpoint, settings and tables all live in ``state_dir``.
@@ -48,7 +51,7 @@ class StreamJob:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         # A query copies the session's settings as it starts, and never changes its partition count.
         conf = {"spark.sql.shuffle.partitions": settings.parallelism(self.spark), **self.spark_conf}
-        with _session_conf(self.spark, conf):
+        with _starting, _session_conf(self.spark, conf):
             return self._sink(writer).option("checkpointLocation", self.checkpoint_dir).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:

@@ -11,8 +11,10 @@ from trisketch.functions.sketch_spec import SketchSpec
 from trisketch.operators.frequency import filter_interval, item_frequencies
 from trisketch.operators.sketch import count_sketch
 from trisketch.operators.sketch_accuracy import frequency_report, top_k_listing
+from trisketch.operators.skew import repeat_rows
+from trisketch.sources.line_streams import with_items
 from trisketch.sources.scratch import materialize, scratch_path
-from trisketch.streaming.batches import check_order, is_numbered, numbered_items
+from trisketch.streaming.batches import check_order, is_numbered, numbered_lines
 from trisketch.streaming.job import StreamJob
 
 DEFAULT_THRESHOLD = 10_000_000
@@ -33,7 +35,7 @@ class StreamPrefix(StreamJob):
         super().__init__(spark, state_dir, threshold=threshold, **pinned)
         self.threshold = threshold
         self._counts = self._table("counts", "batch_no bigint, item bigint, freq bigint")
-        self._unreadable = self._table("unreadable", "batch_no bigint, line string")
+        self._unreadable = self._table("unreadable", "batch_no bigint, line string, freq bigint")
         self._first_version = 0
         if self._counts.facts.get("closed"):
             self.finished.set()
@@ -44,7 +46,7 @@ class StreamPrefix(StreamJob):
 
     def unreadable(self) -> DataFrame:
         """``(batch_no, line)`` for the lines of admitted batches that are not one integer."""
-        return self._unreadable.read()
+        return repeat_rows(self._unreadable.read(), "freq", "copy").select("batch_no", "line")
 
     def run_unreplayable(self, stream: DataFrame, every: str | None = None) -> None:
         """:meth:`run` for a source that cannot return to a checkpoint, such as a socket: each call
@@ -57,7 +59,9 @@ class StreamPrefix(StreamJob):
         version = self._first_version + batch_id
         if self.finished.is_set() or version <= self._counts.version:
             return
-        lines = numbered_items(batch, version).persist()
+        # Equal lines are counted first, so that each is parsed and held in memory only once.
+        equal = numbered_lines(batch, version).groupBy("batch_no", "line")
+        lines = with_items(equal.agg(F.count("*").alias("freq"))).persist()
         try:
             self._admit(lines, version, is_numbered(batch))
         finally:
@@ -72,12 +76,12 @@ class StreamPrefix(StreamJob):
 
         admitted = lines.where(F.col("batch_no") <= verdict.last_no)
         if verdict.n_unreadable:
-            self._unreadable.commit(admitted.where("item IS NULL").drop("item"), version)
+            self._unreadable.commit(admitted.where("item IS NULL"), version)
         total = gate["total"] + verdict.n_items
         # A numbered batch may continue in the next micro-batch, so only a later one closes it.
         closed = verdict.any_refused or (total >= self.threshold and not numbered)
         facts = {"total": total, "last_no": verdict.last_no, "closed": closed}
-        self._counts.commit(item_frequencies(admitted, by=["batch_no"]), version, facts=facts)
+        self._counts.commit(admitted.where("item IS NOT NULL"), version, facts=facts)
         if closed:
             self.finished.set()
 
@@ -87,7 +91,9 @@ class StreamPrefix(StreamJob):
         gets_in = (earlier < self.threshold - total) | F.col("batch_no").eqNullSafe(last_no)
         return (
             lines.groupBy("batch_no")
-            .agg(F.count("item").alias("n_items"), F.count("*").alias("n_lines"))
+            .agg(
+                F.expr("sum(if(item IS NULL, 0, freq)) AS n_items"), F.sum("freq").alias("n_lines")
+            )
             .withColumn("gets_in", gets_in)
             .selectExpr(
                 "min(batch_no) AS first_no",

@@ -13,9 +13,10 @@ from trisketch.operators.frequency import frequencies_in
 from trisketch.operators.sketch import CELL, CELL_SCHEMA, CountSketch, count_sketch
 from trisketch.operators.skew import lookup
 from trisketch.operators.summaries import stack
+from trisketch.sources.line_streams import with_items
 from trisketch.sources.scratch import Stored, materialize
 from trisketch.stores.versioned import merge_by, newest_by
-from trisketch.streaming.batches import check_order, numbered_items
+from trisketch.streaming.batches import check_order, numbered_lines
 from trisketch.streaming.job import StreamJob
 
 
@@ -63,8 +64,9 @@ class StreamProgress(StreamJob):
         return CountSketch(self._cells.read(), self.spec)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        items = with_items(numbered_lines(batch, batch_id))
         counts = materialize(
-            frequencies_in(numbered_items(batch, batch_id), self.interval, by=["batch_no"]),
+            frequencies_in(items, self.interval, by=["batch_no"]),
             first_no=F.min("batch_no"),
             last_no=F.max("batch_no"),
         )
