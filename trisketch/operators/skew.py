@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from trisketch import settings
 from trisketch.sources.scratch import materialize
 
-# At most this many keys are salted, which bounds the broadcast of their list. Any other key holds
-# less than this fraction of the rows, and is joined as it is.
-_MAX_HOT_KEYS = 100_000
+# A hot key holds more than one in this many of the rows of all oversized keys. So there are fewer
+# hot keys than that, which bounds the broadcast of their list.
+_HOT_SHARE = 100_000
 
 # How many rows of a key that just fills a task are expected in the sample that looks for it.
 _SAMPLED_PER_TASK = 100
@@ -78,14 +78,18 @@ def with_salt(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``_salt``: 0 for an ordinary key, and a slice number for each row of a hot one.
 
     The salt hashes the row and its input partition, so even identical rows spread out, and a
-    retried task deals its rows the same way in whatever order it meets them.
+    retried task deals its rows the same way in whatever order it meets them. A key with nulls in it
+    matches nothing in a join, but is shuffled like any other, and so it is salted like any other.
     """
-    spread = F.xxhash64(*rows.columns, "_partition")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.xxhash64(*hashable, "_partition")
+    renamed = {name: f"_hot_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return (
         rows.withColumn("_partition", F.spark_partition_id())
-        .join(F.broadcast(hot), list(on), "left")
+        .join(F.broadcast(hot.withColumnsRenamed(renamed)), same_key, "left")
         .withColumn("_salt", F.coalesce(F.pmod(spread, "_slices"), F.lit(0)))
-        .drop("_slices", "_partition")
+        .drop("_slices", "_partition", *renamed.values())
     )
 
 
@@ -93,10 +97,9 @@ def hot_keys(sizes: DataFrame, size: str) -> DataFrame:
     """From one row per key with its ``size``, the keys too large for one task and ``_slices``, the
     number of tasks each one needs. The result is always small enough to broadcast."""
     limit = settings.task_rows(sizes.sparkSession)
+    large = sizes.where(f"{size} > {limit}")
     return (
-        sizes.where(f"{size} > {limit}")
-        .orderBy(F.desc(size), *sizes.drop(size).columns)
-        .limit(_MAX_HOT_KEYS)
+        large.where(F.col(size) > large.agg(F.sum(size) / _HOT_SHARE).scalar())
         .withColumn("_slices", F.expr(f"bigint(ceil({size} / {limit}))"))
         .drop(size)
     )
