@@ -1,12 +1,14 @@
 """Reading, refusing, writing and shuffling edge files. Bad lines are made up for the tests."""
 
 import gzip
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests import odd_tables
 from tests.helpers import configured, edge_frame, rows, table_rows, text_lines
 from tests.odd_tables import AWKWARD
 from trisketch.errors import MalformedEdgeFile
@@ -16,6 +18,7 @@ from trisketch.plans import edge_files as jobs
 from trisketch.plans import edge_tables
 from trisketch.sources.edge_files import read_edges, write_edges
 from trisketch.sources.tables import load_table
+from trisketch.stores.edge_archive import EdgeArchive
 from trisketch.stores.text_datasets import read_datasets, write_datasets
 
 
@@ -62,6 +65,60 @@ def test_refused_datasets_are_logged_with_their_line(spark, odd_dir, tmp_path, c
     assert "'one blank'" in one_blank and "line 51: blank" in one_blank
 
 
+def write_archive(folder, files):
+    """``edge_lines`` for the lines of some files, stored in random order."""
+    lines = [(name, line) for name, content in files.items() for line in content]
+    numbered = [(3 * number, *line) for number, line in enumerate(lines)]
+    random.Random(0).shuffle(numbered)
+    folder.mkdir()
+    return odd_tables.write(folder, {"edge_lines": numbered})
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.read_edges,
+        jobs.compare_triangle_estimators,
+        jobs.triangle_report_approx,
+        jobs.triangle_report_exact,
+    ],
+)
+def test_every_refused_file_has_its_first_bad_line_named(spark, tmp_path, caplog, job):
+    files = {f"bad {n}": ["1,2"] * n + [f"first {n}", "3,4", "second"] for n in range(25)}
+    files |= {"long": ["1,2"] * 2000 + ["x" * 5000] + ["5,6"] * 500 + [""], "good": ["1,2"]}
+    data_dir = write_archive(tmp_path / "tables", files)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job(spark, data_dir, str(tmp_path / "refusals"))
+    expected = [(f"bad {n}", 2, n + 1, "short", f"first {n}") for n in range(25)]
+    expected.append(("long", 2, 2001, "short", "x" * 5000))
+    assert rows(spark.read.parquet(str(tmp_path / "refusals"))) == sorted(expected)
+    for name, _, line_no, reason, line in expected:
+        assert f"{name!r}, line {line_no}: {reason}: {line!r}" in caplog.text
+
+
+def test_ingesting_again_replaces_only_the_files_that_changed(spark, tmp_path):
+    marked, store = "\N{BYTE ORDER MARK}1,2", str(tmp_path / "store")
+    files = {"a": ["1,2", "+02, 1", "2,3,x"], "b": ["4,4"], "c": ["7,8", marked], "d": [marked]}
+    ledger = [
+        ("a", True, 3, 0, None, None, 2, 3),
+        ("b", True, 1, 0, None, None, 0, 0),
+        ("c", False, 2, 1, 2, marked, None, None),
+        ("d", False, 1, 1, 1, marked, None, None),
+    ]
+    first = write_archive(tmp_path / "first", files)
+    assert rows(jobs.ingest_edge_files(spark, first, store)) == ledger
+    stored_files = set((tmp_path / "store").rglob("*"))
+    assert rows(jobs.ingest_edge_files(spark, first, store)) == ledger
+    assert set((tmp_path / "store").rglob("*")) == stored_files
+    assert rows(EdgeArchive(spark, store).graphs()) == [("a", 1, 2), ("a", 2, 3)]
+
+    second = write_archive(tmp_path / "second", {"a": ["1,2", f"~{marked}"], "c": ["8,7"]})
+    ledger[0] = ("a", False, 2, 1, 2, f"~{marked}", None, None)
+    ledger[2] = ("c", True, 1, 0, None, None, 1, 2)
+    assert rows(jobs.ingest_edge_files(spark, second, store)) == ledger
+    assert rows(EdgeArchive(spark, store).graphs()) == [("c", 7, 8)]
+
+
 def test_bad_lines_go_to_the_quarantine_table(spark, odd_dir, tmp_path):
     returned = rows(jobs.validate_edge_files(spark, odd_dir, str(tmp_path / "quarantine")))
     assert returned and rows(spark.read.parquet(str(tmp_path / "quarantine"))) == returned

@@ -16,9 +16,6 @@ from trisketch.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Refusals beyond this many are not logged; the audit table has them all.
-_LOGGED_REFUSALS = 20
-
 
 @dataclass(frozen=True)
 class EdgeDatasets:
@@ -28,6 +25,10 @@ class EdgeDatasets:
     edges: DataFrame
     audit: DataFrame
 
+    def refusals(self) -> DataFrame:
+        """``(dataset, n_bad, line_no, reason, line)``: each refused dataset's first bad line."""
+        return self.audit.where("n_bad > 0").select("dataset", "n_bad", "first_bad.*").drop("file")
+
     def compare_estimators(self, colors: int, colorings: Sequence[Hash], seed: int) -> DataFrame:
         """``compare_triangle_estimators`` per dataset; a refused one has null results."""
         report = compare_triangle_estimators(self.edges, colors, colorings, seed, ["dataset"])
@@ -48,8 +49,8 @@ def load_edge_datasets(lines: DataFrame) -> EdgeDatasets:
     """Parse the lines from ``read_datasets``, and refuse, naming it, any dataset with a bad one."""
     parsed = parse_once(lines).rows
     audit = materialize(audit_edge_lines(parsed, ["dataset"]))
-    for refused in audit.rows.where("n_bad > 0").orderBy("dataset").take(_LOGGED_REFUSALS):
-        logger.warning("refused dataset %r: %s", refused.dataset, describe_refusal(refused))
+    for refused in audit.rows.where("n_bad > 0").sortWithinPartitions("dataset").toLocalIterator():
+        logger.warning("refused dataset %s", describe_refusal(refused, repr(refused.dataset)))
     accepted = audit.rows.where("n_bad = 0").select("dataset")
     edges = parsed.select("dataset", "src", "dst")
     return EdgeDatasets(

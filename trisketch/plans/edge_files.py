@@ -1,4 +1,8 @@
-"""Jobs on edge text files. The table ``edge_lines`` is an archive of such files, line by line."""
+"""Jobs on edge text files. The table ``edge_lines`` is an archive of such files, line by line.
+
+A job that loads the files refuses each one that has a bad line. It logs that line, and with
+``output_dir`` also keeps a table there with one row per refused file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +13,22 @@ from trisketch.plans.defaults import COLORINGS, COLORS, SEED, output_folder
 from trisketch.sources import edge_files
 from trisketch.sources.scratch import scratch_path
 from trisketch.sources.tables import load_table
+from trisketch.stores.edge_archive import EdgeArchive
 from trisketch.stores.text_datasets import read_datasets, write_datasets
 
 
-def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed edges of every file; a file with a bad line is refused whole, naming the line."""
-    return _unpack_and_load(spark, data_dir).edges
+    return _unpack_and_load(spark, data_dir, output_dir).edges
+
+
+def ingest_edge_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the graph of every good file, and return the ledger that accounts for all files."""
+    archive = EdgeArchive(spark, output_folder(spark, output_dir))
+    archive.load(_unpack_and_load(spark, data_dir))
+    return archive.ledger()
 
 
 def validate_edge_files(
@@ -45,26 +59,40 @@ def shuffle_edge_files(
     return shuffled
 
 
-def compare_triangle_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_triangle_estimators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each file, the median of five node-coloring estimates beside a partition estimate."""
-    return _unpack_and_load(spark, data_dir).compare_estimators(COLORS, COLORINGS, SEED)
+    datasets = _unpack_and_load(spark, data_dir, output_dir)
+    return datasets.compare_estimators(COLORS, COLORINGS, SEED)
 
 
-def triangle_report_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_report_approx(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each file, the median of three estimates with 16 colors: a quick, rough count."""
-    return _unpack_and_load(spark, data_dir).triangle_report(16, COLORINGS[:3], "approx")
+    datasets = _unpack_and_load(spark, data_dir, output_dir)
+    return datasets.triangle_report(16, COLORINGS[:3], "approx")
 
 
-def triangle_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def triangle_report_exact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each file, the exact triangle count."""
-    return _unpack_and_load(spark, data_dir).triangle_report(8, COLORINGS[:3], "exact")
+    return _unpack_and_load(spark, data_dir, output_dir).triangle_report(8, COLORINGS[:3], "exact")
 
 
-def _unpack_and_load(spark: SparkSession, data_dir: str) -> EdgeDatasets:
-    """The order of lines changes no result, so the archive is unpacked without a shuffle."""
+def _unpack_and_load(
+    spark: SparkSession, data_dir: str, refusals_dir: str | None = None
+) -> EdgeDatasets:
+    """Restore the files, with their lines in ``line_id`` order, and load them."""
     folder = str(scratch_path(spark, "edge-files"))
-    # Spark drops a byte-order mark that opens a file. Doubled, it spoils its line in any place.
-    line = F.regexp_replace("line", r"\A\uFEFF", "$0$0")
-    archive = load_table(spark, data_dir, "edge_lines").withColumn("line", line)
-    write_datasets(archive, folder)
-    return load_edge_datasets(read_datasets(spark, folder))
+    # Spark drops a byte-order mark that opens a file, so one that opens a line is escaped.
+    escaped = F.regexp_replace("line", r"\A~*\uFEFF", "~$0")
+    unescaped = F.regexp_replace("line", r"\A~(~*\uFEFF)", "$1")
+    archive = load_table(spark, data_dir, "edge_lines").withColumn("line", escaped)
+    write_datasets(archive, folder, order="line_id")
+    datasets = load_edge_datasets(read_datasets(spark, folder).withColumn("line", unescaped))
+    if refusals_dir:
+        datasets.refusals().write.parquet(refusals_dir)
+    return datasets

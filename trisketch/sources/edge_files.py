@@ -10,9 +10,6 @@ from trisketch.functions.parsing import edge_line_fault, parse_edge
 from trisketch.sources.paths import SharedPath
 from trisketch.sources.scratch import Stored, materialize
 
-# How much of a bad line a message quotes.
-_QUOTED_CHARACTERS = 200
-
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """``(src bigint, dst bigint)`` from a file, folder or glob, one row per line.
@@ -78,7 +75,8 @@ def audit_edge_lines(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, n_lines, n_bad, first_bad)`` for parsed rows from :func:`read_lines`.
 
     ``first_bad`` is ``(file, line_no, reason, line)``. Each split of a file is reduced to one row
-    where it is read, and line numbers follow from the sizes of the splits before it.
+    where it is read, and line numbers follow from the sizes of the splits before it. The files of
+    a ``by`` group are the parts of one text, and are numbered through in the order of their names.
     """
     split = [*by, "file", "split"]
     sizes = parsed.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("row").alias("last"))
@@ -87,7 +85,7 @@ def audit_edge_lines(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*split)
         .agg(F.count("*").alias("n_bad"), F.expr("min(struct(row, reason, line)) AS bad"))
     )
-    so_far = Window.partitionBy("file").orderBy("split")
+    so_far = Window.partitionBy(*by or ["file"]).orderBy(F.length("file"), "file", "split")
     return (
         sizes.join(faults, split, "left")
         .withColumn("line_no", F.sum("n_lines").over(so_far) - F.expr("last - bad.row"))
@@ -102,8 +100,8 @@ def audit_edge_lines(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def describe_refusal(audit: Row) -> str:
-    """The message for a row of :func:`audit_edge_lines` that has bad lines."""
+def describe_refusal(audit: Row, name: str | None = None) -> str:
+    """The message for a row of :func:`audit_edge_lines` that has bad lines; ``name`` stands in for
+    the path of the file."""
     file, line_no, reason, line = audit.first_bad
-    quoted = repr(line[:_QUOTED_CHARACTERS]) + ("..." if len(line) > _QUOTED_CHARACTERS else "")
-    return f"{file}, line {line_no}: {reason}: {quoted} (bad lines in all: {audit.n_bad})"
+    return f"{name or file}, line {line_no}: {reason}: {line!r} (bad lines in all: {audit.n_bad})"
