@@ -47,6 +47,15 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
     assert largest_task_share(lookup(skewed, table, ["key"], table_rows=5000)) < 0.25
 
 
+@pytest.mark.parametrize("on", [["key"], ["key", "other"]])
+def test_null_keys_are_spread_over_tasks(spark, on):
+    rows_with_nulls = spark.range(N).selectExpr("id", "if(id % 10 = 0, id, NULL) key", "key other")
+    table = spark.range(N).selectExpr(*(f"id AS {name}" for name in on), "-id AS value")
+    joined = lookup(rows_with_nulls, table, on, "left", table_rows=N)
+    assert largest_task_share(joined) < 0.25
+    assert rows(joined) == rows(rows_with_nulls.join(table, on, "left"))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed):
     def plan(size):
         return final_plan(lookup(skewed, spark.range(size).toDF("key"), ["key"], table_rows=size))

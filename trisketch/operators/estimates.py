@@ -22,9 +22,8 @@ from trisketch.operators.coloring import in_runs
 from trisketch.operators.edges import edge_count, simple_edges, undirected, with_part
 from trisketch.operators.sketch import count_sketch, sketch_moments
 from trisketch.operators.summaries import side_by_side
-from trisketch.operators.triangle_search import CORNERS, find_triangles
+from trisketch.operators.triangle_search import CORNERS, find_hubs, find_triangles
 from trisketch.operators.triangles import count_for_each, triangle_count
-from trisketch.sources.scratch import materialize
 
 MODES = ("approx", "exact")
 
@@ -75,8 +74,9 @@ def triangle_estimate_by_color(
 
 def triangles_per_part(edges: DataFrame, parts: int, seed: int) -> DataFrame:
     """``(part, triangles, estimate)`` for each random part that holds an edge."""
-    split = materialize(with_part(undirected(edges), parts, seed)).rows
-    counts = count_for_each(split.select("part"), find_triangles(split, ["part"]))
+    split = with_part(undirected(edges), parts, seed)
+    found = find_triangles(split, ["part"], hubs=find_hubs(edges))
+    counts = count_for_each(split.select("part"), found)
     all_parts = Window.partitionBy()
     return counts.withColumn("estimate", parts**2 * F.sum("triangles").over(all_parts))
 
@@ -85,8 +85,8 @@ def triangle_estimate_by_partition(
     edges: DataFrame, parts: int, seed: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """``(*by, estimate)``: ``parts ** 2`` times the triangles that lie within one random part."""
-    split = materialize(with_part(undirected(edges, by), parts, seed)).rows
-    found = find_triangles(split, [*by, "part"])
+    split = with_part(undirected(edges, by), parts, seed)
+    found = find_triangles(split, [*by, "part"], hubs=find_hubs(edges, by))
     return found.groupBy(*by).agg(F.expr(f"{parts**2}L * count(*) AS estimate"))
 
 

@@ -63,15 +63,18 @@ def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
     """A sort-merge join that deals the rows of each ``hot`` key over several tasks and copies the
-    table's row for that key to each of them. ``hot`` comes from :func:`hot_keys`."""
+    table's row for that key to each of them. ``hot`` comes from :func:`hot_keys`, and may be keyed
+    by only some of the join columns."""
     if hot is None:
         return rows.join(table.hint("merge"), list(on), how)
+    hot_on = [name for name in on if name in hot.columns]
     copies = (
-        table.join(F.broadcast(hot), list(on), "left")
+        table.join(F.broadcast(hot), hot_on, "left")
         .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))"))
         .drop("_slices")
     )
-    return with_salt(rows, on, hot).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    salted = with_salt(rows, hot_on, hot)
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_salt(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -42,38 +42,56 @@ def find_triangles(
     ``<label>_ab``, ``<label>_ac`` and ``<label>_bc``; repeats of an edge must agree on it.
 
     Unless ``hubs`` is given, ``edges`` is read once right away to find them, and again when the
-    result is computed, so materialize it first if it is costly.
+    result is computed, so materialize it first if it is costly. Groups that are parts of one graph
+    can share that graph's hubs, which then lack the columns that tell the parts apart.
     """
+    spark = edges.sparkSession
     hubs = hubs or find_hubs(edges, by)
     lists = _forward_lists(edges, hubs, by, label)
-
-    tails = ["a", "b", "slice(ids, i + 2, size(ids)) AS ids_a"]
-    heads = ["a AS b", "ids AS ids_b"]
-    corners = list(CORNERS)
     if label:
-        tails += [f"labels[i] AS {label}_ab", "slice(labels, i + 2, size(ids)) AS labels_a"]
-        heads += ["labels AS labels_b"]
-        corners += [f"{label}_ab"] + [
-            f"labels_{end}[array_position(ids_{end}, c) - 1] AS {label}_{end}c" for end in "ab"
-        ]
-
-    open_paths = lists.selectExpr(
-        "*", "posexplode(slice(ids, 1, size(ids) - 1)) AS (i, b)"
-    ).selectExpr(*by, *tails)
+        open_paths = lists.selectExpr("*", "posexplode(if(size(ids) > 1, ids, NULL)) AS (i, b)")
+        tails = ["ids AS ids_a", "labels AS labels_a", f"labels[i] AS {label}_ab"]
+        heads = ["ids AS ids_b", "labels AS labels_b"]
+    else:
+        open_paths = lists.selectExpr("*", "posexplode(slice(ids, 1, size(ids) - 1)) AS (i, b)")
+        tails, heads = ["slice(ids, i + 2, size(ids)) AS ids_a"], ["ids AS ids_b"]
+
     hot = None
-    if hubs.metrics["max_degree"] > settings.task_rows(edges.sparkSession):
+    if hubs.metrics["max_degree"] > settings.task_rows(spark):
         hot = hot_keys(hubs.rows.withColumnRenamed("vertex", "b"), "degree")
-    return (
-        salted_join(open_paths, lists.selectExpr(*by, *heads), ["b", *by], "inner", hot)
-        .selectExpr("*", "explode(array_intersect(ids_b, ids_a)) AS c")
-        .selectExpr(*by, *corners)
+    found = salted_join(
+        open_paths.selectExpr(*by, "a", "b", *tails),
+        lists.selectExpr(*by, "a AS b", *heads),
+        ["b", *by],
+        "inner",
+        hot,
+    ).selectExpr("*", "explode(array_intersect(ids_b, ids_a)) AS c")
+    if not label:
+        return found.select(*by, *CORNERS)
+    # Taking the labels out through a generator keeps later filters from inlining the search.
+    return _locate_third_corner(found, max(settings.list_length(spark), hubs.count)).selectExpr(
+        *by,
+        *CORNERS,
+        f"{label}_ab",
+        f"stack(1, labels_a[at_a], labels_b[at_b]) AS ({label}_ac, {label}_bc)",
     )
 
 
+def _locate_third_corner(found: DataFrame, longest: int) -> DataFrame:
+    """Add ``at_a`` and ``at_b``, the places of ``c`` in two sorted lists of at most ``longest``
+    ids. The binary search is unrolled, so that it stays within the generated code."""
+    found = found.selectExpr("*", "0 AS at_a", "0 AS at_b")
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        moves = (f"at_{x} + if(get(ids_{x}, at_{x} + {step}) <= c, {step}, 0) at_{x}" for x in "ab")
+        found = found.selectExpr("* EXCEPT (at_a, at_b)", *moves)
+    return found
+
+
 def _forward_lists(
     edges: DataFrame, hubs: Stored, by: Sequence[str], label: str | None
 ) -> DataFrame:
-    """``(*by, a, ids[, labels])``: the neighbors ranked above ``a``, in rank order.
+    """``(*by, a, ids[, labels])``: the neighbors ranked above ``a``, in rank order, or with
+    labels in the order of their ids.
 
     Only hubs are ranked by degree; all other vertices rank below them by id, which keeps the degree
     table small. Repeated edges merge here, before the shuffle, so no ``distinct`` is needed.
@@ -85,11 +103,13 @@ def _forward_lists(
         graph = graph.where(f"{key} IS NOT NULL")
     upward = "coalesce(degree_u, 0) <= coalesce(degree_v, 0)"
     source = f"coalesce(if({upward}, u, v), cast(0 AS {dict(graph.dtypes)['u']})) AS a"
-    extra = f", {label} AS label" if label else ""
-    target = f"struct(greatest(degree_u, degree_v, 0) AS degree, if({upward}, v, u) AS id{extra})"
+    target = f"struct(greatest(degree_u, degree_v, 0) AS degree, if({upward}, v, u) AS id)"
+    if label:
+        target = f"struct(if({upward}, v, u) AS id, {label} AS label)"
+    hubs_by = [key for key in by if key in hubs.rows.columns]
     # Spark sorts fastest on its first key, so the vertex goes before the few values of ``by``.
     return (
-        lookup_vertices(graph, hubs.rows, ["u", "v"], table_rows=hubs.count, by=by)
+        lookup_vertices(graph, hubs.rows, ["u", "v"], table_rows=hubs.count, by=hubs_by)
         .groupBy(F.expr(source), *by)
         .agg(F.expr(f"sort_array(collect_set({target})) AS targets"))
         .selectExpr(*by, "a", "targets.id AS ids", *(["targets.label AS labels"] if label else []))
