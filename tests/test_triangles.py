@@ -5,19 +5,21 @@ import random
 import statistics
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.brute_force import clique
-from tests.helpers import edge_frame, final_plan, rows, table_rows
+from tests.helpers import configured, edge_frame, final_plan, rows, table_rows
 from tests.odd_tables import AWKWARD
 from trisketch.functions.hashing import LinearHash, draw_hashes
 from trisketch.operators import coloring, estimates, triangles
 from trisketch.operators.baskets import basket_triangles
 from trisketch.operators.edges import edge_profile, simple_edges, split_edges
-from trisketch.operators.split_estimate import count_in_array, triangle_estimate_as_stored
+from trisketch.operators.split_estimate import triangle_estimate_as_stored
 from trisketch.operators.triangle_search import find_triangles
 from trisketch.plans import triangle_estimates
 from trisketch.sources.tables import load_table, summary_table
@@ -125,23 +127,18 @@ def test_wide_hashes_are_unbiased_where_linear_ones_are_not(spark):
     assert statistics.mean(wide) == pytest.approx(true, rel=0.1)
 
 
-@settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(*[st.sampled_from(AWKWARD)] * 2), min_size=1, max_size=80))
-def test_counting_within_a_split(edges):
-    assert count_in_array(np.array(edges)) == len(brute_force.triangles(edges))
-
-
-def test_estimate_as_stored_counts_within_each_file(spark, tmp_path):
-    edges = clique(range(30))
+@pytest.mark.parametrize("read_bytes", ["300", "1g"])
+def test_estimate_as_stored_counts_within_each_file_however_it_is_read(spark, tmp_path, read_bytes):
+    edges = clique(range(70))
     random.Random(1).shuffle(edges)
-    parts = [edges[start::3] for start in range(3)]
+    parts = [edges[start::16] for start in range(16)]
     for number, part in enumerate(parts):
-        edge_frame(spark, part).coalesce(1).write.parquet(str(tmp_path / str(number)))
-    first, second, third = (spark.read.parquet(str(tmp_path / str(n))) for n in range(3))
+        table = pa.table(list(np.transpose(part)), ["src", "dst"])
+        pq.write_table(table, tmp_path / f"{number}.parquet", row_group_size=80)
     inside = sum(len(brute_force.triangles(part)) for part in parts)
-    result = triangle_estimate_as_stored(first.union(second).union(third))
-    assert "hashpartitioning" not in final_plan(result)
-    assert rows(result) == [(len(edges), 3, inside, 9 * inside)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": read_bytes}):
+        result = triangle_estimate_as_stored(spark.read.parquet(str(tmp_path)))
+        assert rows(result) == [(len(edges), 16, inside, 256 * inside)]
 
 
 def test_estimate_as_stored_is_exact_for_one_split(spark, odd_dir):
@@ -150,9 +147,9 @@ def test_estimate_as_stored_is_exact_for_one_split(spark, odd_dir):
     assert (result.n_splits, result.estimate) == (1, true)
 
 
-def test_baskets_of_mixed_sizes(spark, tight_limits):
+@pytest.mark.parametrize("sizes", [[30, 25, 20, 12, 9, 8] + [5] * 40 + [2] * 150, [10] * 40])
+def test_baskets_of_mixed_sizes_or_many_overlapping_large_ones(spark, tight_limits, sizes):
     rng = random.Random(3)
-    sizes = [30, 25, 20, 12, 9, 8] + [5] * 40 + [2] * 150
     baskets = [rng.choices(range(-40, 40), k=size) for size in sizes]
     members = [(number, member) for number, basket in enumerate(baskets) for member in basket]
     pairs = [(x, y) for basket in baskets for x, y in clique(basket) if x != y]
@@ -165,7 +162,7 @@ def test_baskets_of_mixed_sizes(spark, tight_limits):
 
 
 def test_a_huge_basket_is_counted_without_forming_its_pairs(spark):
-    n = 200_000
+    n = 3_000_000
     table = spark.range(n).selectExpr("0 AS cart", "id AS article")
     pairs, triples = math.comb(n, 2), math.comb(n, 3)
     assert rows(basket_triangles(table, "cart", "article", 1, [PARITY])) == [

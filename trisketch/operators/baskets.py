@@ -19,7 +19,7 @@ from trisketch.functions.stats import array_median_floor, wide_square
 from trisketch.operators.coloring import in_runs
 from trisketch.operators.edges import simple_edges
 from trisketch.operators.ordering import with_position
-from trisketch.operators.skew import lookup, lookup_vertices
+from trisketch.operators.skew import find_hot_keys, lookup, lookup_vertices
 from trisketch.operators.summaries import stack
 from trisketch.operators.triangle_search import CORNERS, find_triangles
 from trisketch.sources.scratch import Stored, materialize
@@ -57,14 +57,11 @@ def basket_triangles(
     require_positive(colors=colors, repetitions=len(colorings))
     runs = _Runs(colors, colorings)
     members = rows.select(F.col(basket).alias("basket"), F.col(member).alias("vertex")).dropna()
-    baskets = _basket_sizes(members)
-    large, n_large = baskets.rows.where("is_large").select("basket"), baskets.metrics["n_large"]
-
-    listed = materialize(_pairs(lookup(members, large, ["basket"], "anti", table_rows=n_large)))
+    small, crowd, n_edges = _gather_baskets(members)
+    listed = materialize(_pairs(small))
     implied = []
-    if n_large:
-        crowd = lookup(members, large, ["basket"], "semi", table_rows=n_large)
-        twins, links = _twins_and_links(materialize(crowd.distinct()).rows)
+    if crowd is not None:
+        twins, links = _twins_and_links(crowd)
         listed = materialize(_outside_large_baskets(listed.rows, twins, links))
         implied = _implied_counts(listed.rows, twins.rows, links.rows, runs)
 
@@ -74,38 +71,60 @@ def basket_triangles(
         f"coalesce(sum(if(run = {run}, triangles, 0)), 0)" for run in range(len(colorings) + 1)
     )
     return counts.selectExpr(
-        f"{baskets.metrics['n_edges']}L AS n_edges",
+        f"{n_edges}L AS n_edges",
         f"{listed.count} + coalesce(sum(if(run = 0, edges, 0)), 0) AS n_simple",
         f"{exact} AS triangles",
         f"array({', '.join(f'{colors**2} * {count}' for count in sampled)}) AS color_estimate",
     ).withColumn("color_estimate", array_median_floor("color_estimate"))
 
 
-def _basket_sizes(members: DataFrame) -> Stored:
-    """``(basket, is_large, row_pairs)``; pairs of rows are counted by arithmetic, never formed."""
+def _gather_baskets(members: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """The sorted ``ids`` of each small basket; ``(basket, vertex)`` for the large ones, if any; and
+    the pairs of rows with different members, which are counted by arithmetic and never formed.
+
+    The rows are shuffled once: by basket, or also by member where a basket would overfill a task.
+    """
     limit = settings.list_length(members.sparkSession)
-    ordered_pairs = wide_square("sum(count)") - F.sum(wide_square("count"))
-    return materialize(
-        members.groupBy("basket", "vertex")
+    row_pairs = (wide_square("sum(count)") - F.sum(wide_square("count"))).alias("row_pairs")
+    half_of_them = F.expr("coalesce(sum(row_pairs), 0) div 2")
+    crowds, n_edges = [], 0
+    if (hot := find_hot_keys(members.select("basket"))) is not None:
+        in_hot = members.join(F.broadcast(hot), "basket", "semi")
+        counts = materialize(in_hot.groupBy("basket", "vertex").count()).rows
+        crowds.append(counts.drop("count"))
+        n_edges = counts.groupBy("basket").agg(row_pairs).agg(half_of_them).first()[0]
+        members = members.join(F.broadcast(hot), "basket", "anti")
+    baskets = materialize(
+        members.repartition("basket")
+        .groupBy("basket", "vertex")
         .count()
         .groupBy("basket")
-        .agg((F.count("*") > limit).alias("is_large"), ordered_pairs.alias("row_pairs")),
-        n_large=F.count_if("is_large"),
-        n_edges=F.expr("coalesce(sum(row_pairs), 0) div 2"),
+        .agg(F.expr("sort_array(collect_list(vertex)) AS ids"), row_pairs),
+        n_large=F.count_if(F.size("ids") > limit),
+        n_edges=half_of_them,
     )
+    if baskets.metrics["n_large"]:
+        large = baskets.rows.where(F.size("ids") > limit)
+        crowds.append(large.selectExpr("basket", "explode(ids) AS vertex"))
+    small = baskets.rows.where(F.size("ids") <= limit)
+    return small, stack(*crowds) if crowds else None, n_edges + baskets.metrics["n_edges"]
 
 
-def _pairs(members: DataFrame) -> DataFrame:
+def _pairs(small: DataFrame) -> DataFrame:
     """The simple edges of baskets that have at most ``listLength`` members."""
     return (
-        members.groupBy("basket")
-        .agg(F.expr("sort_array(collect_set(vertex)) AS ids"))
-        .selectExpr("ids", "posexplode(ids) AS (i, v)")
+        small.selectExpr("ids", "posexplode(ids) AS (i, v)")
         .selectExpr("explode(slice(ids, 1, i)) AS u", "v")
         .distinct()
     )
 
 
+def _exactly(*factors: str, divisor: int) -> str:
+    """SQL for a quotient that fits 64 bits although the product may not."""
+    product = " * ".join(f"cast({factor} AS decimal(19, 0))" for factor in factors)
+    return f"({product}) div {divisor}"
+
+
 def _twins_and_links(crowd: DataFrame) -> tuple[Stored, Stored]:
     """``(vertex, group)`` for members of large baskets, and ``(u, v)`` for groups that share one.
 
@@ -160,10 +179,14 @@ def _implied_counts(
         everywhere, sizes.rows, ["u", "v"], "inner", table_rows=sizes.count, by=_SUBGRAPH
     )
     within_one_group = sizes.rows.selectExpr(
-        "run", "n * (n - 1) div 2 AS edges", "n * (n - 1) div 2 * (n - 2) div 3 AS triangles"
+        "run",
+        f"{_exactly('n', 'n - 1', divisor=2)} AS edges",
+        f"{_exactly('n', 'n - 1', 'n - 2', divisor=6)} AS triangles",
     )
     across_two_groups = joined.selectExpr(
-        "run", "n_u * n_v AS edges", "n_u * n_v * (n_u + n_v - 2) div 2 AS triangles"
+        "run",
+        "n_u * n_v AS edges",
+        f"{_exactly('n_u', 'n_v', 'n_u + n_v - 2', divisor=2)} AS triangles",
     )
 
     # Listed edges are bundled twice: between two groups, and from one vertex into a group.

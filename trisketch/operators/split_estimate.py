@@ -1,61 +1,26 @@
-"""The partition estimate on the splits that a table is already stored in, without a shuffle."""
+"""The partition estimate on the files that a table is already stored in."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trisketch.operators.edges import end_columns
-
-# The counting step travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from trisketch.operators.edges import edge_count, end_columns
+from trisketch.operators.summaries import side_by_side
+from trisketch.operators.triangle_search import find_triangles
 
 
 def triangle_estimate_as_stored(edges: DataFrame) -> DataFrame:
-    """``(n_edges, n_splits, triangles, estimate)``: the triangles that lie within one input split,
-    scaled by the squared number of splits that hold an edge.
+    """``(n_edges, n_splits, triangles, estimate)``: the triangles that lie within one stored file,
+    scaled by the squared number of files that hold an edge. ``edges`` must be read from files.
 
-    Each task counts in the split it reads, whose size ``spark.sql.files.maxPartitionBytes`` bounds,
-    and sends on one row. Unlike every other estimate, this one depends on the storage layout. It is
-    fair only if the splits are of equal size and the edges lie in random order, each once: sorted
-    edges keep triangles together and inflate it. With a single split it is exact.
+    The result follows from the files alone, however Spark cuts or packs them for reading, and the
+    search within a large file is spread like any other. The estimate is fair only if the files are
+    of equal size and the edges lie in random order, each once: sorted edges keep triangles together
+    and inflate it. With a single file it is exact.
     """
-    ends = edges.select(*end_columns(edges)).dropna()
-    return ends.mapInArrow(_count_split, "n_edges bigint, found bigint").selectExpr(
-        "coalesce(sum(n_edges), 0) AS n_edges",
-        "count(*) AS n_splits",
-        "coalesce(sum(found), 0) AS triangles",
-        "count(*) * count(*) * coalesce(sum(found), 0) AS estimate",
+    file = F.xxhash64(edges.metadataColumn("_metadata")["file_path"])
+    stored = edges.select(file.alias("split"), *end_columns(edges)).dropna()
+    sizes = edge_count(stored, ["split"]).selectExpr(
+        "coalesce(sum(n_edges), 0) AS n_edges", "count(*) AS n_splits"
     )
-
-
-def _count_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = [np.column_stack(batch.columns) for batch in batches if batch.num_rows]
-    if pieces:
-        ends = np.concatenate(pieces)
-        yield pa.record_batch({"n_edges": [len(ends)], "found": [count_in_array(ends)]})
-
-
-def count_in_array(ends: np.ndarray) -> int:
-    """The triangles among the rows of an ``(n, 2)`` array, in memory proportional to ``n``.
-
-    Vertices are renumbered by degree and each edge becomes one sorted integer. Two edges ``gap``
-    places apart that start at the same vertex form a path, whose closing edge is looked up.
-    """
-    _, dense, degree = np.unique(ends, return_inverse=True, return_counts=True)
-    n = len(degree)
-    low, high = np.sort(degree.argsort().argsort()[dense].reshape(-1, 2), axis=1).T
-    keys = np.unique((low * n + high)[low < high])
-    start, end = np.divmod(keys, n)
-    followers = np.searchsorted(start, start, side="right") - np.arange(len(keys)) - 1
-
-    found, gap, first = 0, 1, np.flatnonzero(followers)
-    while len(first):
-        closing = end[first] * n + end[first + gap]
-        found += np.count_nonzero(keys.take(np.searchsorted(keys, closing), mode="clip") == closing)
-        first = first[followers[first] > gap]
-        gap += 1
-    return int(found)
+    found = find_triangles(stored, ["split"]).selectExpr("count(*) AS triangles")
+    return side_by_side(sizes, found).selectExpr("*", "n_splits * n_splits * triangles AS estimate")
