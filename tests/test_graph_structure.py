@@ -20,6 +20,7 @@ from trisketch.operators.truss_block import settle_block
 from trisketch.plans import graph_structure as jobs
 from trisketch.plans import triangle_estimates
 from trisketch.settings import LIST_LENGTH, TASK_ROWS
+from trisketch.sources.scratch import materialize
 from trisketch.sources.tables import load_table
 
 
@@ -75,7 +76,7 @@ def test_components_of_long_paths(spark):
     assert rows(members.groupBy("component").count().drop("component")) == [(299,), (5000,)]
 
 
-def test_truss_follows_a_long_cascade(spark):
+def test_truss_follows_a_long_cascade(spark, monkeypatch):
     # In a triangulated tube all edges but the rims' lie in two triangles, so it unravels slowly.
     def at(ring, step):
         return 4 * ring + step % 4
@@ -87,7 +88,17 @@ def test_truss_follows_a_long_cascade(spark):
         for other in (at(ring, step + 1), at(ring + 1, step), at(ring + 1, step + 1))
     ]
     solid = clique(range(-4, 0))
+    solid += [edge for low in range(1000, 1200, 4) for edge in clique(range(low, low + 4))]
+    written = []
+
+    def materialize_and_note(frame, **metrics):
+        stored = materialize(frame, **metrics)
+        written.extend([stored.count] * ("pass" in frame.columns))
+        return stored
+
+    monkeypatch.setattr("trisketch.operators.truss.materialize", materialize_and_note)
     assert per_edge(k_truss(edge_frame(spark, tube + solid), 4)) == dict.fromkeys(solid, 2)
+    assert written[-1] < len(brute_force.triangles(solid))
 
 
 def test_trusses_of_random_graphs_cut_into_many_blocks(spark):

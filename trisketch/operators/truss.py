@@ -27,6 +27,7 @@ from trisketch.operators.summaries import stack
 from trisketch.operators.triangle_search import CORNERS, find_hubs, find_triangles
 from trisketch.operators.triangles import corners, edge_triangles, sides
 from trisketch.sources.scratch import Stored, materialize
+from trisketch.sources.tables import summary_table
 
 # The block step travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(truss_block)
@@ -65,39 +66,65 @@ def _triangle_levels(edges: DataFrame, lowest: int, highest: int) -> DataFrame:
     found = materialize(find_triangles(edges, hubs=hubs))
     n_blocks = max(settings.parallelism(spark), math.ceil(found.count / settings.task_rows(spark)))
     assigned = _assign_blocks(found, hubs, n_blocks)
-    state = materialize(
-        assigned.withColumns({"level": F.lit(highest), "shared_sides": F.lit(_ALL_SIDES)})
+    state = _Blocks(n_blocks)
+    unsettled = list(range(n_blocks))
+    state.replace(
+        unsettled,
+        assigned.withColumns({"level": F.lit(highest), "shared_sides": F.lit(_ALL_SIDES)}),
     )
     found.release()
 
-    totals = materialize(_first_totals(state.rows))
-    unsettled = spark.range(n_blocks).selectExpr("int(id) AS block")
-    while True:
-        settled = materialize(_settle(state.rows, totals.rows, unsettled, n_blocks, lowest))
-        state.release()
+    totals = materialize(_first_totals(state.read()))
+    while unsettled:
+        settled = _settle(state.read(unsettled), totals.rows, unsettled, lowest)
+        state.replace(unsettled, settled)
         totals.release()
-        state = settled
-        totals = materialize(_shared_totals(state.rows), unsupported=F.count_if("unsupported"))
-        if not totals.metrics["unsupported"]:
-            return state.rows.select("a", "b", "c", "level")
-        unsettled = totals.rows.where("unsupported").select("block").distinct()
-
-
-def _settle(
-    state: DataFrame, totals: DataFrame, unsettled: DataFrame, n_blocks: int, lowest: int
-) -> DataFrame:
-    """The state after one pass. Blocks that are not ``unsettled`` go through without a shuffle."""
-    n_tasks = settings.parallelism(state.sparkSession)
+        totals = materialize(
+            _shared_totals(state.read()),
+            unsettled=F.expr("collect_set(if(unsupported, block, NULL))"),
+        )
+        unsettled = totals.metrics["unsettled"]
+    return state.read().select("a", "b", "c", "level")
+
+
+class _Blocks:
+    """The triangles of all blocks. A pass writes only the blocks that it reran; each of the others
+    stays in the table of the last pass that touched it."""
+
+    def __init__(self, n_blocks: int):
+        self._pass_of = [0] * n_blocks
+        self._tables: dict[int, Stored] = {}
+
+    def replace(self, blocks: list[int], rows: DataFrame) -> None:
+        number = max(self._pass_of) + 1
+        self._tables[number] = materialize(rows.withColumn("pass", F.lit(number)))
+        for block in blocks:
+            self._pass_of[block] = number
+        for superseded in self._tables.keys() - set(self._pass_of):
+            self._tables.pop(superseded).release()
+
+    def read(self, blocks: list[int] | None = None) -> DataFrame:
+        wanted = [(block, self._pass_of[block]) for block in blocks or range(len(self._pass_of))]
+        tables = [self._tables[number] for number in {number for _, number in wanted}]
+        spark = tables[0].rows.sparkSession
+        rows = spark.read.schema(tables[0].rows.schema).parquet(*(str(t.path) for t in tables))
+        current = summary_table(spark, wanted, "block int, pass int")
+        return lookup(rows, current, ["block", "pass"], "semi", table_rows=len(wanted)).drop("pass")
+
+
+def _settle(state: DataFrame, totals: DataFrame, blocks: list[int], lowest: int) -> DataFrame:
+    """The ``state`` of some ``blocks`` after each has run its cascades to the end."""
+    spark = state.sparkSession
+    chosen = summary_table(spark, [(block,) for block in blocks], "block int")
+    totals = lookup(totals, chosen, ["block"], "semi", table_rows=len(blocks))
 
     def by_block(rows: DataFrame) -> GroupedData:
-        chosen = lookup(rows, unsettled, ["block"], "semi", table_rows=n_blocks)
-        return chosen.repartitionById(n_tasks, "block").groupBy("block")
+        return rows.repartitionById(settings.parallelism(spark), "block").groupBy("block")
 
     def settle_block(triangles: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         return truss_block.settle_block(triangles, shared, lowest)
 
-    rerun = by_block(state).cogroup(by_block(totals)).applyInPandas(settle_block, state.schema)
-    return rerun.unionByName(lookup(state, unsettled, ["block"], "anti", table_rows=n_blocks))
+    return by_block(state).cogroup(by_block(totals)).applyInPandas(settle_block, state.schema)
 
 
 def _assign_blocks(triangles: Stored, hubs: Stored, n_blocks: int) -> DataFrame:
