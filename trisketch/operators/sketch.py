@@ -150,7 +150,10 @@ def sketch_moments(sketch: CountSketch) -> DataFrame:
     )
 
 
-def f2_estimate(sketch: CountSketch, counts: DataFrame) -> DataFrame:
-    """``(*by, f2_est)``: the sketched second moment, normalized by ``n_in_range`` in ``counts``."""
-    both = side_by_side(sketch_moments(sketch).drop("row_squares"), counts, by=sketch.by)
+def f2_estimate(sketch: CountSketch, counts: DataFrame | None = None) -> DataFrame:
+    """``(*by, f2_est)``: the sketched second moment, normalized by ``n_in_range``, which is one of
+    the sketch's totals or else a column of ``counts``."""
+    both = sketch_moments(sketch).drop("row_squares")
+    if counts is not None:
+        both = side_by_side(both, counts, by=sketch.by)
     return both.select(*sketch.by, normalized_moment("squares_est", "n_in_range").alias("f2_est"))

@@ -71,7 +71,7 @@ def frequency_report(
         frequencies_in(items, interval, weight), n_items=F.expr("coalesce(sum(freq), 0)")
     )
     freqs = counts.rows.dropna()
-    sketch = _sketch_with_totals(freqs, spec)
+    sketch = CountSketch(materialize(_sketch_with_totals(freqs, spec).cells).rows, spec)
     report = side_by_side(_moment_report(sketch), top_k_mean_error(top_k_errors(freqs, sketch, k)))
     return report.selectExpr(
         f"{counts.metrics['n_items']}L AS n_items",

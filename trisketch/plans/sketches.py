@@ -63,9 +63,9 @@ def learned_frequency_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def f2_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized second moment in the interval of interest, without counting any item."""
-    items = load_table(spark, data_dir, "item_feed")
-    counters = sketch.count_sketch(frequency.filter_interval(items, INTERVAL), SKETCH)
-    return sketch.f2_estimate(counters, frequency.item_counts(items, INTERVAL))
+    items = frequency.filter_interval(load_table(spark, data_dir, "item_feed"), INTERVAL)
+    counted = items.selectExpr("item", "1 AS n_in_range")
+    return sketch.f2_estimate(sketch.count_sketch(counted, SKETCH, totals=["n_in_range"]))
 
 
 def top_k_errors(spark: SparkSession, data_dir: str) -> DataFrame:
