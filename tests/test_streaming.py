@@ -4,26 +4,37 @@ import os
 import random
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.brute_force import clique
-from tests.helpers import assert_same_table, edge_frame, item_frame, rows, run_sql, table_rows
+from tests.deliveries import Deliveries
+from tests.helpers import (
+    assert_same_table,
+    configured,
+    edge_frame,
+    item_frame,
+    rows,
+    run_sql,
+    table_rows,
+)
 from trisketch.errors import BatchOutOfOrder, SettingsMismatch
 from trisketch.functions.interval import Interval
-from trisketch.operators.changes import edges_around
+from trisketch.operators.changes import changed_triangles, edges_around
 from trisketch.operators.edges import simple_edges
 from trisketch.plans import streams, streams_sql
 from trisketch.plans.defaults import COLORINGS, INTERVAL, SKETCH
+from trisketch.settings import BATCH_BYTES
 from trisketch.sources.line_streams import file_lines, socket_lines
-from trisketch.sources.replay import Replay, stream_table
+from trisketch.sources.replay import stream_table
 from trisketch.sources.scratch import materialize
 from trisketch.sources.tables import SCHEMAS, load_table, summary_table, table_path
 from trisketch.stores.versioned import VersionedTable
 from trisketch.streaming.aggregates import RunningCounts, RunningFrequencies, RunningSketch
+from trisketch.streaming.bursts import BurstAlerts
 from trisketch.streaming.heavy_hitters import HeavyHitters
 from trisketch.streaming.hourly import HourlySecondMoment
 from trisketch.streaming.ingest import ItemIngest
@@ -113,15 +124,11 @@ def opener(spark, data_dir, state_dir, statement):
     return open_job
 
 
-def replay_of(spark, data_dir, table):
-    order = ["batch_no", "line_id"] if table == "item_lines" else []
-    return Replay(spark, data_dir, table, batches=3, order=order)
-
-
 @pytest.mark.parametrize("statement", RESUMABLE)
 def test_a_restart_that_replays_a_batch_changes_nothing(spark, odd_dir, tmp_path, statement):
     table, *_, result = RESUMABLE[statement]
-    open_job, replay = opener(spark, odd_dir, tmp_path, statement), replay_of(spark, odd_dir, table)
+    open_job = opener(spark, odd_dir, tmp_path, statement)
+    replay = Deliveries(spark, odd_dir, table, tmp_path / "inbox")
     open_job().run(replay.deliver(2))
     forget_last_commit(tmp_path)
     open_job().run(replay.deliver())
@@ -132,7 +139,7 @@ def test_a_restart_that_replays_a_batch_changes_nothing(spark, odd_dir, tmp_path
 @pytest.mark.parametrize(
     "statement, commits_before_crash",
     [
-        ("STREAM_FREQUENCIES_WITHOUT_REDELIVERIES", 3),
+        ("STREAM_FREQUENCIES_WITHOUT_REDELIVERIES", 1),
         ("STREAM_HOURLY_SECOND_MOMENT", 3),
         ("STREAM_FREQUENCY_REPORT", 1),
         ("STREAM_PROGRESS_AFTER_RESTART", 4),
@@ -146,7 +153,7 @@ def test_a_crash_between_two_tables_changes_nothing(
 ):
     table, *_, result = RESUMABLE[statement]
     open_job = opener(spark, odd_dir, tmp_path, statement)
-    stream = replay_of(spark, odd_dir, table).deliver()
+    stream = Deliveries(spark, odd_dir, table, tmp_path / "inbox").deliver()
     commit, allowed = VersionedTable.commit, iter(range(commits_before_crash))
 
     def commit_or_crash(*args, **kwargs):
@@ -285,7 +292,77 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path):
     os.utime(next((tmp_path / "item_feed.parquet").glob("part-*")), (10**9, 10**9))
     before = spark.conf.getAll
     job = RunningFrequencies(spark, str(tmp_path / "state"), INTERVAL)
-    job.run(stream_table(spark, str(tmp_path), "item_feed", batches=3))
+    size = sum(file.stat().st_size for file in tmp_path.glob("item_feed.parquet/part-*"))
+    with configured(spark, {BATCH_BYTES: str(size * 5 // 12)}):
+        job.run(stream_table(spark, str(tmp_path), "item_feed"))
     assert job.table.version == 2
     assert_same_table(job.frequencies().toArrow(), run_sql(odd_dir, streams_sql.STREAM_FREQUENCIES))
     assert spark.conf.getAll == before
+
+
+def test_a_ready_made_job_resumes_with_the_files_that_are_new(spark, odd_dir, tmp_path):
+    arriving = Deliveries(spark, odd_dir, "item_feed", tmp_path / "item_feed.parquet")
+    for n_files in (2, 1, 0):
+        arriving.deliver(n_files)
+        result = streams.stream_frequencies(spark, str(tmp_path), str(tmp_path / "state"))
+    assert_same_table(result.toArrow(), run_sql(odd_dir, streams_sql.STREAM_FREQUENCIES))
+
+
+def test_batches_are_staged_only_until_the_job_has_enough(spark, odd_dir, tmp_path):
+    expected = run_sql(odd_dir, streams_sql.STREAM_PREFIX)
+    last = max(expected["batch_no"].to_pylist())
+    assert last < max(table_rows(odd_dir, "item_lines", "batch_no"))[0]
+    with configured(spark, {BATCH_BYTES: "1"}):
+        for _ in range(2):
+            counts = streams.stream_prefix(spark, odd_dir, str(tmp_path))
+            assert_same_table(counts.toArrow(), expected)
+            (staged,) = (tmp_path / "inbox").iterdir()
+            assert staged.name.startswith(f"range_{last}_{last}_")
+
+
+def test_an_old_redelivery_reads_one_more_bucket(spark, tmp_path, monkeypatch):
+    job = FrequenciesWithoutRedeliveries(spark, str(tmp_path), bucket_width=10)
+    job.apply(spark.range(95).selectExpr("id AS seq_no", "7L AS item"), 0)
+    seen_in, read = job.seen_in, []
+    monkeypatch.setattr(job, "seen_in", lambda buckets: read.append(seen_in(buckets)) or read[-1])
+    job.apply(summary_table(spark, [(13, 7), (95, 7)], "seq_no bigint, item bigint"), 1)
+    assert {file.split("/")[-2] for file in read[0].inputFiles()} == {"bucket=1", "bucket=9"}
+    assert rows(job.frequencies()) == [(7, 96)]
+
+
+def test_only_triangles_with_a_changed_edge_are_met(spark, tight_limits):
+    rng = random.Random(6)
+    seen = {edge: rng.choice([1, 2, 3, 3, 3, 3]) for edge in rng.sample(clique(range(-8, 8)), 90)}
+    edges = summary_table(spark, [(*e, s) for e, s in seen.items()], "u long, v long, seen int")
+    found = sorted((*sorted(ends), state) for *ends, state in changed_triangles(edges).collect())
+    assert found == [
+        (a, b, c, state)
+        for a, b, c in sorted(brute_force.triangles(seen))
+        if (state := seen[a, b] & seen[a, c] & seen[b, c]) != 3
+    ]
+
+
+def test_the_running_count_follows_many_small_batches(spark, tmp_path):
+    job, rng, graph = RunningTriangleCount(spark, str(tmp_path)), random.Random(8), []
+    for number, size in enumerate([400, 30, 3, 3, 3, 3]):
+        batch = [(rng.randrange(25), rng.randrange(25)) for _ in range(size)]
+        job.apply(edge_frame(spark, batch), number)
+        graph += batch
+        sizes = len(brute_force.simple(graph)), len(brute_force.triangles(graph))
+        assert rows(job.count()) == [sizes]
+
+
+def test_late_rows_raise_revise_and_withdraw_alerts(spark, tmp_path):
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    steps = [
+        ({(30, 1): 10, (30, 2): 9}, []),
+        ({(5, 3): 1}, [(1, 10, 0)]),
+        ({(6, 1): 48, (5, 1): 7, (30, 2): 1}, [(1, 10, 48), (2, 10, 0)]),
+        ({(29, 1): 1}, [(2, 10, 0)]),
+    ]
+    for number, (counts, alerts) in enumerate(steps):
+        sent = [(start + timedelta(hours=hour), item) for hour, item in Counter(counts).elements()]
+        for _ in range(2):
+            job = BurstAlerts(spark, str(tmp_path))
+            job.apply(summary_table(spark, sent, "sent_at timestamp, item bigint"), number)
+        assert rows(job.alerts().drop("hour_start")) == alerts

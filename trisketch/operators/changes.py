@@ -9,7 +9,7 @@ deleted edge keeps its state, which is what stops a late, older insert from revi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.edges import both_directions, undirected
+from trisketch.operators.edges import both_directions, degrees, undirected
 from trisketch.operators.skew import lookup, lookup_vertices
 from trisketch.operators.summaries import stack
 from trisketch.operators.triangle_search import CORNERS, find_triangles
@@ -43,8 +43,16 @@ def change_states(changes: DataFrame) -> DataFrame:
 
 def merge_states(states: DataFrame) -> DataFrame:
     """One state per edge: the latest change wins, and the larger id among simultaneous ones."""
-    return states.groupBy("u", "v").agg(
-        F.max("in_base").alias("in_base"), F.max("latest").alias("latest")
+    # The maximum of a struct would sort the whole graph; that of a number needs only hashing.
+    order = f"cast(unix_micros(latest.changed_at) AS decimal(18, 0)) * {2**64} + latest.change_id"
+    latest = """struct(
+        max(latest.changed_at) AS changed_at,
+        max_by(latest.change_id, order) AS change_id,
+        coalesce(max_by(latest.present, order), true) AS present)"""
+    return (
+        states.withColumn("order", F.expr(order))
+        .groupBy("u", "v")
+        .agg(F.max("in_base").alias("in_base"), F.expr(latest).alias("latest"))
     )
 
 
@@ -78,13 +86,16 @@ def edges_around(known: DataFrame, n_known: int, arriving: Stored) -> DataFrame:
     """The rows of ``known`` whose edge ``(u, v)`` may be in a triangle with an arriving one.
 
     Only what each arriving edge's end of lower degree can reach is kept, so touching a hub does not
-    pull in the hub's other edges. The rest of the graph is scanned, but not grouped or searched.
+    pull in the hub's other edges. The rest of the graph is scanned once, but not grouped.
     """
     if n_known <= _SMALL_BATCH_RATIO * arriving.count:
         return known
-    reach = _reach_of_lesser_ends(known, arriving)
-    marked = lookup_vertices(known, reach.rows, ["u", "v"], "inner", table_rows=reach.count)
-    return marked.where("touched_u OR touched_v").select(*known.columns)
+    touched = both_directions(arriving.rows).selectExpr("vertex", "true AS touched").distinct()
+    marked = lookup_vertices(known, touched, ["u", "v"], table_rows=2 * arriving.count)
+    incident = materialize(marked.where("touched_u OR touched_v").select(*known.columns)).rows
+    reach = _reach_of_lesser_ends(incident, arriving)
+    reached = lookup_vertices(incident, reach.rows, ["u", "v"], "semi", table_rows=reach.count)
+    return reached.select(*known.columns)
 
 
 def triangle_transitions(edges: DataFrame) -> DataFrame:
@@ -97,6 +108,37 @@ def triangle_transitions(edges: DataFrame) -> DataFrame:
     return found.selectExpr(*CORNERS, "seen_ab & seen_ac & seen_bc AS seen")
 
 
+def changed_triangles(edges: DataFrame) -> DataFrame:
+    """The :func:`triangle_transitions` that have a changed edge, from stored ``(u, v, seen)``.
+
+    The search starts at the changed edges and follows the other edges of each one's end of lower
+    degree, so unchanged triangles are never met. A triangle counts for its least changed edge.
+    """
+    unchanged = BEFORE + AFTER
+    n_edges, n_changed = edges.selectExpr("count(*)", f"count_if(seen < {unchanged})").first()
+    if n_changed == n_edges:
+        return triangle_transitions(edges)
+    starts = _from_lesser_end(edges.where(f"seen < {unchanged}"), edges).selectExpr(
+        "a", "b", "seen AS seen_ab"
+    )
+    arcs = both_directions(edges, ["seen"]).toDF("seen_ac", "a", "c")
+
+    def is_no_earlier_change(side: str) -> str:
+        pair = "array(least({0}, {1}), greatest({0}, {1}))".format
+        return f"seen_{side} = {unchanged} OR {pair(*side)} > {pair(*'ab')}"
+
+    paths = (
+        lookup(arcs, starts, ["a"], table_rows=n_changed)
+        .where(is_no_earlier_change("ac"))
+        .selectExpr("*", "least(b, c) AS u", "greatest(b, c) AS v")
+    )
+    return (
+        lookup(paths, edges.withColumnRenamed("seen", "seen_bc"), ["u", "v"], table_rows=n_edges)
+        .where(is_no_earlier_change("bc"))
+        .selectExpr(*CORNERS, "seen_ab & seen_ac & seen_bc AS seen")
+    )
+
+
 def triangle_delta_after_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """One row: the triangles before and after a log of changes, and those gained and lost."""
     both_graphs = materialize(transitions(base_states(edges), change_states(changes)))
@@ -108,18 +150,19 @@ def triangle_delta_after_changes(edges: DataFrame, changes: DataFrame) -> DataFr
     )
 
 
+def _from_lesser_end(edges: DataFrame, graph: DataFrame) -> DataFrame:
+    """Add ``a``, the end of lower degree in ``graph``, and the other end ``b``. Edges with an end
+    that ``graph`` lacks are left out."""
+    sizes = materialize(degrees(graph))
+    sized = lookup_vertices(edges, sizes.rows, ["u", "v"], "inner", table_rows=sizes.count)
+    lesser = "degree_u <= degree_v"
+    return sized.selectExpr(*edges.columns, f"if({lesser}, u, v) AS a", f"if({lesser}, v, u) AS b")
+
+
 def _reach_of_lesser_ends(known: DataFrame, arriving: Stored) -> Stored:
-    """``(vertex, touched)`` for the arriving edges' ends and the neighbors of each one's end of
-    lower degree, which include the third corner of each of its triangles."""
-    touched = both_directions(arriving.rows).select("vertex").distinct()
-    arcs = both_directions(known)
-    at_touched = lookup(arcs, touched, ["vertex"], "semi", table_rows=2 * arriving.count)
-    sizes = materialize(at_touched.groupBy("vertex").agg(F.count("*").alias("degree")))
-    sized = lookup_vertices(arriving.rows, sizes.rows, ["u", "v"], "inner", table_rows=sizes.count)
-    lesser = sized.selectExpr("if(degree_u <= degree_v, u, v) AS vertex").distinct()
-    at_lesser = lookup(arcs, lesser, ["vertex"], "semi", table_rows=arriving.count)
-    return materialize(
-        stack(touched.withColumn("touched", F.lit(True)), at_lesser.selectExpr("neighbor vertex"))
-        .groupBy("vertex")
-        .agg(F.max("touched").alias("touched"))
-    )
+    """``vertex`` for the arriving edges' ends and the neighbors of each one's end of lower degree,
+    which include the third corner of each of its triangles."""
+    lesser = _from_lesser_end(arriving.rows, known).selectExpr("a AS vertex").distinct()
+    arcs = lookup(both_directions(known), lesser, ["vertex"], "semi", table_rows=arriving.count)
+    reached = stack(arcs, both_directions(arriving.rows)).selectExpr("neighbor AS vertex")
+    return materialize(reached.distinct())

@@ -23,8 +23,8 @@ SKETCH = SketchSpec(1024, COLORINGS, tuple(LinearHash(a, b) for a, b in SIGN_COE
 INTERVAL = Interval(1, 10**12)
 TOP_K = 10
 
-# How many micro-batches a stored table is cut into when it is read as a stream.
-REPLAY_BATCHES = 3
+# Into how many deliveries a table of numbered batches is cut at the least, however small it is.
+MIN_DELIVERIES = 3
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

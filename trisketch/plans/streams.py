@@ -1,124 +1,165 @@
-"""Jobs that replay a stored table through a streaming job, and return what it ends up with.
+"""Jobs that read a stored table through a streaming job, and return what it ends up with.
 
-Each replay is a source of its own, so these jobs start from fresh state in scratch space. To keep
-and resume state, run the classes in :mod:`trisketch.streaming` on a lasting source.
+With ``state_dir`` a job keeps its state there. Run again, it resumes where it stopped and takes in
+the files or batches that the table has gained since. Without, it starts afresh in scratch space.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.plans.defaults import COLORINGS, INTERVAL, REPLAY_BATCHES, SKETCH, TOP_K
-from trisketch.sources.replay import Replay, stream_table
-from trisketch.sources.scratch import scratch_path
+from trisketch.plans.defaults import (
+    COLORINGS,
+    INTERVAL,
+    MIN_DELIVERIES,
+    SKETCH,
+    TOP_K,
+    output_folder,
+)
+from trisketch.sources.replay import deliver_in_order, deliver_in_parts, stream_table
 from trisketch.sources.tables import load_table
 from trisketch.streaming.aggregates import RunningCounts, RunningFrequencies, RunningSketch
+from trisketch.streaming.bursts import BurstAlerts
 from trisketch.streaming.heavy_hitters import HeavyHitters
 from trisketch.streaming.hourly import HourlySecondMoment
 from trisketch.streaming.ingest import ItemIngest
+from trisketch.streaming.job import StreamJob
 from trisketch.streaming.prefix import StreamFrequencyReport, StreamPrefix
 from trisketch.streaming.progress import StreamProgress
 from trisketch.streaming.redeliveries import FrequenciesWithoutRedeliveries
 from trisketch.streaming.triangles import RunningTriangleCount, RunningTriangleEstimate
 
 
-def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_item_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ingest ``item_lines`` into a typed table, setting unreadable lines aside."""
-    job = ItemIngest(spark, _new_state(spark))
-    job.run(stream_table(spark, data_dir, "item_lines", REPLAY_BATCHES))
+    job = ItemIngest(spark, output_folder(spark, state_dir))
+    job.run(stream_table(spark, data_dir, "item_lines"))
     return job.items()
 
 
-def stream_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prefix(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Admit whole batches of ``item_lines`` until their items number half its lines, then stop."""
     half = (load_table(spark, data_dir, "item_lines").count() + 1) // 2
-    job = StreamPrefix(spark, _new_state(spark), threshold=max(half, 1))
-    job.run(_lines_in_order(spark, data_dir).deliver())
+    job = StreamPrefix(spark, output_folder(spark, state_dir), threshold=max(half, 1))
+    job.backfill(_lines_in_order(job, data_dir))
     return job.counts()
 
 
-def stream_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frequency_report(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The frequency report on ``item_lines``, read until ten million items have come."""
-    job = StreamFrequencyReport(spark, _new_state(spark), SKETCH, INTERVAL, TOP_K)
-    job.run(_lines_in_order(spark, data_dir).deliver())
+    job = StreamFrequencyReport(spark, output_folder(spark, state_dir), SKETCH, INTERVAL, TOP_K)
+    job.backfill(_lines_in_order(job, data_dir))
     return job.report()
 
 
-def stream_top_k_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_k_listing(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The 20 most frequent items of that same stream in order, true and sketched."""
-    job = StreamFrequencyReport(spark, _new_state(spark), SKETCH, INTERVAL, k=20)
-    job.run(_lines_in_order(spark, data_dir).deliver())
+    job = StreamFrequencyReport(spark, output_folder(spark, state_dir), SKETCH, INTERVAL, k=20)
+    job.backfill(_lines_in_order(job, data_dir))
     return job.listing()
 
 
-def stream_progress_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_after_restart(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Running statistics after each batch of ``item_lines``, across a stop and restart midway."""
-    state_dir = _new_state(spark)
-    replay = _lines_in_order(spark, data_dir, batches=2)
-    StreamProgress(spark, state_dir, SKETCH, INTERVAL).run(replay.deliver(batches=1))
-    resumed = StreamProgress(spark, state_dir, SKETCH, INTERVAL)
-    resumed.run(replay.deliver())
+    stopped = StreamProgress(spark, output_folder(spark, state_dir), SKETCH, INTERVAL)
+    stopped.backfill(islice(_lines_in_order(stopped, data_dir), MIN_DELIVERIES - 1))
+    resumed = StreamProgress(spark, stopped.state_dir, SKETCH, INTERVAL)
+    resumed.backfill(_lines_in_order(resumed, data_dir, at_least=1))
     return resumed.progress()
 
 
-def stream_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_counts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Running counts of all items in ``item_feed`` and of those in the interval of interest."""
-    job = RunningCounts(spark, _new_state(spark), INTERVAL)
-    job.run(stream_table(spark, data_dir, "item_feed", REPLAY_BATCHES))
+    job = RunningCounts(spark, output_folder(spark, state_dir), INTERVAL)
+    job.run(stream_table(spark, data_dir, "item_feed"))
     return job.counts()
 
 
-def stream_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frequencies(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """A table of exact frequencies in the interval of interest, upserted batch by batch."""
-    job = RunningFrequencies(spark, _new_state(spark), INTERVAL)
-    job.run(stream_table(spark, data_dir, "item_feed", REPLAY_BATCHES))
+    job = RunningFrequencies(spark, output_folder(spark, state_dir), INTERVAL)
+    job.run(stream_table(spark, data_dir, "item_feed"))
     return job.frequencies()
 
 
-def stream_frequencies_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_frequencies_without_redeliveries(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Exact frequencies in which a row counts once, however often its ``seq_no`` is delivered."""
-    job = FrequenciesWithoutRedeliveries(spark, _new_state(spark))
-    job.run(stream_table(spark, data_dir, "item_feed", REPLAY_BATCHES))
+    job = FrequenciesWithoutRedeliveries(spark, output_folder(spark, state_dir))
+    job.run(stream_table(spark, data_dir, "item_feed"))
     return job.frequencies()
 
 
-def stream_count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_sketch(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """A count sketch of the interval of interest, kept in a fixed amount of state."""
-    job = RunningSketch(spark, _new_state(spark), SKETCH, INTERVAL)
-    job.run(stream_table(spark, data_dir, "item_feed", REPLAY_BATCHES))
+    job = RunningSketch(spark, output_folder(spark, state_dir), SKETCH, INTERVAL)
+    job.run(stream_table(spark, data_dir, "item_feed"))
     return job.sketch().cells
 
 
-def stream_hourly_second_moment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_second_moment(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Each hour's sketched second moment, which shows bursts; late rows revise their hour."""
-    job = HourlySecondMoment(spark, _new_state(spark), SKETCH)
-    job.run(stream_table(spark, data_dir, "item_feed", REPLAY_BATCHES))
+    job = HourlySecondMoment(spark, output_folder(spark, state_dir), SKETCH)
+    job.run(stream_table(spark, data_dir, "item_feed"))
     return job.moments()
 
 
-def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_hitters(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The items that make up at least 1/200 of the stream, found with 2,000 counters."""
-    job = HeavyHitters(spark, _new_state(spark), capacity=2000)
-    job.run(stream_table(spark, data_dir, "item_feed", REPLAY_BATCHES))
+    job = HeavyHitters(spark, output_folder(spark, state_dir), capacity=2000)
+    job.run(stream_table(spark, data_dir, "item_feed"))
     return job.frequent(one_in=200)
 
 
-def stream_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_burst_alerts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """The items that come five times as often in an hour as over the day before, late rows too."""
+    job = BurstAlerts(spark, output_folder(spark, state_dir))
+    job.run(stream_table(spark, data_dir, "item_feed"))
+    return job.alerts()
+
+
+def stream_triangle_count(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The exact triangle count, updated as ``graph_edges`` arrives batch by batch."""
-    job = RunningTriangleCount(spark, _new_state(spark))
-    job.run(stream_table(spark, data_dir, "graph_edges", REPLAY_BATCHES))
+    job = RunningTriangleCount(spark, output_folder(spark, state_dir))
+    inbox = f"{job.state_dir}/inbox"
+    job.backfill(deliver_in_parts(spark, data_dir, "graph_edges", inbox, MIN_DELIVERIES))
     return job.count()
 
 
-def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_triangle_estimate(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Three triangle estimates that follow ``edge_changes``, storing only the sampled edges."""
-    job = RunningTriangleEstimate(spark, _new_state(spark), 8, COLORINGS[:3])
+    job = RunningTriangleEstimate(spark, output_folder(spark, state_dir), 8, COLORINGS[:3])
     job.start_from(load_table(spark, data_dir, "graph_edges"))
-    job.run(stream_table(spark, data_dir, "edge_changes", REPLAY_BATCHES))
+    job.run(stream_table(spark, data_dir, "edge_changes"))
     return job.estimates()
 
 
-def _new_state(spark: SparkSession) -> str:
-    return str(scratch_path(spark, "state"))
-
-
-def _lines_in_order(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> Replay:
-    return Replay(spark, data_dir, "item_lines", batches, order=["batch_no", "line_id"])
+def _lines_in_order(
+    job: StreamJob, data_dir: str, at_least: int = MIN_DELIVERIES
+) -> Iterator[DataFrame]:
+    inbox = f"{job.state_dir}/inbox"
+    return deliver_in_order(job.spark, data_dir, "item_lines", inbox, at_least)

@@ -6,6 +6,8 @@ Hashes are drawn from ``seed``. They are linear modulo ``prime``, or use all 64
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trisketch import settings
+from trisketch.errors import require_positive
 from trisketch.functions.hashing import DEFAULT_PRIME, draw_hashes
 from trisketch.functions.interval import Interval
 from trisketch.functions.sketch_spec import SketchSpec
@@ -74,7 +76,9 @@ def folder_frequency_report(
     With ``follow`` it waits for more files instead of ending. With ``state_dir`` a later call
     resumes where this one stopped. The returned job offers ``report()`` and ``listing()``.
     """
-    lines = file_lines(spark, folder, files_per_batch)
+    require_positive(threshold=threshold)
+    # A line has two bytes or more, so a batch of several files holds half the threshold at most.
+    lines = file_lines(spark, folder, files_per_batch, min(threshold, settings.batch_bytes(spark)))
     job = StreamFrequencyReport(spark, _state(spark, state_dir), spec, interval, k, threshold)
     job.run(lines, LIVE_BATCH_INTERVAL if follow else None)
     return job

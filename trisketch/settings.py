@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_ROWS = "spark.trisketch.broadcastRows"
 TASK_ROWS = "spark.trisketch.taskRows"
 LIST_LENGTH = "spark.trisketch.listLength"
+BATCH_BYTES = "spark.trisketch.batchBytes"
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -25,6 +26,11 @@ def list_length(spark: SparkSession) -> int:
     return int(spark.conf.get(LIST_LENGTH, "128"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The stored bytes that one micro-batch of a file stream takes; by default 32 MiB per core."""
+    return int(spark.conf.get(BATCH_BYTES, str(parallelism(spark) << 25)))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -3,17 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch import settings
 from trisketch.functions.parsing import parse_item
 from trisketch.sources.paths import SharedPath
 
 
-def file_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``line`` from the text files that appear in a folder, oldest first."""
+def file_lines(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """A stream of ``line`` from the text files that appear in a folder, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files. Without that, it takes as many as fit into
+    ``bytes_per_batch``, by default ``batchBytes``, and at least one.
+    """
     if not SharedPath(spark, path).is_folder():
         raise FileNotFoundError(f"no folder at {path}")
-    reader = spark.readStream.schema("value string")
+    reader = spark.readStream.schema("value string").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch or settings.batch_bytes(spark))
     return reader.text(path).toDF("line")
 
 

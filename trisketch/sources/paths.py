@@ -62,16 +62,12 @@ class SharedPath:
         draft.move_to(self)
 
     def move_to(self, target: "SharedPath") -> None:
-        """Rename this file to a path that is still free."""
+        """Rename this file or folder to a path that is still free."""
         if self._fs.exists(target._path):
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the file's modification time."""
-        self._fs.setTimes(self._path, epoch_millis, -1)
-
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._fs.mkdirs(self._path)

@@ -1,78 +1,98 @@
 """Reading a stored table as a stream, to backfill a streaming job from history."""
 
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.sources.paths import SharedPath
-from trisketch.sources.scratch import scratch_path
 from trisketch.sources.tables import SCHEMAS, load_table, table_path
 
-# Files are cut to at most the larger size, and to the smaller only to keep all cores busy.
-_FILE_BYTES = 128 * 2**20
-_SMALL_FILE_BYTES = 256 * 2**10
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream, read where it lies, in micro-batches of about ``batchBytes`` or of one
+    file. A job that resumes on it reads only the files that are new."""
+    path = table_path(data_dir, name)
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"no table at {path}")
+    if not SharedPath(spark, path).is_folder():
+        path = f"{path[:-1]}[{path[-1]}]"  # a file stream takes a lone file only as a pattern
+    return _file_stream(spark, path, name, bounded=True)
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    """A table as a stream of about ``batches`` micro-batches, in no particular order.
 
-    A table of enough files is streamed where it lies; only one with fewer is first cut up.
-    """
-    require_positive(batches=batches)
-    n_files = len(load_table(spark, data_dir, name).inputFiles())
-    if n_files > 1 and n_files >= batches:
-        return _file_stream(spark, table_path(data_dir, name), name, math.ceil(n_files / batches))
-    return Replay(spark, data_dir, name, batches).deliver()
+def deliver_in_parts(
+    spark: SparkSession, data_dir: str, name: str, inbox_dir: str, parts: int
+) -> Iterator[DataFrame]:
+    """Deliver a table in no particular order, for ``StreamJob.backfill``. A folder is read where it
+    lies. A lone file, which a stream can only take whole, is dealt into ``parts`` deliveries."""
+    if SharedPath(spark, table_path(data_dir, name)).is_folder():
+        return iter([stream_table(spark, data_dir, name)])
+    return deliver_in_order(spark, data_dir, name, inbox_dir, parts, "pmod(xxhash64(*), 1024)")
+
 
+def deliver_in_order(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    inbox_dir: str,
+    at_least: int,
+    batch_no: str = "batch_no",
+) -> Iterator[DataFrame]:
+    """Deliver a table in the order of the SQL expression ``batch_no``, for ``StreamJob.backfill``.
 
-class Replay:
-    """A copy of a table, cut into ``batches`` deliveries that can be released one by one.
+    Each step copies the next range of whole batches to ``inbox_dir``, by a filter that reaches the
+    scan, and yields the stream over that folder. Nothing is sorted, and nothing is copied before it
+    is asked for. A range holds about ``batchBytes``, or less so that there are ``at_least`` ranges.
 
-    With ``order``, the rows arrive sorted by those columns. Cuts are made by size, so a value that
-    holds much of the table is spread over many files and may continue in the next delivery.
+    Called again on the same inbox, it first yields what may be left of the last range, and then
+    goes on with the batches after it.
     """
+    require_positive(at_least=at_least)
+    inbox, rows = SharedPath(spark, inbox_dir), load_table(spark, data_dir, name)
+
+    def stream(first: int, last: int) -> DataFrame:
+        # The files of a range are not in batch order, so only a lone batch may be taken in parts.
+        return _file_stream(spark, f"{inbox}/range_*", name, bounded=first == last)
+
+    waiting = F.lit(True)
+    if staged := [tuple(map(int, folder.split("_")[1:3])) for folder in inbox.names("range_*")]:
+        yield stream(*max(staged))
+        waiting = F.expr(batch_no) > max(staged)[1]
+
+    size = SharedPath(spark, table_path(data_dir, name)).size()
+    n_ranges, consumed = max(at_least, math.ceil(size / settings.batch_bytes(spark))), None
+    numbers = rows.where(waiting).selectExpr(f"{batch_no} AS batch_no")
+    for first, last in _batch_ranges(numbers, n_ranges):
+        draft, delivery = inbox.new_child("draft"), inbox.new_child(f"range_{first}_{last}_")
+        rows.where(F.expr(batch_no).between(first, last)).write.parquet(str(draft))
+        draft.move_to(delivery)
+        if consumed:
+            consumed.remove()
+        yield stream(first, last)
+        consumed = delivery
+
+
+def _batch_ranges(rows: DataFrame, n_ranges: int) -> list[tuple[int, int]]:
+    """The first and last batch of about ``n_ranges`` equal shares of the rows. A batch larger than
+    a share is a range of its own. The windows see one row per batch."""
+    share = F.ceil(F.sum("count").over(Window.partitionBy()) / n_ranges)
+    before = F.sum("count").over(Window.orderBy("batch_no")) - F.col("count")
+    ranges = (
+        rows.groupBy("batch_no")
+        .count()
+        .withColumns({"range": F.floor(before / share), "alone": F.col("count") > share})
+        .groupBy("range", "alone")
+        .agg(F.min("batch_no").alias("first"), F.max("batch_no").alias("last"))
+    )
+    return sorted((row.first, row.last) for row in ranges.collect())
+
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, name: str, batches: int, order: Sequence[str] = ()
-    ):
-        require_positive(batches=batches)
-        self._spark, self._name = spark, name
-        batch_bytes = SharedPath(spark, table_path(data_dir, name)).size() / batches
-        busy = min(settings.parallelism(spark), math.ceil(batch_bytes / _SMALL_FILE_BYTES))
-        n_files = batches * max(1, busy, math.ceil(batch_bytes / _FILE_BYTES))
-
-        rows = load_table(spark, data_dir, name)
-        if order:
-            writer = rows.repartitionByRange(n_files, *order).write
-        else:
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files))
-        self._staged, self._inbox = scratch_path(spark, "staged"), scratch_path(spark, "inbox")
-        writer.parquet(str(self._staged))
-        self._inbox.make_folder()
-        self._waiting = sorted(self._staged.names("part-*"), key=lambda n: int(n.split("-")[1]))
-        self._files_per_batch = max(1, math.ceil(len(self._waiting) / batches))
-        self._clock_millis = int(time.time() * 1000)
-
-    def deliver(self, batches: int | None = None) -> DataFrame:
-        """Release the next ``batches`` deliveries, or all that are left, and return the stream of
-        everything released so far, one delivery per micro-batch."""
-        count = len(self._waiting) if batches is None else batches * self._files_per_batch
-        for index, name in enumerate(self._waiting[:count]):
-            # Spark takes files in the order of their modification times.
-            if index % self._files_per_batch == 0:
-                self._clock_millis += 1000
-            delivered = self._inbox / name
-            (self._staged / name).move_to(delivered)
-            delivered.set_modified(self._clock_millis)
-        del self._waiting[:count]
-        return _file_stream(self._spark, str(self._inbox), self._name, self._files_per_batch)
-
-
-def _file_stream(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def _file_stream(spark: SparkSession, path: str, name: str, bounded: bool) -> DataFrame:
     # By default Spark skips files that are a week older than the newest, which history may be.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", settings.batch_bytes(spark))
+    return reader.parquet(path)

@@ -42,17 +42,21 @@ class HeavyHitters(StreamJob):
         if batch_id <= self.counters.version:
             return
         n_items, discount = self._totals()
-        items = batch.where("item IS NOT NULL").selectExpr("item", "1L AS freq")
-        merged = item_frequencies(stack(items, self.counters.read()), "freq")
+        # Each occurrence also counts under the null item, which so becomes the batch's total.
+        items = batch.where("item IS NOT NULL").selectExpr("stack(2, item, NULL) item", "1L freq")
+        merged = stack(items, self.counters.read()).groupBy("item").agg(F.sum("freq").alias("freq"))
         top = materialize(
-            merged.orderBy(F.desc("freq"), "item").limit(self.capacity + 1), last=F.min("freq")
+            merged.orderBy(F.isnotnull("item"), F.desc("freq"), "item").limit(self.capacity + 2),
+            last=F.expr("min(if(item IS NULL, NULL, freq))"),
+            arrived=F.expr("coalesce(max(if(item IS NULL, freq, NULL)), 0)"),
+            counters=F.count("item"),
         )
-        cut = top.metrics["last"] if top.count > self.capacity else 0
+        cut = top.metrics["last"] if top.metrics["counters"] > self.capacity else 0
         self.counters.commit(
-            top.rows.where(f"freq > {cut}").selectExpr("item", f"freq - {cut} AS freq"),
+            top.rows.dropna().where(f"freq > {cut}").selectExpr("item", f"freq - {cut} AS freq"),
             batch_id,
             replace=True,
-            facts={"n_items": n_items + items.count(), "discount": discount + cut},
+            facts={"n_items": n_items + top.metrics["arrived"], "discount": discount + cut},
         )
 
     def _totals(self) -> tuple[int, int]:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a state folder, pinned settings, and starting and stopping."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,17 @@ class StreamJob:
         finally:
             query.stop()
 
+    def backfill(self, deliveries: Iterable[DataFrame]) -> None:
+        """:meth:`run` on each delivery of whole batches, and ask for the next only if needed."""
+        for stream in deliveries:
+            self.run(stream)
+            if not self.wants_another_batch():
+                return
+
+    def wants_another_batch(self) -> bool:
+        """Whether a further batch could still change the result."""
+        return True
+
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():

@@ -55,6 +55,9 @@ class StreamPrefix(StreamJob):
         self._first_version = max(self._counts.version, self._unreadable.version) + 1
         self.run(stream, every)
 
+    def wants_another_batch(self) -> bool:
+        return self._counts.facts.get("total", 0) < self.threshold
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = self._first_version + batch_id
         if self.finished.is_set() or version <= self._counts.version:

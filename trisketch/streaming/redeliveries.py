@@ -3,38 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.errors import require_positive
 from trisketch.operators.frequency import item_frequencies
+from trisketch.sources.paths import SharedPath
 from trisketch.sources.scratch import materialize
 from trisketch.stores.versioned import merge_by
 from trisketch.streaming.job import StreamJob
 
+# Ranges of numbers take this many folders in turn, which bounds the folders that a batch touches.
+_BUCKETS = 4096
+
 
 class FrequenciesWithoutRedeliveries(StreamJob):
     """Exact frequencies in which rows with the same ``seq_no`` count once, however far apart.
 
-    The numbers seen so far can never be forgotten, so they are kept as a compact Parquet column and
-    not in the state store. As they rise with first arrival, a batch reads only those in its own
-    range. Copies within a batch merge before the shuffle, which ``dropDuplicates`` on a stream
-    would leave to a single task.
+    The numbers seen so far can never be forgotten, so they are kept as Parquet and not in the state
+    store, partitioned into ranges of ``bucket_width``. A batch reads only the ranges that it has
+    numbers in: the newest, and one more for an old redelivery. Copies within a batch merge before
+    the shuffle, which ``dropDuplicates`` on a stream would leave to a single task.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        super().__init__(spark, state_dir)
+    def __init__(self, spark: SparkSession, state_dir: str, bucket_width: int = 2**26):
+        require_positive(bucket_width=bucket_width)
+        super().__init__(spark, state_dir, bucket_width=bucket_width)
+        self.bucket_width = bucket_width
         self._freqs = self._table("frequencies", "item bigint, freq bigint", merge_by("item"))
-        self._seen = self._table("seen", "seq_no bigint", lambda numbers: numbers.distinct())
+        self._seen = SharedPath(spark, f"{state_dir}/seen")
 
     def frequencies(self) -> DataFrame:
         """``(item, freq)``."""
         return self._freqs.read()
 
+    def seen_in(self, buckets: list[int]) -> DataFrame:
+        """``(seq_no, batch_id)``: the numbers in some buckets, with the batch that brought each."""
+        folders = {f"bucket={bucket}" for bucket in buckets} & set(self._seen.names("bucket=*"))
+        paths = [f"{self._seen}/{folder}" for folder in folders]
+        return self.spark.read.schema("seq_no bigint, batch_id bigint").parquet(*paths)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        bucket = F.expr(f"pmod(seq_no div {self.bucket_width}, {_BUCKETS})")
         arriving = materialize(
             batch.where("item IS NOT NULL").select("seq_no", "item").distinct(),
-            span=F.array(F.min("seq_no"), F.max("seq_no")),
+            buckets=F.collect_set(bucket),
         )
         if not arriving.count:
             return
-        seen = self._seen.read_unmerged().where(F.col("seq_no").between(*arriving.metrics["span"]))
-        # The frequencies go first, because they are derived from the numbers seen before the batch.
-        self._freqs.commit(item_frequencies(arriving.rows.join(seen, "seq_no", "anti")), batch_id)
-        self._seen.commit(arriving.rows, batch_id)
+        # What a failed attempt at this very batch may have added does not count as seen.
+        seen = self.seen_in(arriving.metrics["buckets"]).where(f"batch_id < {batch_id}")
+        new = materialize(arriving.rows.join(seen, "seq_no", "anti")).rows
+        numbers = new.select("seq_no", F.expr(f"{batch_id}L AS batch_id"), bucket.alias("bucket"))
+        numbers.hint("rebalance", "bucket").write.parquet(str(self._seen), "append", "bucket")
+        self._freqs.commit(item_frequencies(new), batch_id)

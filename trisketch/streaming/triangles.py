@@ -1,6 +1,6 @@
 """Triangle counts and estimates that follow a graph as it changes.
 
-A batch is searched together with the stored edges around it, not with the whole graph, and the
+The search starts from the edges that a batch changes and meets no other triangle again. The
 triangles gained and lost are added to the previous totals. Those are committed before the edges,
 because they are derived from the edges as they were before the batch.
 """
@@ -49,7 +49,7 @@ class RunningTriangleCount(StreamJob):
         nearby = materialize(
             changes.insertions(known, arriving.rows), n_new=F.expr(f"count_if(seen = {AFTER})")
         )
-        growth = changes.triangle_transitions(nearby.rows).selectExpr(
+        growth = changes.changed_triangles(nearby.rows).selectExpr(
             f"{nearby.metrics['n_new']}L AS n_simple", f"count_if(seen = {AFTER}) AS triangles"
         )
         self.history.commit(merge_by()(stack(self.count(), growth)), batch_id)
@@ -99,7 +99,7 @@ class RunningTriangleEstimate(StreamJob):
     def _totals_with(self, arriving: Stored) -> DataFrame:
         known = changes.edges_around(self.states.read_unmerged(), self.states.n_rows, arriving)
         nearby = materialize(changes.transitions(known, arriving.rows)).rows
-        found = changes.triangle_transitions(nearby)
+        found = changes.changed_triangles(nearby)
         edges = in_runs(nearby, ["u", "v"], self.colors, self.colorings)
         triangles = in_runs(found, CORNERS, self.colors, self.colorings)
         net = f"(int(seen = {AFTER}) - int(seen = {BEFORE}))"
