@@ -69,6 +69,19 @@ def test_frequency_report_resumes(run, tmp_path):
     assert "|5|4|2|0.0|0.625|0.625|" in printed and "|1|1|3|3.0|" in printed
 
 
+def test_the_threshold_stops_a_folder_of_waiting_files_early(run, tmp_path):
+    for number in range(6):
+        (tmp_path / str(number)).write_text("1\n" * 10)
+    printed = run("frequency-report", 5, 64, 1, 5, 1, "--folder", tmp_path, "--threshold", 15)
+    assert "depth=5,width=64,left=1,right=5,k=1" in printed and "|20|20|1|" in printed
+
+
+def test_a_listing_is_printed_with_all_its_ties(run, tmp_path):
+    (tmp_path / "items").write_text("\n".join(map(str, range(1, 1501))))
+    printed = run("frequency-report", 1, 8, 1, 2000, 3, "--folder", tmp_path)
+    assert all(f"|{item}|{item}|1|" in printed for item in range(1, 1501))
+
+
 def test_jobs_are_listed_and_run_by_name(run, spark, odd_dir, tmp_path):
     assert all(job.__doc__ for job in JOBS.values())
     assert set(JOBS) <= set(run("jobs").split())

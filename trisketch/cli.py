@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from trisketch.plans.catalog import JOBS
 from trisketch.session import build_session
 from trisketch.streaming.prefix import DEFAULT_THRESHOLD
 
-_SHOWN_ROWS = 100
+_PAGE_ROWS = 1_000
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,6 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _compare_estimators(args: argparse.Namespace) -> None:
     """Set the median node-coloring triangle estimate beside the edge-partition estimate."""
+    _print_settings(args, "path", "seed")
     _show(
         programs.compare_triangle_estimators(
             _spark(), args.colors, args.repetitions, args.path, args.seed, args.prime
@@ -46,6 +48,7 @@ def _compare_estimators(args: argparse.Namespace) -> None:
 
 def _triangle_report(args: argparse.Namespace) -> None:
     """Count the triangles in edge files, exactly or by node coloring."""
+    _print_settings(args, "path", "seed")
     _show(
         programs.triangle_report(
             _spark(), args.colors, args.repetitions, args.mode, args.path, args.seed, args.prime
@@ -68,6 +71,7 @@ def _frequency_report(args: argparse.Namespace) -> None:
     else:
         pace = {"files_per_batch": args.files_per_batch, "follow": args.follow}
         job = programs.folder_frequency_report(_spark(), args.folder, *what, **how, **pace)
+    _print_settings(args, "depth", "width", "left", "right", "k", "threshold", "seed")
     _show(job.report())
     _show(job.listing())
 
@@ -75,9 +79,10 @@ def _frequency_report(args: argparse.Namespace) -> None:
 def _job(args: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of Parquet tables."""
     job = JOBS[args.name]
-    options = {"output_dir": args.output_dir} if args.output_dir else {}
-    if not options.keys() <= inspect.signature(job).parameters.keys():
-        raise ValueError(f"{args.name} has no use for --output-dir; --save keeps its result")
+    options = {name: vars(args)[name] for name in ("output_dir", "state_dir") if vars(args)[name]}
+    if unused := options.keys() - inspect.signature(job).parameters.keys():
+        flag = min(unused).replace("_", "-")
+        raise ValueError(f"{args.name} has no use for --{flag}; --save keeps its result")
     result = job(_spark(), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -124,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--socket", type=_address, metavar="HOST:PORT")
     stream.add_argument("--threshold", type=int, default=DEFAULT_THRESHOLD, help="items to read")
     stream.add_argument("--state-dir", help="keep the state here, to resume later")
-    stream.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
+    stream.add_argument("--files-per-batch", type=int, help="default: by size and threshold")
     stream.add_argument("--follow", action="store_true", help="wait for more files")
 
     for sub in (compare, report, shuffle, stream):
@@ -141,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir")
     job.add_argument("--save", help="write the result as Parquet to this new folder")
     job.add_argument("--output-dir", help="where a job that stores tables or files keeps them")
+    job.add_argument("--state-dir", help="where a streaming job keeps its state, to resume later")
     command("jobs", _jobs)
     return parser
 
@@ -156,5 +162,15 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _print_settings(args: argparse.Namespace, *names: str) -> None:
+    print(", ".join(f"{name} = {vars(args)[name]}" for name in names))
+
+
 def _show(result: DataFrame) -> None:
-    result.show(_SHOWN_ROWS, truncate=False)
+    """Print every row, page by page, without holding the whole result."""
+    rows, page = result.toLocalIterator(), [result.columns]
+    while page := page + [list(map(str, row)) for row in islice(rows, _PAGE_ROWS)]:
+        widths = [max(map(len, column)) for column in zip(*page)]
+        for cells in page:
+            print("|", " | ".join(map(str.rjust, cells, widths)), "|")
+        page = []
