@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.operators import cardinality, frequency, ranges
+from trisketch.operators import heavy_intervals as heavy
 from trisketch.plans.defaults import INTERVAL, TOP_K
 from trisketch.sources.scratch import materialize
 from trisketch.sources.tables import load_table
@@ -66,3 +67,8 @@ def interval_count_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences in each of ``item_ranges``, from a summary made without knowing them."""
     summary = materialize(ranges.quantile_summary(load_table(spark, data_dir, "item_feed")))
     return ranges.interval_count_estimates(summary.rows, load_table(spark, data_dir, "item_ranges"))
+
+
+def heavy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's narrowest ranges of items that carry a hundredth of it."""
+    return heavy.heavy_intervals(load_table(spark, data_dir, "item_feed"), one_in=100, by="feed")
