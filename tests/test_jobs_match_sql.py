@@ -3,6 +3,7 @@
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import assert_same_table, run_sql
 from trisketch.plans.catalog import JOBS
@@ -16,12 +17,28 @@ STATEMENTS = {
 each_job = pytest.mark.parametrize("name", STATEMENTS)
 
 
+def assert_scalable_plan(frame):
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan
+
+
+@pytest.fixture(autouse=True)
+def guarded_intermediate_plans(monkeypatch):
+    """Check the plan of every table that a job writes on its way, too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **kwargs):
+        assert_scalable_plan(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 def check(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
     assert_same_table(result.toArrow(), run_sql(data_dir, STATEMENTS[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+    assert_scalable_plan(result)
 
 
 @each_job
