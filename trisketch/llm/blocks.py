@@ -20,6 +20,10 @@ Arrays = dict[str, np.ndarray]
 # A key in a packed array costs a fraction of a row, so a task takes this many times more of them.
 _KEYS_PER_ROW = 4
 
+# Most counts are small and travel as one byte. This byte says that the count is among the large.
+_LARGE = 255
+_COUNTS = "small binary, large binary"
+
 
 def block_schema(arrays: list[str], counts: tuple[str, ...] = ()) -> str:
     """The columns of a table with these arrays and whole numbers."""
@@ -59,8 +63,8 @@ def sum_by_key(
 ) -> DataFrame:
     """Tell every block the sums over all blocks for the keys that it holds.
 
-    ``offer`` gives a block's hashed keys, distinct and ascending, with a row of 32-bit counts for
-    each. The result has the arrays ``totals``, those rows summed, and ``first``, which is true in
+    ``offer`` gives a block's hashed keys, distinct and ascending, with a row of counts for each.
+    The result has the arrays ``totals``, those rows summed, and ``first``, which is true in
     exactly one of a key's blocks. Keys travel in one packet per block and range of hashes, so even
     the commonest key reaches its task only once per block. ``n_keys`` is the number on offer.
     """
@@ -71,7 +75,7 @@ def sum_by_key(
         range_of = ((keys >> 32) * n_ranges >> 32).astype(np.int64)
         starts = np.flatnonzero(np.diff(range_of, prepend=-1))
         bounds = np.append(starts, len(keys))
-        packets = {"keys": _cut(keys, bounds), "counts": _cut(counts.astype(np.uint32), bounds)}
+        packets = {"keys": _cut(keys, bounds), **_cut_counts(counts, bounds)}
         return pa.record_batch(
             {"block": np.full(len(starts), block), "part": range_of[starts], **packets}
         )
@@ -79,25 +83,25 @@ def sum_by_key(
     def add(packets: pa.Table) -> pa.Table:
         packets = packets.sort_by("block")
         keys = _joined(packets["keys"], np.uint64)
-        counts = _joined(packets["counts"], np.uint32).reshape(len(keys), -1)
+        counts = _joined_counts(packets).reshape(len(keys), -1)
         _, earliest, which = np.unique(keys, return_index=True, return_inverse=True)
         totals = np.column_stack([np.bincount(which, column)[which] for column in counts.T])
         first = np.zeros(len(keys), bool)
         first[earliest] = True
         bounds = offsets([len(packet.as_buffer()) // 8 for packet in packets["keys"]])
-        replies = {"totals": _cut(totals.astype(np.int64), bounds), "first": _cut(first, bounds)}
+        replies = {"first": _cut(first, bounds), **_cut_counts(totals, bounds)}
         return pa.table({"block": packets["block"], "part": packets["part"], **replies})
 
     def gather(replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("part")
         first = _joined(replies["first"], bool)
-        totals = _joined(replies["totals"], np.int64).reshape(len(first), -1)
+        totals = _joined_counts(replies).reshape(len(first), -1)
         return pa.table(block_row(replies["block"][0].as_py(), {"totals": totals, "first": first}))
 
     return (
-        per_block(scatter, "block bigint, part bigint, keys binary, counts binary", *tables)
+        per_block(scatter, f"block bigint, part bigint, keys binary, {_COUNTS}", *tables)
         .groupBy("part")
-        .applyInArrow(add, "block bigint, part bigint, totals binary, first binary")
+        .applyInArrow(add, f"block bigint, part bigint, first binary, {_COUNTS}")
         .groupBy("block")
         .applyInArrow(gather, block_schema(["totals", "first"]))
     )
@@ -105,11 +109,26 @@ def sum_by_key(
 
 def _cut(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the ``rows`` between each two ``bounds``, without a loop over the packets."""
-    ends = (bounds * (rows.nbytes // len(rows))).astype(np.int32)
+    ends = (bounds * rows[:1].nbytes).astype(np.int32)
     buffers = [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _cut_counts(rows: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    counts, bounds = rows.ravel(), bounds * rows[0].size
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "small": _cut(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large": _cut(counts[large].astype(np.int64), np.searchsorted(large, bounds)),
+    }
+
+
+def _joined_counts(packets: pa.Table) -> np.ndarray:
+    counts = _joined(packets["small"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = _joined(packets["large"], np.int64)
+    return counts
+
+
 def _joined(packets: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packets.to_pylist()), dtype)
 

@@ -13,7 +13,7 @@ later. Sweeps overlap to make use of that: every pass serves all context lengths
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,9 @@ _SCORES = (
 # What the blocks add up for a shared n-gram: the customers that it is sent as a dish, and the
 # customers and tables that it has as a restaurant.
 _SENT, _CUSTOMERS, _TABLES = range(3)
+# Scoring brings together all that is stored about a block. It takes the blocks in this many waves,
+# so that only a part of the model is ever on disk twice.
+_WAVES = 2
 
 
 def score_documents(
@@ -72,7 +75,7 @@ def score_documents(
         counts.rows.drop(*counts.metrics),
     ]
 
-    latest, samples, passing = [], [], []
+    latest, samples, passing, kept = [], [], [], [index, counts]
     for step in range(model.kept_sweeps.stop + model.order - 1):
         schema = block_schema([*sampler.saved_names(step), "changes"])
         seated = checkpoint(per_block(partial(sampler.reseat, step), schema, *corpus, *latest))
@@ -85,12 +88,18 @@ def score_documents(
             summed.rows.select("block", F.col("totals").alias(f"totals_{step}")),
         ]
         if step in model.kept_sweeps or samples:
-            samples, passing = [*samples, *latest], []
+            samples, kept, passing = [*samples, *latest], [*kept, seated, summed], []
         else:
             passing = [seated, summed]
 
-    postings = index.rows.select("block", *POSTINGS)
-    scores = per_block(sampler.score, _SCORES, *corpus, postings, *samples)
+    tables = [*corpus, index.rows.select("block", *POSTINGS), *samples]
+    waves = [
+        checkpoint(per_block(sampler.score, _SCORES, *(table.where(in_wave) for table in tables)))
+        for in_wave in (f"pmod(xxhash64(block), {_WAVES}) = {wave}" for wave in range(_WAVES))
+    ]
+    for table in kept:
+        table.release()
+    scores = reduce(DataFrame.union, [wave.rows for wave in waves])
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
