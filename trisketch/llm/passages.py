@@ -26,7 +26,7 @@ from trisketch.llm import compact_windows as windowing
 from trisketch.llm.compact_windows import Columns
 from trisketch.llm.frames import checkpoint, chunks, computed, unboxed, utf8, with_lookup
 from trisketch.llm.words import hash_words, mix, shingles
-from trisketch.operators.skew import find_hot_keys, lookup, with_salt
+from trisketch.operators.skew import find_hot_keys, hot_keys, lookup, salted_join, with_salt
 from trisketch.sources.scratch import Stored
 
 _WINDOW = "doc_id long, minhash long, center long, first long, last long, leads boolean"
@@ -98,7 +98,7 @@ def _candidates(texts: DataFrame, search: PassageSearch) -> Stored:
     shared = _with_origins(texts.mapInArrow(partial(_windows, search), _WINDOW))
     whole = _with_origins(
         _per_documents(
-            shared.rows.where("widespread"),
+            shared.rows.where("holders > 2"),
             shared.count,
             lambda windows: _with_leads(windowing.signatures(windows, search.n_hashes)),
             _WINDOW,
@@ -147,11 +147,11 @@ def _with_origins(windows: DataFrame) -> Stored:
             F.expr("min_by(center, doc_id) FILTER (WHERE leads) AS source_center"),
         )
         .where("holders > 1")
-        .selectExpr("minhash", "source_id", "source_center", "holders > 2 AS widespread")
-    )
-    shared = checkpoint(
-        lookup(stored.rows.drop("leads"), origins.rows, ["minhash"], table_rows=origins.count)
     )
+    hot = checkpoint(hot_keys(origins.rows.select("minhash", "holders"), "holders"))
+    crowds = hot.rows if hot.count else None
+    joined = salted_join(stored.rows.drop("leads"), origins.rows, ["minhash"], "inner", crowds)
+    shared = checkpoint(joined)
     stored.release()
     origins.release()
     return shared
