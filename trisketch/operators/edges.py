@@ -70,7 +70,9 @@ def edge_profile(edges: DataFrame) -> DataFrame:
 def with_part(graph: DataFrame, parts: int, seed: int) -> DataFrame:
     """Put ``part`` before each ``(u, v)`` row: one of ``parts``, the same for an edge's repeats."""
     require_positive(parts=parts)
-    return graph.selectExpr(f"int({edge_draw('u', 'v', seed)} % {parts}) AS part", "*")
+    # If the part looked nullable, each null check on it would compute the hash once more.
+    part = f"coalesce(int({edge_draw('u', 'v', seed)} % {parts}), 0)"
+    return graph.selectExpr(f"{part} AS part", "*")
 
 
 def split_edges(edges: DataFrame, parts: int, seed: int) -> DataFrame:

@@ -24,6 +24,7 @@ from trisketch.operators.sketch import count_sketch, sketch_moments
 from trisketch.operators.summaries import side_by_side
 from trisketch.operators.triangle_search import CORNERS, find_hubs, find_triangles
 from trisketch.operators.triangles import count_for_each, triangle_count
+from trisketch.sources.scratch import Stored
 
 MODES = ("approx", "exact")
 
@@ -44,19 +45,27 @@ def scaled_counts(colors: int, conditions: Sequence[str]) -> Column:
 
 
 def color_estimates(
-    edges: DataFrame, colors: int, colorings: Sequence[Hash], by: Sequence[str] = ()
+    edges: DataFrame,
+    colors: int,
+    colorings: Sequence[Hash],
+    by: Sequence[str] = (),
+    hubs: Stored | None = None,
 ) -> DataFrame:
     """``(*by, estimates)``: an array with each run's estimate, 0 for a run that found nothing."""
-    found = find_triangles(color_sample(edges, colors, colorings, by), by)
+    found = find_triangles(color_sample(edges, colors, colorings, by), by, hubs=hubs)
     per_run = scaled_counts(colors, [f"run = {run}" for run in range(len(colorings))])
     return in_runs(found, CORNERS, colors, colorings).groupBy(*by).agg(per_run.alias("estimates"))
 
 
 def triangle_estimate_median(
-    edges: DataFrame, colors: int, colorings: Sequence[Hash], by: Sequence[str] = ()
+    edges: DataFrame,
+    colors: int,
+    colorings: Sequence[Hash],
+    by: Sequence[str] = (),
+    hubs: Stored | None = None,
 ) -> DataFrame:
     """``(*by, estimate)``: the median of the runs' estimates, rounded down."""
-    runs = color_estimates(edges, colors, colorings, by)
+    runs = color_estimates(edges, colors, colorings, by, hubs)
     return runs.select(*by, array_median_floor("estimates").alias("estimate"))
 
 
@@ -82,11 +91,11 @@ def triangles_per_part(edges: DataFrame, parts: int, seed: int) -> DataFrame:
 
 
 def triangle_estimate_by_partition(
-    edges: DataFrame, parts: int, seed: int, by: Sequence[str] = ()
+    edges: DataFrame, parts: int, seed: int, by: Sequence[str] = (), hubs: Stored | None = None
 ) -> DataFrame:
     """``(*by, estimate)``: ``parts ** 2`` times the triangles that lie within one random part."""
     split = with_part(undirected(edges, by), parts, seed)
-    found = find_triangles(split, [*by, "part"], hubs=find_hubs(edges, by))
+    found = find_triangles(split, [*by, "part"], hubs=hubs or find_hubs(edges, by))
     return found.groupBy(*by).agg(F.expr(f"{parts**2}L * count(*) AS estimate"))
 
 
@@ -115,8 +124,9 @@ def compare_triangle_estimators(
     edges: DataFrame, colors: int, colorings: Sequence[Hash], seed: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """``(*by, n_edges, colors, repetitions, color_estimate, partition_estimate)``."""
-    by_color = triangle_estimate_median(edges, colors, colorings, by)
-    by_part = triangle_estimate_by_partition(edges, colors, seed, by)
+    hubs = find_hubs(edges, by)
+    by_color = triangle_estimate_median(edges, colors, colorings, by, hubs)
+    by_part = triangle_estimate_by_partition(edges, colors, seed, by, hubs)
     report = side_by_side(
         _report_heading(edges, colors, len(colorings), by),
         by_color.withColumnRenamed("estimate", "color_estimate"),
