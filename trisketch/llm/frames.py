@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from trisketch.sources.scratch import Stored, materialize
 
 _CHUNK_BYTES = 1 << 19
 _ROW_BYTES = 16
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,6 +57,7 @@ def computed(function: Callable[..., list], schema: str, data: Column, *more: Co
     It gets a list of values for ``data``, a column of bytes or arrays, and for each of ``more``.
     It returns one tuple per row.
     """
+    use_small_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     arrow_struct = to_arrow_type(struct)
 
@@ -71,6 +73,15 @@ def computed(function: Callable[..., list], schema: str, data: Column, *more: Co
     return once(F.struct(*(column.alias(f"_{i}") for i, column in enumerate((data, *more)))))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python in batches of 4 MB, unless the session has a limit of its own.
+
+    A task holds a batch several times over outside the JVM's heap, and by default it may be 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a ``struct`` column as a column of its own."""
     both = boxed(rows, result=struct)

@@ -24,7 +24,15 @@ from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.llm import compact_windows as windowing
 from trisketch.llm.compact_windows import Columns
-from trisketch.llm.frames import checkpoint, chunks, computed, unboxed, utf8, with_lookup
+from trisketch.llm.frames import (
+    checkpoint,
+    chunks,
+    computed,
+    unboxed,
+    use_small_batches,
+    utf8,
+    with_lookup,
+)
 from trisketch.llm.words import hash_words, mix, shingles
 from trisketch.operators.skew import find_hot_keys, hot_keys, lookup, salted_join, with_salt
 from trisketch.sources.scratch import Stored
@@ -95,6 +103,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 
 def _candidates(texts: DataFrame, search: PassageSearch) -> Stored:
+    use_small_batches(texts.sparkSession)
     shared = _with_origins(texts.mapInArrow(partial(_windows, search), _WINDOW))
     whole = _with_origins(
         _per_documents(
