@@ -84,10 +84,14 @@ def sum_by_key(
         packets = packets.sort_by("block")
         keys = _joined(packets["keys"], np.uint64)
         counts = _joined_counts(packets).reshape(len(keys), -1)
-        _, earliest, which = np.unique(keys, return_index=True, return_inverse=True)
-        totals = np.column_stack([np.bincount(which, column)[which] for column in counts.T])
+        order = np.argsort(keys)
+        starts = np.append(0, np.flatnonzero(np.diff(keys[order])) + 1)
+        which = np.empty_like(order)
+        which[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+        sums = [np.bincount(which, column).astype(np.int64) for column in counts.T]
+        totals = np.column_stack(sums).take(which, axis=0)
         first = np.zeros(len(keys), bool)
-        first[earliest] = True
+        first[np.minimum.reduceat(order, starts)] = True
         bounds = offsets([len(packet.as_buffer()) // 8 for packet in packets["keys"]])
         replies = {"first": _cut(first, bounds), **_cut_counts(totals, bounds)}
         return pa.table({"block": packets["block"], "part": packets["part"], **replies})
@@ -147,5 +151,9 @@ def _pack(values: np.ndarray) -> bytes:
 def _unpack(data: bytes) -> np.ndarray:
     wide, narrow, columns = np.dtype(chr(data[0])), np.dtype(chr(data[1])), data[2]
     planes = np.frombuffer(zstandard.decompress(data[3:]), np.uint8).reshape(narrow.itemsize, -1)
-    values = np.stack(list(planes), axis=1).view(narrow).ravel().astype(wide)
+    values = planes[-1].astype(narrow, copy=False)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    values = values.astype(wide, copy=False)
     return values.reshape(columns, -1).T if columns else values

@@ -126,7 +126,7 @@ class _Sampler:
         order = self.model.order
         levels = levels_of(arrays, order)
         totals = self._totals(arrays, levels, step - 1) if step else None
-        changes = [np.zeros((len(level.keys), 3), np.int64) for level in levels[:-1]]
+        changes = [np.zeros((len(level), 3), np.int64) for level in levels[:-1]]
         saved, chances = {}, np.array([1 / (self.types + 1)])
         for n in range(1, max(self.sweeps(step)) + 1):
             level, owned = levels[n], arrays[f"owned{n}"]
@@ -139,12 +139,11 @@ class _Sampler:
                 if sweep:
                     self._draw(tables, customers, n, sweep, levels, totals, chances)
                 saved |= {f"customers{n}_{step}": customers, f"tables{n}_{step}": tables}
-                for column, where, amounts in [
-                    (_SENT, level.parent, tables),
-                    (_CUSTOMERS, level.context, customers),
-                    (_TABLES, level.context, tables),
-                ]:
-                    changes[n - 1][:, column] = np.bincount(where, amounts * owned, len(chances))
+                own = np.flatnonzero(owned)
+                contexts, own_tables, sums = level.context[own], tables[own], changes[n - 1]
+                sums[:, _SENT] = np.bincount(level.parent[own], own_tables, len(sums))
+                sums[:, _CUSTOMERS] = np.bincount(contexts, customers[own], len(sums))
+                sums[:, _TABLES] = np.bincount(contexts, own_tables, len(sums))
             if n < order:
                 chances = self._chances(arrays, levels, n, step - 1, chances)
         saved = {name: saved[name] for name in self.saved_names(step)}
@@ -159,7 +158,7 @@ class _Sampler:
         """Average each n-gram's chance over the kept seatings, and add up the logs per document."""
         order = self.model.order
         levels = levels_of(arrays, order)
-        average = np.zeros(len(levels[-1].keys))
+        average = np.zeros(len(levels[-1]))
         for sweep in self.model.kept_sweeps:
             chances = np.array([1 / (self.types + 1)])
             for n in range(1, order + 1):
@@ -208,8 +207,9 @@ class _Sampler:
         seating = Seating(
             arrays.get(f"customers{n}_{step}", arrays[f"count{n}"]),
             arrays[f"tables{n}_{step}"],
-            restaurants[:, _CUSTOMERS][level.context],
-            restaurants[:, _TABLES][level.context],
+            level.context,
+            restaurants[:, _CUSTOMERS],
+            restaurants[:, _TABLES],
         )
         discount, strength = self.model.discounts[n - 1], self.model.strengths[n - 1]
         return seating.predictive(below[level.parent], discount, strength)

@@ -1,7 +1,8 @@
 """The n-grams of a corpus, block by block, each with its count over all training documents."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.blocks import Arrays, block_row, block_schema, per_block, sum_by_key
-from trisketch.llm.frames import checkpoint, chunks, utf8
+from trisketch.llm.frames import checkpoint, chunks, use_small_batches, utf8
 from trisketch.llm.words import hash_words, mix, offsets, ranges
 from trisketch.sources.scratch import Stored
 
@@ -23,9 +24,21 @@ class Level:
     """A block's distinct n-grams of one length. ``context`` and ``parent`` point into the level
     below: to the n-gram without its last word, and to the one without its first."""
 
-    keys: np.ndarray
     context: np.ndarray
     parent: np.ndarray
+    keys_at: Callable[[np.ndarray | slice], np.ndarray]
+
+    def __len__(self) -> int:
+        return len(self.parent)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """The keys of all the n-grams; ``keys_at`` computes only some."""
+        return self.keys_at(slice(None))
+
+    def longer(self, context: np.ndarray, parent: np.ndarray) -> "Level":
+        """The level above this one."""
+        return Level(context, parent, lambda i: mix(self.keys)[context[i]] + self.keys[parent[i]])
 
 
 def level_names(order: int) -> list[str]:
@@ -36,36 +49,36 @@ def level_names(order: int) -> list[str]:
 def levels_of(arrays: Arrays, order: int) -> list[Level]:
     """The levels from the empty n-gram to the longest. An n-gram has one key in all blocks."""
     to_root = np.zeros(len(arrays["words"]), np.int64)
-    result = [Level(np.zeros(1, np.uint64), to_root[:1], to_root[:1])]
-    result.append(Level(arrays["words"], to_root, to_root))
+    result = [Level(to_root[:1], to_root[:1], np.zeros(1, np.uint64).__getitem__)]
+    result.append(Level(to_root, to_root, arrays["words"].__getitem__))
     for n in range(2, order + 1):
-        context, parent, below = arrays[f"context{n}"], arrays[f"parent{n}"], result[-1].keys
-        result.append(Level(mix(below)[context] + below[parent], context, parent))
+        result.append(result[-1].longer(arrays[f"context{n}"], arrays[f"parent{n}"]))
     return result
 
 
 def in_key_order(of: list[Level], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of several levels and their ``values``, merged as :func:`sum_by_key` needs them."""
     keys = np.concatenate([level.keys for level in of])
-    order = np.argsort(keys)
+    order = _sorting(keys)
     return keys[order], np.concatenate(values)[order]
 
 
 def by_level(of: list[Level], values: np.ndarray) -> list[np.ndarray]:
     """Undo :func:`in_key_order`."""
     restored = np.empty_like(values)
-    restored[np.argsort(np.concatenate([level.keys for level in of]))] = values
-    return np.split(restored, offsets([len(level.keys) for level in of])[1:-1])
+    restored[_sorting(np.concatenate([level.keys for level in of]))] = values
+    return np.split(restored, offsets([len(level) for level in of])[1:-1])
 
 
 def index_ngrams(docs: DataFrame, training: Column, order: int, block_bytes: int) -> Stored:
     """Cut the corpus into blocks of about ``block_bytes`` and index each, without a shuffle."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes))
-        for number, block in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
+        first = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(_in_blocks(batches, block_bytes), first):
             yield block_row(number, _index_block(block, order))
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(training, F.lit(False)).alias("trained"),
@@ -87,7 +100,7 @@ def count_ngrams(index: Stored, order: int) -> Stored:
     def offer(arrays: Arrays) -> tuple[np.ndarray, np.ndarray]:
         grams, counts = levels_of(arrays, order), [arrays["local"]]
         for n in range(order, 1, -1):
-            counts.insert(0, np.bincount(grams[n].parent, counts[0], len(grams[n - 1].keys)))
+            counts.insert(0, np.bincount(grams[n].parent, counts[0], len(grams[n - 1])))
         return in_key_order(grams[1:], counts)
 
     def restore(block: int, arrays: Arrays) -> pa.RecordBatch:
@@ -110,6 +123,23 @@ def count_ngrams(index: Stored, order: int) -> Stored:
     return counts
 
 
+def _sorting(keys: np.ndarray) -> np.ndarray | slice:
+    return slice(None) if (keys[:-1] <= keys[1:]).all() else np.argsort(keys)
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        for rows in chunks(batch["text"], 1 + block_bytes // 16):
+            held.append(batch[rows])
+            size += held[-1].nbytes
+            if size >= block_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _index_block(docs: pa.RecordBatch, order: int) -> dict[str, np.ndarray | int]:
     words, grams, lengths = _numbered_tokens(docs["text"], order)
     arrays, sizes = {"words": words}, [len(words)]

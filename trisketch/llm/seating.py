@@ -50,18 +50,20 @@ class PitmanYor:
 
 @dataclass(frozen=True)
 class Seating:
-    """Per dish of a restaurant: its customers and tables, and those of the whole restaurant."""
+    """Per dish its customers, tables and restaurant; per restaurant all customers and tables."""
 
     customers: np.ndarray
     tables: np.ndarray
+    restaurant: np.ndarray
     all_customers: np.ndarray
     all_tables: np.ndarray
 
     def predictive(self, parent: np.ndarray, discount: float, strength: float) -> np.ndarray:
         """The chance that the next customer eats the dish, given its chance in the ``parent``."""
-        at_new_table = (strength + discount * self.all_tables) * parent
-        at_old_table = self.customers - discount * self.tables
-        return (at_old_table + at_new_table) / (strength + self.all_customers)
+        weights = (strength + discount * self.all_tables)[self.restaurant] * parent  # a new table
+        weights += -discount * self.tables + self.customers  # one that serves the dish already
+        weights /= (strength + self.all_customers)[self.restaurant]
+        return weights
 
 
 def opening_rates(
@@ -91,7 +93,9 @@ def sample_tables(
     for size, dishes in enumerate(by_size[2:], start=2):
         counts = np.arange(1, size + 1)[:, None]
         weights = stirling[size, counts] + counts * np.log(rates[dishes])
-        cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
+        cumulative = np.exp(weights - weights.max(axis=0), out=weights)
+        for row in range(1, size):  # several times faster than cumsum across rows
+            cumulative[row] += cumulative[row - 1]
         tables[dishes] = 1 + (cumulative < _uniform(noise[dishes]) * cumulative[-1]).sum(axis=0)
     tables[large] = _sample_many_tables(customers[large], rates[large], discount, noise[large])
     return tables
