@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from trisketch.llm import jobs
-from trisketch.llm.compact_windows import compact_windows
+from trisketch.llm.compact_windows import compact_windows, similar_passages
 from trisketch.llm.passages import PassageSearch, remove_repeated_passages
 from trisketch.llm.words import Hashed, mix, offsets
 
@@ -82,6 +82,23 @@ def test_literal_edited_and_pieced_together_copies_go(spark):
     assert next(row.text for row in result if row.doc_id == 2) == "  Intro.\nOutro."
 
 
+def test_a_similar_passage_is_found_across_the_widest_gap_of_a_dissimilar_region():
+    source = np.arange(200, dtype=np.uint64)
+    own = source.copy()
+    own[[*range(1, 100, 2), *range(100, 105), *range(140, 146), *range(185, 200)]] += 1000
+    assert [*similar_passages(own, source, 0, np.inf, 46, 0.8)] == [(105, 185, 105, 185, 74 / 86)]
+
+
+def test_a_repeat_is_found_whatever_part_of_it_has_an_earlier_source(spark):
+    rows = []
+    for number in range(80):
+        passage = prose(number, 50)
+        copies = prose(500 + number, 60) + passage[: 20 + number % 10], passage, passage
+        rows += [(3 * number + i, text(words)) for i, words in enumerate(copies)]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert sorted(row.doc_id for row in result.where("text = ''").collect()) == [*range(2, 240, 3)]
+
+
 def test_odd_rows_and_a_passage_in_most_documents(spark, tight_limits):
     passage, twice = prose(1, 60), (70, text(prose(2, 90)))
     rows = [(i, text(prose(100 + i, 15), passage)) for i in range(60)]

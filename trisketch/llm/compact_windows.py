@@ -47,15 +47,21 @@ def compact_windows(shingles: Hashed, stretch: int, seed: int) -> Columns:
     return {"row": row, "minhash": hashes[opens].view(np.int64), **within_text}
 
 
-def signatures(windows: Columns, n_hashes: int) -> Columns:
+def signatures(windows: Columns, n_hashes: int, min_votes: int) -> Columns:
     """Intersect the windows of all hash functions. The result has the form of windows again, with
-    one ``minhash`` for the whole signature that their stretches share."""
+    one ``minhash`` for the whole signature that their stretches share.
+
+    A window with just two ``holders`` cannot point past a literal copy, so stretches that have
+    ``min_votes`` such windows need no signature.
+    """
     ids, row = np.unique(windows["doc_id"], return_inverse=True)
     cuts, low, high, votes = _overlaps(row, windows)
     steps = np.zeros(len(cuts), np.int64)
     np.add.at(steps, low, windows["minhash"])
     np.subtract.at(steps, high, windows["minhash"])
-    whole = np.flatnonzero(votes >= n_hashes)
+    paired = windows["holders"] == 2
+    sure = np.cumsum(np.bincount(low, paired, len(cuts)) - np.bincount(high, paired, len(cuts)))
+    whole = np.flatnonzero((votes >= n_hashes) & (sure < min_votes))
     row, first = np.divmod(cuts[whole], _APART)
     places = {"center": first, "first": first, "last": cuts[whole + 1] % _APART - 1}
     return {"doc_id": ids[row], "minhash": np.cumsum(steps)[whole], **places}
@@ -99,8 +105,8 @@ def similar_passages(
     ``own`` whose shingle set has at least ``threshold`` Jaccard similarity to one of ``source``.
 
     Shingle ``i`` is matched to its occurrence nearest to ``i + shift`` among those before ``i +
-    limit``. A passage runs from match to match; if it is not similar enough, it is cut at its
-    widest gap and both sides are tried.
+    limit``. Passages run from match to match, and may overlap. The longest spans with enough
+    matches are tried, and the whole; one that fails is cut at its widest gap and tried in halves.
     """
     kinds = np.unique(np.concatenate((own, source)), return_inverse=True)[1] * _APART
     occurrences = np.sort(np.append(kinds[len(own) :] + np.arange(len(source)), [-1, 2**62]))
@@ -110,10 +116,13 @@ def similar_passages(
     valid = (options >= 0) & (options < np.minimum(len(source), places + limit))
     nearest = np.where(valid, np.abs(options - places - shift), _APART).argmin(axis=0)
     matched = valid.any(axis=0)
-
-    pending = [(places[matched], options[nearest, places][matched])] if matched.any() else []
+    if not matched.any():
+        return
+    matches = np.stack((places, options[nearest, places]))[:, matched]
+    pending = [*dict.fromkeys([(0, matches.shape[1]), *_dense_spans(*matches, stretch, threshold)])]
     while pending:
-        here, there = pending.pop()
+        begin, end = pending.pop()
+        here, there = matches[:, begin:end]
         start, stop, low, high = int(here[0]), int(here[-1]) + 1, int(there.min()), int(there.max())
         if stop - start < stretch:
             continue
@@ -124,8 +133,24 @@ def similar_passages(
         else:
             gaps = np.diff(here) + np.abs(np.diff(there) - 1)
             widest = np.flatnonzero(gaps == gaps.max())
-            cut = widest[len(widest) // 2] + 1
-            pending += [(here[:cut], there[:cut]), (here[cut:], there[cut:])]
+            cut = begin + widest[len(widest) // 2] + 1
+            pending += [(begin, cut), (cut, end)]
+
+
+def _dense_spans(here: np.ndarray, there: np.ndarray, stretch: int, threshold: float) -> list:
+    """Ranges of the matches that together cover every span of a ``stretch`` or more in which the
+    matches are ``threshold`` of all the shingles passed on both sides."""
+    missed = np.diff(here) - 1 + np.abs(np.diff(there) - 1)
+    balance = np.append(0, np.cumsum(1 - threshold - threshold * missed))
+    best_from_the_end = np.maximum.accumulate(balance[::-1])
+    ends = len(here) - np.searchsorted(best_from_the_end, balance - (1 - threshold))
+    begins = np.flatnonzero(here[ends - 1] - here + 1 >= stretch)
+    spans = []
+    for begin in begins[_differs(np.maximum.accumulate(ends[begins]))].tolist():
+        if len(spans) > 1 and begin < spans[-2][1]:
+            spans.pop()
+        spans.append((begin, int(ends[begin])))
+    return spans
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:

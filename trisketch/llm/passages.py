@@ -5,7 +5,7 @@
    one lookup, and never forms the pairs within a group of copies.
 3. Where enough windows that point to the same source overlap, the two regions are a candidate.
    The parts of a passage may each have an earlier source of their own, so stretches whose hashes
-   are all widespread are also joined to the earliest stretch with the same whole signature.
+   are mostly widespread are also joined to the earliest stretch with the same whole signature.
 4. Candidates are verified on the texts themselves, and the verified passages are cut out.
 """
 
@@ -54,8 +54,8 @@ _EXCERPTS_AT_ONCE = 256
 class PassageSearch:
     """A passage of ``min_words`` or more is a repeat if its set of shingles has a Jaccard
     similarity of at least ``threshold`` to an earlier passage. It becomes a candidate if
-    ``min_votes`` of ``n_hashes`` min-hashes agree: always for a literal repeat, and with the
-    defaults in 99.8% of the cases that just reach the threshold."""
+    ``min_votes`` of ``n_hashes`` min-hashes lead to the same earliest source. With the defaults and
+    no third passage in between, that holds in 99.8% of the cases that just reach the threshold."""
 
     min_words: int = 50
     shingle_words: int = 5
@@ -105,14 +105,12 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 def _candidates(texts: DataFrame, search: PassageSearch) -> Stored:
     use_small_batches(texts.sparkSession)
     shared = _with_origins(texts.mapInArrow(partial(_windows, search), _WINDOW))
-    whole = _with_origins(
-        _per_documents(
-            shared.rows.where("holders > 2"),
-            shared.count,
-            lambda windows: _with_leads(windowing.signatures(windows, search.n_hashes)),
-            _WINDOW,
-        )
-    )
+
+    def signatures(windows: Columns) -> Columns:
+        return _with_leads(windowing.signatures(windows, search.n_hashes, search.min_votes))
+
+    intervals = shared.rows.select("doc_id", "minhash", "first", "last", "holders")
+    whole = _with_origins(_per_documents(intervals, shared.count, signatures, _WINDOW))
     by_hashes, by_signature = (
         _per_documents(
             table.rows.where("doc_id != source_id OR center > source_center"),
