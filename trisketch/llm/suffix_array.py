@@ -17,7 +17,7 @@ from trisketch.operators.ordering import with_position
 from trisketch.operators.skew import lookup
 from trisketch.sources.scratch import Stored
 
-# How many blocks of the array pool their unsettled entries for the next round.
+# How many blocks of the array pool their unsettled entries for the next pass.
 _FAN_IN = 64
 _SETTLED = pa.schema([(name, pa.int64()) for name in ("position", "slot", "lcp", "source")])
 
@@ -43,15 +43,15 @@ def longest_repeats(symbols: DataFrame) -> DataFrame:
 def rank_suffixes(symbols: DataFrame) -> Stored:
     """``(slot, remaining, ranks)``, where ``ranks[k]`` ranks the suffix's first ``2**k`` symbols.
 
-    The last rank covers the whole suffix, so suffixes compare as these arrays do. Each round sorts
-    only the distinct pairs of ranks, however often one recurs, and a sequence leaves the rounds as
+    The last rank covers the whole suffix, so suffixes compare as these arrays do. Each step sorts
+    only the distinct pairs of ranks, however often one recurs, and a sequence leaves the loop as
     soon as one rank spans it.
     """
     rows = symbols.selectExpr("slot", "remaining", "length", "symbol rank", "array(symbol) ranks")
     sequence = Window.partitionBy(F.expr("slot + remaining")).orderBy("slot")
-    rounds, span = {}, 1
+    states, span = {}, 1
     while True:
-        state = rounds[span] = checkpoint(
+        state = states[span] = checkpoint(
             rows.withColumn("next", F.lead("rank", span, -1).over(sequence)),
             unfinished=F.count_if(F.col("length") > span),
         )
@@ -68,9 +68,9 @@ def rank_suffixes(symbols: DataFrame) -> Stored:
             f"if(remaining > {span}, array_append(ranks, doubled), ranks) AS ranks",
         )
         span *= 2
-    finished = [state.rows.where(f"length <= {span}") for span, state in rounds.items()]
+    finished = [state.rows.where(f"length <= {span}") for span, state in states.items()]
     suffixes = checkpoint(reduce(DataFrame.union, finished).select("slot", "remaining", "ranks"))
-    for state in rounds.values():
+    for state in states.values():
         state.release()
     return suffixes
 
@@ -80,7 +80,7 @@ def suffix_array(distinct: DataFrame, suffixes: DataFrame) -> DataFrame:
     length of the prefix that it has in common with the one before.
 
     Two suffixes that agree in ``k`` ranks share ``2**(k - 1)`` symbols. Both skip those and compare
-    the ranks found there in ``suffixes``, so each round settles another bit of the length.
+    the ranks found there in ``suffixes``, so each step settles another bit of the length.
     """
     ordered = with_position(distinct, ["ranks"])
     before = ordered.selectExpr(
