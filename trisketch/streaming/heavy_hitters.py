@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.errors import require_positive
-from trisketch.operators.frequency import item_frequencies
 from trisketch.operators.summaries import stack
 from trisketch.sources.scratch import materialize
 from trisketch.streaming.job import StreamJob
