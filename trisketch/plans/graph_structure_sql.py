@@ -18,3 +18,16 @@ answers AS (
     FROM vertex_pairs LEFT JOIN reached USING (pair_id) WHERE src <> dst GROUP BY pair_id)
 SELECT pair_id, adjacent, common_neighbors, jaccard
 FROM vertex_pairs LEFT JOIN answers USING (pair_id)"""
+
+RECOMMEND_LINKS = f"""
+WITH {GRAPH},
+paths AS (
+    SELECT a.vertex, b.vertex AS neighbor, count(*) AS common_neighbors
+    FROM neighbors a JOIN neighbors b ON a.neighbor = b.neighbor AND a.vertex <> b.vertex
+    GROUP BY ALL)
+SELECT vertex,
+       row_number() OVER (PARTITION BY vertex ORDER BY common_neighbors DESC, neighbor)::INT
+           AS position,
+       neighbor AS candidate, common_neighbors
+FROM paths ANTI JOIN neighbors USING (vertex, neighbor)
+QUALIFY position <= 10"""
