@@ -59,32 +59,34 @@ def find_triangles(
     hot = None
     if hubs.metrics["max_degree"] > settings.task_rows(spark):
         hot = hot_keys(hubs.rows.withColumnRenamed("vertex", "b"), "degree")
-    found = salted_join(
+    paired = salted_join(
         open_paths.selectExpr(*by, "a", "b", *tails),
         lists.selectExpr(*by, "a AS b", *heads),
         ["b", *by],
         "inner",
         hot,
-    ).selectExpr("*", "explode(array_intersect(ids_b, ids_a)) AS c")
+    )
     if not label:
-        return found.select(*by, *CORNERS)
-    # Taking the labels out through a generator keeps later filters from inlining the search.
-    return _locate_third_corner(found, max(settings.list_length(spark), hubs.count)).selectExpr(
-        *by,
-        *CORNERS,
-        f"{label}_ab",
-        f"stack(1, labels_a[at_a], labels_b[at_b]) AS ({label}_ac, {label}_bc)",
+        return paired.selectExpr(*by, "a", "b", "explode(array_intersect(ids_b, ids_a)) AS c")
+    onward = paired.selectExpr("*", "posexplode(ids_b) AS (at_b, c)")
+    # Taking the results out through a generator keeps later filters from inlining the search.
+    outcome = "stack(1, ids_a[at_a] = c, labels_a[at_a], labels_b[at_b])"
+    return (
+        _locate_third_corner(onward, max(settings.list_length(spark), hubs.count))
+        .selectExpr(*by, *CORNERS, f"{label}_ab", f"{outcome} AS (closed, {label}_ac, {label}_bc)")
+        .where("closed")
+        .drop("closed")
     )
 
 
-def _locate_third_corner(found: DataFrame, longest: int) -> DataFrame:
-    """Add ``at_a`` and ``at_b``, the places of ``c`` in two sorted lists of at most ``longest``
-    ids. The binary search is unrolled, so that it stays within the generated code."""
-    found = found.selectExpr("*", "0 AS at_a", "0 AS at_b")
+def _locate_third_corner(paths: DataFrame, longest: int) -> DataFrame:
+    """Add ``at_a``, the place that ``c`` has if it is in the sorted list ``ids_a`` of at most
+    ``longest`` ids. The binary search is unrolled, so that it stays within the generated code."""
+    paths = paths.selectExpr("*", "0 AS at_a")
     for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
-        moves = (f"at_{x} + if(get(ids_{x}, at_{x} + {step}) <= c, {step}, 0) at_{x}" for x in "ab")
-        found = found.selectExpr("* EXCEPT (at_a, at_b)", *moves)
-    return found
+        moved = f"at_a + if(get(ids_a, at_a + {step}) <= c, {step}, 0) AS at_a"
+        paths = paths.selectExpr("* EXCEPT (at_a)", moved)
+    return paths
 
 
 def _forward_lists(
