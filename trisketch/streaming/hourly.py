@@ -1,6 +1,6 @@
 """The second moment of each hour of a stream, which rises when a few items come in a burst."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.sketch_spec import SketchSpec
@@ -19,23 +19,25 @@ from trisketch.sources.scratch import materialize
 from trisketch.stores.versioned import merge_by, newest_by
 from trisketch.streaming.job import StreamJob
 
+# The hours of a batch are covered by at most this many ranges, which bounds the scan's filter.
+_RANGES = 16
+
 
 class HourlySecondMoment(StreamJob):
     """One sketch per UTC hour of the column ``time``, revised whenever late rows arrive.
 
     No hour is ever final, so the sketches are kept in a table and not in the state store, which
-    could never drop them. A batch reads back only the hours it has rows for.
+    could never drop them. A batch reads back only the hours it has rows for. They are stored as
+    Unix seconds, because Parquet cannot skip files by the timestamps that Spark writes by default.
     """
 
     def __init__(
         self, spark: SparkSession, state_dir: str, spec: SketchSpec, time: str = "sent_at"
     ):
-        super().__init__(spark, state_dir, sketch=spec.to_dict(), time=time)
+        super().__init__(spark, state_dir, sketch=spec.to_dict(), time=time, hours="seconds")
         self.spec, self.time = spec, time
         self._cells = self._table(
-            "sketches",
-            f"hour_start timestamp, {CELL_SCHEMA}, n_items bigint",
-            merge_by("hour_start", *CELL),
+            "sketches", f"hour bigint, {CELL_SCHEMA}, n_items bigint", merge_by("hour", *CELL)
         )
         self._moments = self._table(
             "moments",
@@ -47,23 +49,37 @@ class HourlySecondMoment(StreamJob):
         """``(hour_start, n_items, f2_est)``."""
         return self._moments.read().drop("version")
 
+    def cells_around(self, hours: DataFrame) -> DataFrame:
+        """The stored cells in a few ranges that cover the distinct values of a column ``hour``.
+
+        The ranges part at the widest gaps and reach the Parquet scan, so one very late row adds
+        its own hour to what is read, and not all the hours since.
+        """
+        gaps = (
+            hours.select(F.lag("hour").over(Window.orderBy("hour")).alias("before"), "hour")
+            .union(hours.selectExpr("max(hour)", "NULL"))
+            .orderBy(F.expr("hour - before").desc_nulls_first())
+            .take(_RANGES + 1)
+        )
+        bounds = sorted(hour for gap in gaps for hour in gap if hour is not None)
+        ranges = [f"hour BETWEEN {low} AND {high}" for low, high in zip(bounds[::2], bounds[1::2])]
+        return self._cells.read_unmerged().where(" OR ".join(ranges) or "false")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         items = batch.dropna(subset=["item", self.time]).select(
-            utc_hour(self.time).alias("hour_start"), "item", F.lit(1).alias("n_items")
-        )
-        hours = materialize(
-            items.select("hour_start").distinct(),
-            span=F.expr("array(unix_micros(min(hour_start)), unix_micros(max(hour_start)))"),
+            F.unix_seconds(utc_hour(self.time)).alias("hour"), "item", F.lit(1).alias("n_items")
         )
+        hours = materialize(items.select("hour").distinct())
         if not hours.count:
             return
-        arriving = count_sketch(items, self.spec, by=["hour_start"], totals=["n_items"])
+        arriving = count_sketch(items, self.spec, by=["hour"], totals=["n_items"])
         self._cells.commit(arriving.cells, batch_id)
 
-        # The range reaches the Parquet scan, which then skips the files of older hours.
-        first, last = (f"timestamp_micros({micros})" for micros in hours.metrics["span"])
-        recent = self._cells.read_unmerged().where(f"hour_start BETWEEN {first} AND {last}")
-        touched = lookup(recent, hours.rows, ["hour_start"], "semi", table_rows=hours.count)
+        nearby = self.cells_around(hours.rows)
+        touched = lookup(nearby, hours.rows, ["hour"], "semi", table_rows=hours.count)
         revised = sketch_moments(merge_sketches(CountSketch(touched, self.spec, arriving.by)))
-        f2_est = normalized_moment("squares_est", "n_items")
-        self._moments.commit(revised.withColumn("f2_est", f2_est), batch_id)
+        results = {
+            "hour_start": F.timestamp_seconds("hour"),
+            "f2_est": normalized_moment("squares_est", "n_items"),
+        }
+        self._moments.commit(revised.withColumns(results), batch_id)
