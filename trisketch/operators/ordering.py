@@ -13,17 +13,19 @@ from trisketch.sources.scratch import materialize
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``position``, counting from 1 in ``order`` within each ``by`` group (no null keys).
+    """Add ``position``, counting from 1 in ``order`` within each ``by`` group (no null keys)."""
+    return number_sorted(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order), by)
 
-    The rows are sorted into ranges and numbered inside each range. Only the sizes of the ranges,
-    one row per task, pass through a window to become offsets. The sorted rows are written down
-    first, because range bounds come from a sample and must not change between the two readings.
+
+def number_sorted(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`with_position` for rows that are already sorted across and within their partitions.
+
+    The rows are numbered inside each such range. Only the sizes of the ranges, one row per task,
+    pass through a window to become offsets. The sorted rows are written down first, because range
+    bounds come from a sample and must not change between the two readings.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    ).rows
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = materialize(rows.withColumns(places)).rows
     so_far = Window.partitionBy(*by).orderBy("_range")
     offsets = materialize(
         ranges.groupBy(*by, "_range")

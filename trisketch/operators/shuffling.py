@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.edges import end_columns
-from trisketch.operators.ordering import with_position
+from trisketch.operators.ordering import number_sorted
 from trisketch.operators.skew import repeat_rows
 
 
-def shuffle_rows(
+def in_random_order(
     rows: DataFrame, identity: Sequence[str], seed: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a random ``position`` per ``by`` group to rows that ``identity`` tells apart."""
+    """Sort by ``by``, and within each group at random, rows that ``identity`` tells apart."""
+    order = [*by, "_draw", *identity]
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity))
-    return with_position(drawn, ["_draw", *identity], by).drop("_draw")
+    return drawn.repartitionByRange(*order).sortWithinPartitions(*order).drop("_draw")
 
 
 def shuffle_bag(rows: DataFrame, seed: int) -> DataFrame:
@@ -25,7 +26,7 @@ def shuffle_bag(rows: DataFrame, seed: int) -> DataFrame:
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     numbered = repeat_rows(counted, "_copies", "_copy").drop("_copies")
-    return shuffle_rows(numbered, numbered.columns, seed).drop("_copy")
+    return number_sorted(in_random_order(numbered, numbered.columns, seed)).drop("_copy")
 
 
 def shuffle_edges(edges: DataFrame, seed: int) -> DataFrame:

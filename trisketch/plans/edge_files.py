@@ -4,11 +4,13 @@ A job that loads the files refuses each one that has a bad line. It logs that li
 ``output_dir`` also keeps a table there with one row per refused file.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.operators.datasets import EdgeDatasets, load_edge_datasets
-from trisketch.operators.shuffling import shuffle_rows
+from trisketch.operators.ordering import number_sorted
+from trisketch.operators.shuffling import in_random_order
 from trisketch.plans.defaults import COLORINGS, COLORS, SEED, output_folder
 from trisketch.sources import edge_files
 from trisketch.sources.scratch import scratch_path
@@ -54,9 +56,15 @@ def shuffle_edge_files(
 ) -> DataFrame:
     """Write each file anew with its lines in random order, so that order cannot bias estimates."""
     lines = load_table(spark, data_dir, "edge_lines")
-    shuffled = shuffle_rows(lines, ["line_id"], SEED, by=["dataset"])
-    write_datasets(shuffled, output_folder(spark, output_dir), order="position")
-    return shuffled
+    # One sort serves both the files and the positions. Its order is total, and its lineage is kept,
+    # so a part that is lost with an executor comes back the same.
+    shuffled = in_random_order(lines, ["line_id"], SEED, by=["dataset"])
+    shuffled.persist(StorageLevel.DISK_ONLY)
+    try:
+        write_datasets(shuffled, output_folder(spark, output_dir))
+        return number_sorted(shuffled, by=["dataset"])
+    finally:
+        shuffled.unpersist()
 
 
 def compare_triangle_estimators(

@@ -20,12 +20,16 @@ _SUFFIX = ".txt"
 def write_datasets(lines: DataFrame, path: str, order: str | None = None) -> None:
     """Write ``(dataset, line)`` rows to a new folder with one dataset in each subfolder.
 
-    With ``order``, a dataset's parts follow that column. A large dataset is written by many tasks.
+    A dataset's lines follow the column ``order``, or without it stay as they come, which takes no
+    shuffle. A large dataset is written by many tasks.
     """
     named = lines.withColumn("name", _folder_name())
     if order:
-        named = named.repartitionByRange("name", order).sortWithinPartitions("name", order)
-    named.select("name", "line").write.partitionBy("name").text(path)
+        named = named.repartitionByRange("name", order)
+    else:
+        named = named.withColumn("_arrival", F.monotonically_increasing_id())
+    in_order = named.sortWithinPartitions("name", order or "_arrival")
+    in_order.select("name", "line").write.partitionBy("name").text(path)
 
     renamed = lines.select("dataset").where(~F.col("dataset").rlike(_PLAIN_NAME))
     if not renamed.isEmpty():
