@@ -1,7 +1,7 @@
 import hashlib
 import os
 import struct
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -14,6 +14,8 @@ from tests.llm.corpus import assert_clashes_survive, documents, with_clashes
 from trisketch.llm import jobs
 from trisketch.llm.bpe import DEFAULT_FILE, ByteLevelBpe, decode_ids, encode_texts
 from trisketch.llm.bpe_automaton import START, TokenAutomaton
+from trisketch.llm.bpe_batches import Walker, split_words
+from trisketch.llm.words import offsets
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,19 @@ def test_the_automaton_accepts_exactly_what_merging_produces(choices):
             state = None if state is None else automaton.step(state, vocabulary[label])
         assert (state is not None) == (list(sequence) == right)
         assert automaton.encode(b"".join(sequence)) == [vocabulary[label] for label in right]
+    words = [bytes(word) for size in range(1, 9) for word in product(b"ab", repeat=size)]
+    tokens, bounds = Walker(automaton).encode(b"".join(words), offsets([*map(len, words)]))
+    for word, (start, stop) in zip(words, pairwise(bounds), strict=True):
+        assert [every_label[token] for token in tokens[start:stop]] == merged(word, merges)
+
+
+@settings(deadline=None, max_examples=500)
+@given(texts=st.lists(st.text(" \n\xa0\u2003\x1c'strevlmdS1².é語", max_size=12), max_size=8))
+def test_texts_are_split_into_the_words_of_the_library(tokenizer, library, texts):
+    words, bounds = split_words(texts, tokenizer.character_kinds)
+    for text, (start, stop) in zip(texts, pairwise(bounds), strict=True):
+        spans = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert words[start:stop].to_pylist() == [text[a:b].encode() for a, b in spans]
 
 
 def test_odd_texts_encode_and_decode_as_the_library_does(spark, tokenizer, library):

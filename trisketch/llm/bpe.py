@@ -5,6 +5,7 @@ import os
 import re
 import struct
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,32 +13,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
-from tokenizers import Regex
-from tokenizers.normalizers import Replace
 
 from trisketch.llm.bpe_automaton import TokenAutomaton
+from trisketch.llm.bpe_batches import Walker, character_kinds, split_words
 from trisketch.llm.frames import computed, utf8, with_fields
-from trisketch.llm.words import offsets
+from trisketch.llm.words import offsets, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The byte-level split pattern, over letters L, numbers N and white space S.
-_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-# That pattern always cuts here, so the pieces can be split further, and remembered, one by one.
-_BEFORE_WORD = re.compile(r"(?= \S)")
 # The bytes that stand for themselves in a vocabulary file; the others are numbered from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_MEMO_ENTRIES = 250_000
-_MEMO_CHARACTERS = 32
+# A word is encoded once for this many bytes of text, however often it occurs in them.
+_CHUNK_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
 class ByteLevelBpe:
-    """A tokenizer: its automaton, its pattern for words, and the tokens that are matched whole."""
+    """A tokenizer: its automaton, its character classes, and the tokens matched whole."""
 
     automaton: TokenAutomaton
-    split_pattern: str
+    character_kinds: np.ndarray
     special_tokens: dict[str, int]
 
     @classmethod
@@ -63,7 +59,7 @@ class ByteLevelBpe:
             {label(text): token for text, token in model["vocab"].items() if text not in special},
             [(label(left), label(right)) for left, right in pairs],
         )
-        return cls(automaton, _SPLIT.format(**_character_classes()), special)
+        return cls(automaton, character_kinds(), special)
 
     def labels(self) -> list[bytes]:
         """The bytes that each token id stands for."""
@@ -82,11 +78,11 @@ def encode_texts(docs: DataFrame, tokenizer: ByteLevelBpe, packed: bool = False)
     encoder = _Encoder(tokenizer)
 
     def encode(texts: list[bytes]) -> list[tuple]:
-        encoded = [encoder.encode(text.decode(errors="replace")) for text in texts]
+        encoded = encoder.encode([text.decode(errors="replace") for text in texts])
         return [(ids if packed else np.frombuffer(ids, "<i4"), len(ids) // 4) for ids in encoded]
 
     schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return with_fields(docs, computed(encode, schema, utf8()))
+    return with_fields(docs, computed(encode, schema, utf8(), chunk_size=_CHUNK_BYTES))
 
 
 def decode_ids(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
@@ -115,35 +111,33 @@ def decode_ids(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     return with_fields(rows, computed(decode, "decoded string", F.col("ids")))
 
 
-class _Encoder(dict):
-    """One task's encoder, and its bounded memory from short pieces of text to their packed ids."""
+class _Encoder:
+    """Turns a chunk of texts into packed ids."""
 
     def __init__(self, tokenizer: ByteLevelBpe):
-        self._automaton = tokenizer.automaton
-        self._words = re.compile(tokenizer.split_pattern)
-        self._special = tokenizer.special_tokens
+        self._walker = Walker(tokenizer.automaton)
+        self._kinds = tokenizer.character_kinds
+        self._special = {t: struct.pack("<I", i) for t, i in tokenizer.special_tokens.items()}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def encode(self, text: str) -> bytes:
-        ids = []
-        for number, part in enumerate(self._at_special.split(text)):
-            if number % 2:
-                ids.append(struct.pack("<I", self._special[part]))
-            else:
-                ids.extend(map(self.__getitem__, _BEFORE_WORD.split(part)))
-        return b"".join(ids)
-
-    def __missing__(self, piece: str) -> bytes:
-        tokens = []
-        for word in self._words.findall(piece):
-            tokens += self._automaton.encode(word.encode())
-        ids = struct.pack(f"<{len(tokens)}I", *tokens)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(piece) <= _MEMO_CHARACTERS:
-            self[piece] = ids
-        return ids
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self._at_special.split(text) for text in texts]
+        ordinary = iter(self._encode_ordinary([part for parts in split for part in parts[::2]]))
+        return [
+            b"".join(self._special[p] if i % 2 else next(ordinary) for i, p in enumerate(parts))
+            for parts in split
+        ]
+
+    def _encode_ordinary(self, texts: list[str]) -> list[bytes]:
+        words, text_bounds = split_words(texts, self._kinds)
+        numbered = words.dictionary_encode()
+        distinct, which = numbered.dictionary, numbered.indices.to_numpy()
+        bounds = offsets(pc.binary_length(distinct).to_numpy())
+        tokens, bounds = self._walker.encode(b"".join(distinct.to_numpy(False)), bounds)
+        counts = np.diff(bounds)[which]
+        ids = tokens.astype("<u4")[ranges(bounds[which], counts)]
+        return [ids[a:b].tobytes() for a, b in pairwise(offsets(counts)[text_bounds].tolist())]
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -159,16 +153,3 @@ def _require_plain_byte_level(spec: dict) -> None:
         or any(token[edge] for token in spec["added_tokens"] for edge in edges)
     ):
         raise ValueError("only byte-level BPE without a normalizer or other options is supported")
-
-
-def _character_classes() -> dict[str, str]:
-    """The pattern's classes as the ``tokenizers`` library sees them. Other regex engines follow
-    other Unicode versions, and would split differently around recently assigned characters."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    classes = {}
-    for name, others in {"L": r"\P{L}+", "N": r"\P{N}+", "S": r"\S+"}.items():
-        members = Replace(Regex(others), "").normalize_str(characters)
-        points = np.frombuffer(members.encode("utf-32-le"), "<u4")
-        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-        classes[name] = "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
-    return classes

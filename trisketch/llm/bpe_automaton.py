@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 START = 0
-_NO_TOKEN = -1
+NO_TOKEN = -1
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class TokenAutomaton:
         for label, token in vocabulary.items():
             labels[token] = label
         longest = _longest_tokens({labels[token]: token for token in usable})
-        shorter = [longest.get(label[:-1], _NO_TOKEN) for label in labels]
+        shorter = [longest.get(label[:-1], NO_TOKEN) for label in labels]
         reached = {state: number for number, state in enumerate(sorted({START, *targets}))}
         targets = [reached[state] for state in targets]
         return cls(labels, targets, columns, [gaps[state] for state in reached], longest, shorter)
@@ -97,7 +97,7 @@ class TokenAutomaton:
                 end += 1
             token = longest[word[position : end - 1]]
             while path and bisect_right(gaps[targets[path[-1]]], columns[token]) % 2:
-                while shorter[token] == _NO_TOKEN:
+                while shorter[token] == NO_TOKEN:
                     token = path.pop()
                     position -= len(labels[token])
                 token = shorter[token]
@@ -116,7 +116,7 @@ def _with_gap(row: array, start: int, stop: int) -> array:
 def _longest_tokens(tokens: dict[bytes, int]) -> dict[bytes, int]:
     longest = {}
     for label in tokens:
-        best = _NO_TOKEN
+        best = NO_TOKEN
         for end in range(1, len(label) + 1):
             best = longest[label[:end]] = tokens.get(label[:end], best)
     return longest

@@ -51,7 +51,13 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame, table_rows: int)
     return lookup(boxed(rows, key=key), table, ["key"], "left", table_rows=table_rows)
 
 
-def computed(function: Callable[..., list], schema: str, data: Column, *more: Column) -> Column:
+def computed(
+    function: Callable[..., list],
+    schema: str,
+    data: Column,
+    *more: Column,
+    chunk_size: int = _CHUNK_BYTES,
+) -> Column:
     """A struct column that ``function`` computes in Python, one small chunk of rows at a time.
 
     It gets a list of values for ``data``, a column of bytes or arrays, and for each of ``more``.
@@ -64,7 +70,7 @@ def computed(function: Callable[..., list], schema: str, data: Column, *more: Co
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for chunk in chunks(columns[0]):
+            for chunk in chunks(columns[0], chunk_size):
                 results = function(*(column[chunk].to_pylist() for column in columns))
                 yield pa.array(results, arrow_struct)
 
