@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tests.helpers import table_rows
+from tests.helpers import final_plan, table_rows
 from tests.llm.corpus import assert_clashes_survive, documents, prose, text, with_clashes
 from trisketch.llm import jobs
 from trisketch.llm.decontamination import (
@@ -91,6 +91,13 @@ def test_wording_that_items_share_counts_for_less(spark):
     assert dict(result) == {1: [], 2: [7]}
 
 
+def test_a_benchmark_of_one_block_moves_no_text(spark, tight_limits):
+    item = text(prose(1, 20))
+    docs = documents(spark, [(i, item if i % 2 else "clean") for i in range(50)])
+    clean = drop_contaminated(docs, benchmark(spark, [(1, item)]))
+    assert "Exchange" not in final_plan(clean) and clean.count() == 25
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "a b c d e")]).selectExpr("*", "true AS contaminated")
     assert drop_contaminated(docs, benchmark(spark, [])).collect() == docs.collect()

@@ -3,21 +3,31 @@
 Item lengths are rounded down to a ladder of sizes, each a quarter more than the last, and a window
 of each size slides over every position of every document. A multi-index lookup returns all item
 windows within a Hamming radius. Each is then verified by the exact weighted Jaccard similarity
-between the whole item and the passage around the window. The corpus is scanned, never shuffled.
+between the whole item and the passage around the window. A benchmark of one block costs one scan
+of the corpus and no join; only what further blocks find is joined back to the documents.
 """
 
 import math
 import string
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.errors import require_positive
-from trisketch.llm.frames import checkpoint, computed, document_key, unboxed, utf8, with_lookup
+from trisketch.llm.frames import (
+    boxed,
+    checkpoint,
+    computed,
+    document_key,
+    unboxed,
+    utf8,
+    with_lookup,
+)
 from trisketch.llm.hamming import MAX_RADIUS, HammingIndex
 from trisketch.llm.words import Hashed, hash_words, shingles
 from trisketch.operators.skew import lookup
@@ -62,25 +72,14 @@ def find_leaks(
     a document of just those words. Null and repeated ids are carried along, and rows are judged by
     their text alone. An empty benchmark contaminates nothing.
     """
-    found = [
-        checkpoint(
-            docs.select(
-                document_key().alias("key"),
-                computed(index.leaks, f"leaks array<{_LEAK}>", utf8()).alias("found"),
-            ).selectExpr("key", "explode(found.leaks) AS leak")
-        )
-        for index in _item_indexes(benchmark, search)
-    ]
-    by_document = (
-        reduce(DataFrame.union, [table.rows for table in found])
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_set("leak")).alias("leaks"))
-    )
-    return unboxed(
-        with_lookup(docs, document_key(), by_document, sum(table.count for table in found)),
-        contaminated=F.col("leaks").isNotNull(),
-        leaks=F.coalesce("leaks", F.array()),
+    indexes = _item_indexes(benchmark, search)
+    in_first_block = _leaks_in(next(indexes), "row.text")
+    judged = (
+        _with_joined_leaks(docs, indexes)
+        .withColumn("found", in_first_block)
+        .withColumn("leaks", F.array_sort(F.array_union("found.leaks", "leaks")))
     )
+    return unboxed(judged, contaminated=F.size("leaks") > 0, leaks=F.col("leaks"))
 
 
 def drop_contaminated(
@@ -112,6 +111,31 @@ def window_fingerprints(values: np.ndarray, sizes: list[int]) -> dict[int, np.nd
     }
 
 
+def _leaks_in(index: "_ItemIndex", text: str) -> Column:
+    return computed(index.leaks, f"leaks array<{_LEAK}>", utf8(text))
+
+
+def _with_joined_leaks(docs: DataFrame, indexes: Iterable["_ItemIndex"]) -> DataFrame:
+    """The boxed ``docs`` with the ``leaks`` of any number of blocks, searched one at a time."""
+    found = [
+        checkpoint(
+            docs.select(
+                document_key().alias("key"), _leaks_in(index, "text").alias("found")
+            ).selectExpr("key", "explode(found.leaks) AS leak")
+        )
+        for index in indexes
+    ]
+    if not (n_found := sum(table.count for table in found)):
+        return boxed(docs, leaks=F.array())
+    by_document = (
+        reduce(DataFrame.union, [table.rows for table in found])
+        .groupBy("key")
+        .agg(F.collect_set("leak").alias("leaks"))
+    )
+    joined = with_lookup(docs, document_key(), by_document, n_found)
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
 def _shingled(texts: list[bytes], width: int) -> Hashed:
     split = [text.translate(_FOLD).split() for text in texts]
     padded = [words + [b""] * (width - len(words)) if words else [] for words in split]
