@@ -66,7 +66,7 @@ def find_leaks(
 
     Case and ASCII punctuation are ignored. A shingle weighs its count times its inverse frequency
     among the items, so that wording which many items share counts for less. Of equally good
-    passages the first is named.
+    passages a literal quote is named before any other, and then the first.
 
     Null and empty texts match nothing, on either side. An item shorter than a shingle matches only
     a document of just those words. Null and repeated ids are carried along, and rows are judged by
@@ -188,9 +188,21 @@ class _Item:
         found = Counter(passage)
         return self._weigh(found & self.counts) / self._weigh(found | self.counts)
 
-    def best_passage(self, text: np.ndarray, aligned: int) -> tuple[float, int, int]:
-        """``(similarity, start, stop)`` for the item laid over ``text`` from position ``aligned``,
-        or for the stretch richest in its shingles nearby, which allows for insertions and cuts."""
+    def best_passage(self, text: np.ndarray, starts: set[int]) -> tuple[float, int, int]:
+        """``(similarity, start, stop)`` for the best passage of ``text`` around any of ``starts``.
+
+        One quote makes many starts. If it is literal nothing can beat it, and none is weighed.
+        """
+        size, literal = len(self.shingles), self.shingles.tobytes()
+        for start in sorted(starts):
+            if start >= 0 and text[start : start + size].tobytes() == literal:
+                return 1.0, start, start + size
+        passages = (self._passage_around(text, start) for start in starts)
+        return min(passages, key=lambda passage: (-passage[0], *passage[1:]))
+
+    def _passage_around(self, text: np.ndarray, aligned: int) -> tuple[float, int, int]:
+        """The item laid over ``text`` from position ``aligned``, or the stretch richest in its
+        shingles nearby, which allows for insertions and cuts."""
         size = len(self.shingles)
         low = max(aligned - size // 4, 0)
         nearby = text[low : aligned + size + size // 4].tolist()
@@ -225,16 +237,15 @@ class _ItemIndex:
     def leaks(self, texts: list[bytes]) -> list[tuple]:
         """Per text, the verified leaks."""
         hashed = _shingled(texts, self._search.shingle_words)
-        best = [{} for _ in texts]
-        for row, item, aligned in set(self._candidates(hashed)):
-            similarity, start, stop = item.best_passage(hashed.of(row), aligned)
+        starts = defaultdict(set)
+        for row, item, aligned in self._candidates(hashed):
+            starts[row, item].add(aligned)
+        found, tail = [[] for _ in texts], self._search.shingle_words - 1
+        for (row, item), places in starts.items():
+            similarity, start, stop = item.best_passage(hashed.of(row), places)
             if similarity >= self._search.threshold:
-                ranked = (-similarity, start, stop + self._search.shingle_words - 1)
-                best[row][item] = min(ranked, best[row].get(item, ranked))
-        return [
-            ([(item.item_id, start, stop, -cost) for item, (cost, start, stop) in found.items()],)
-            for found in best
-        ]
+                found[row].append((item.item_id, start, stop + tail, similarity))
+        return [(leaks,) for leaks in found]
 
     def _candidates(self, hashed: Hashed):
         """``(row, item, position)``: where in a text an item would start, by its near windows."""
