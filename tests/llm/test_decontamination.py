@@ -1,3 +1,5 @@
+import unicodedata
+
 import numpy as np
 import pytest
 
@@ -72,6 +74,30 @@ def test_quotes_are_found_among_odd_rows(spark, tight_limits, block_shingles):
     assert_clashes_survive(result)
 
 
+def test_quotes_are_found_however_they_are_capitalized_or_typeset(spark):
+    # The items, and the damage done to their quotes, are made up for the test.
+    items = [
+        "L'été dernier, où était passée la clé de l'école?",
+        "Wie groß ist die Straße, über die Bären laufen?",
+        "Где стоит самый высокий маяк этого острова?",
+        "Ποιος ταΐζει τους γλάρους κάθε πρωί στο λιμάνι;",
+    ]
+    changes = [
+        str.upper,
+        lambda item: unicodedata.normalize("NFD", item),
+        lambda item: "«" + item.replace("'", "’").replace(",", " —") + "»",
+        lambda item: item.replace(" ", "\N{NO-BREAK SPACE}"),
+        "\N{SOFT HYPHEN}".join,
+    ]
+    rows = [(i, f"before {change(q)} after") for i, q in enumerate(items) for change in changes]
+    rows.append((None, "Wie größ ist die Sträße, uber die Baren laufen?"))
+    docs = documents(spark, rows).union(spark.sql("SELECT null, string(unhex('41FFC3'))"))
+    result = find_leaks(docs, benchmark(spark, enumerate(items))).select("doc_id", "leaks")
+    for doc_id, leaks in result.collect():
+        expected = [] if doc_id is None else [(doc_id, 1, 1.0)]
+        assert [(leak.item_id, leak.start, leak.similarity) for leak in leaks] == expected
+
+
 def test_edited_quotes_at_the_threshold_are_recalled(spark):
     # One changed word in 50 to 59 leaves a similarity of 0.80 to 0.83.
     items = [prose(i, 50 + i % 10) for i in range(200)]
@@ -107,7 +133,7 @@ def test_empty_tables(spark):
 def test_sample_corpus(spark, medium_dir):
     items = table_rows(medium_dir, "benchmark", "item_id", "text")
     expected = {
-        doc_id: sorted(item_id for item_id, item in items if item in content)
+        doc_id: sorted(item_id for item_id, item in items if item.lower() in content.lower())
         for doc_id, content in table_rows(medium_dir, "documents", "doc_id", "text")
     }
     found = jobs.benchmark_leaks(spark, medium_dir).select("doc_id", "leaks.item_id")

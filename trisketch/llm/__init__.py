@@ -4,6 +4,7 @@ Nothing else in the library imports this subpackage. Its operators share these c
 
 - Documents have an integer ``doc_id`` and a ``text``. A null text counts as empty.
 - A word is a run of anything but ASCII white space, and lower-casing touches only A to Z.
+  Decontamination alone goes further, because a missed leak costs more than a missed copy.
 - Other columns pass through. One that has the name of a result column is replaced by it.
 """
 

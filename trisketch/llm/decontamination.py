@@ -9,6 +9,7 @@ of the corpus and no join; only what further blocks find is joined back to the d
 
 import math
 import string
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ from trisketch.llm.hamming import MAX_RADIUS, HammingIndex
 from trisketch.llm.words import Hashed, hash_words, shingles
 from trisketch.operators.skew import lookup
 
+_ASCII = bytes(range(128))
 _PUNCTUATION = string.punctuation.encode()
 _FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + _PUNCTUATION,
@@ -64,9 +66,10 @@ def find_leaks(
     """Add ``contaminated`` and ``leaks``: for each item of ``benchmark (item_id, text)`` that the
     text quotes, the best passage as ``(item_id, start, stop, similarity)``, counted in words.
 
-    Case and ASCII punctuation are ignored. A shingle weighs its count times its inverse frequency
-    among the items, so that wording which many items share counts for less. Of equally good
-    passages a literal quote is named before any other, and then the first.
+    Case, punctuation, invisible characters and Unicode composition are ignored in every script. A
+    shingle weighs its count times its inverse frequency among the items, so that wording which many
+    items share counts for less. Of equally good passages a literal quote is named before any other,
+    and then the first.
 
     Null and empty texts match nothing, on either side. An item shorter than a shingle matches only
     a document of just those words. Null and repeated ids are carried along, and rows are judged by
@@ -136,8 +139,20 @@ def _with_joined_leaks(docs: DataFrame, indexes: Iterable["_ItemIndex"]) -> Data
     return joined.withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
+def _plain_words(text: bytes) -> list[bytes]:
+    """The words of a text, whichever way it was capitalized, typeset or composed."""
+    if not text.isascii():
+        folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+        text = unicodedata.normalize("NFKC", folded).encode()
+        for character in set(text.translate(None, _ASCII).decode()):
+            category = unicodedata.category(character)
+            if category.startswith(("P", "Z", "Cf")):
+                text = text.replace(character.encode(), b"" if category == "Cf" else b" ")
+    return text.translate(_FOLD).split()
+
+
 def _shingled(texts: list[bytes], width: int) -> Hashed:
-    split = [text.translate(_FOLD).split() for text in texts]
+    split = map(_plain_words, texts)
     padded = [words + [b""] * (width - len(words)) if words else [] for words in split]
     return shingles(hash_words(padded), width)
 
