@@ -116,3 +116,12 @@ def test_sample_corpus(spark, sample_dir, library):
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
     assert sorted(jobs.token_digests(spark, sample_dir).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_only_invalid_utf8_fails_the_round_trip(spark, tokenizer, packed):
+    # The last text is corrupted on purpose.
+    docs = documents(spark, enumerate([None, "", "né <|endoftext|> 🙂\n", "long " * 50_000]))
+    docs = docs.union(spark.sql("SELECT 4, string(unhex('41FFC3'))"))
+    result = encode_texts(docs, tokenizer, packed, verify=True).select("doc_id", "round_trip")
+    assert dict(result.collect()) == {0: True, 1: True, 2: True, 3: True, 4: False}

@@ -68,20 +68,32 @@ class ByteLevelBpe:
         return [labels.get(token, b"") for token in range(max(labels) + 1)]
 
 
-def encode_texts(docs: DataFrame, tokenizer: ByteLevelBpe, packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: ByteLevelBpe, packed: bool = False, verify: bool = False
+) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, and ``n_tokens``. Nothing is shuffled.
 
     ``ids`` is an array, or if ``packed``, bytes that hold little-endian unsigned 32-bit integers.
+    With ``verify``, the same task decodes them again and adds ``round_trip``: whether that gives
+    back the text byte for byte.
+
     A null or empty text has no tokens, a special token's string becomes that token, and invalid
-    UTF-8 becomes U+FFFD. Rows are encoded independently, whatever their other columns hold.
+    UTF-8 becomes U+FFFD, which fails the round trip. Rows are encoded independently, whatever their
+    other columns hold.
     """
     encoder = _Encoder(tokenizer)
+    decoder = _Decoder(tokenizer) if verify else None
 
     def encode(texts: list[bytes]) -> list[tuple]:
         encoded = encoder.encode([text.decode(errors="replace") for text in texts])
-        return [(ids if packed else np.frombuffer(ids, "<i4"), len(ids) // 4) for ids in encoded]
+        arrays = [np.frombuffer(ids, "<i4") for ids in encoded]
+        columns = [encoded if packed else arrays, map(len, arrays)]
+        if decoder:
+            columns.append([back == text for back, text in zip(decoder.decode(arrays), texts)])
+        return list(zip(*columns))
 
     schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    schema += ", round_trip boolean" if verify else ""
     return with_fields(docs, computed(encode, schema, utf8(), chunk_size=_CHUNK_BYTES))
 
 
@@ -91,8 +103,7 @@ def decode_ids(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     Special tokens are written out. Null and unknown ids give nothing, null ``ids`` give an empty
     text, and bytes that are not UTF-8 give U+FFFD.
     """
-    labels = pa.array([*tokenizer.labels(), b""], pa.large_binary())
-    unknown = len(labels) - 1
+    decoder = _Decoder(tokenizer)
     packed = isinstance(rows.select("ids").schema[0].dataType, BinaryType)
 
     def as_array(ids: bytes | list | None) -> np.ndarray:
@@ -101,16 +112,25 @@ def decode_ids(rows: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
         return np.array([token for token in ids or () if token is not None], np.int64)
 
     def decode(sequences: list) -> list[tuple]:
-        arrays = [as_array(ids) for ids in sequences]
-        tokens = np.concatenate(arrays)
-        emitted = labels.take(np.where((tokens >= 0) & (tokens < unknown), tokens, unknown))
-        by_row = pa.LargeListArray.from_arrays(offsets([len(ids) for ids in arrays]), emitted)
-        texts = pc.binary_join(by_row, pa.scalar(b"", pa.large_binary())).to_pylist()
+        texts = decoder.decode([as_array(ids) for ids in sequences])
         return [(text.decode(errors="replace"),) for text in texts]
 
     return with_fields(rows, computed(decode, "decoded string", F.col("ids")))
 
 
+class _Decoder:
+    """Turns a chunk of id arrays into bytes, by emitting the label of each arc."""
+
+    def __init__(self, tokenizer: ByteLevelBpe):
+        self._labels = pa.array([*tokenizer.labels(), b""], pa.large_binary())
+
+    def decode(self, arrays: list[np.ndarray]) -> list[bytes]:
+        tokens, unknown = np.concatenate(arrays), len(self._labels) - 1
+        emitted = self._labels.take(np.where((tokens >= 0) & (tokens < unknown), tokens, unknown))
+        by_row = pa.LargeListArray.from_arrays(offsets([len(ids) for ids in arrays]), emitted)
+        return pc.binary_join(by_row, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+
 class _Encoder:
     """Turns a chunk of texts into packed ids."""
 
