@@ -5,6 +5,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 those are called. An empty table stays empty, and a repeated row shares the fate of its twin.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,10 @@ from trisketch.llm.frames import boxed, unboxed
 from trisketch.llm.jobs import read_table
 from trisketch.llm.line_runs import remove_repeated_lines
 from trisketch.llm.simhash import drop_near_duplicates
+from trisketch.session import build_session
+from trisketch.sources.paths import SharedPath
 from trisketch.sources.scratch import scratch_path, scratch_scope, write_table
+from trisketch.stores.pinned import pin_settings
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +54,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's token ``ids`` and ``n_tokens``; a null or empty text has none."""
-    return encode_texts(docs, ByteLevelBpe.from_file())
+    """Add each text's token ``ids``, ``n_tokens``, and ``round_trip``: whether decoding the ids
+    gives the text back. A null or empty text has no tokens, and counts as given back."""
+    return encode_texts(docs, ByteLevelBpe.from_file(), verify=True)
 
 
 STAGES = [
@@ -76,3 +83,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         docs, previous = written.rows, written
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """:func:`run`, keeping every stage's table under ``output_dir``.
+
+    A stage is finished once its receipt ``<stage>.json`` names its folder and counts its documents.
+    A second call skips the finished stages and never reads what a crash left half written. Another
+    ``sf_dir`` is refused, but tables that changed in place are not noticed.
+    """
+    folder = SharedPath(spark, output_dir)
+    pin_settings(folder, {"input": str(SharedPath(spark, sf_dir)), "stages": list(dict(STAGES))})
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        receipt = folder / f"{name}.json"
+        if not receipt.exists():
+            with scratch_scope():
+                written = write_table(stage(spark, docs, sf_dir), folder.new_child(name))
+            receipt.create_json({"folder": written.path.name, "documents": written.count})
+        docs = spark.read.parquet(str(folder / receipt.read_json()["folder"]))
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept, and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets a table per stage; give it again to resume")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run_resumably(spark, args.data_dir, args.output_dir)
+    folder = SharedPath(spark, args.output_dir)
+    for name, _ in STAGES:
+        receipt = (folder / f"{name}.json").read_json()
+        print(f"{name}: {receipt['documents']} documents in {folder / receipt['folder']}")
+
+
+if __name__ == "__main__":
+    main()

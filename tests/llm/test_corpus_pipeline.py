@@ -1,11 +1,14 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import assert_clashes_survive, documents, prose, text, with_clashes
+from trisketch.errors import SettingsMismatch
 from trisketch.llm.bpe import DEFAULT_FILE
 from trisketch.sources.tables import summary_table
 
@@ -47,16 +50,40 @@ def data_dir(spark, tmp_path_factory):
 def test_each_stage_takes_effect(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir).sort("doc_id")
     given = spark.read.parquet(f"{data_dir}/documents.parquet")
-    assert result.dtypes == [*given.dtypes, ("ids", "array<int>"), ("n_tokens", "bigint")]
+    added = [("ids", "array<int>"), ("n_tokens", "bigint"), ("round_trip", "boolean")]
+    assert result.dtypes == given.dtypes + added
     rows = result.collect()
     assert [row.doc_id for row in rows] == [None, 0, *range(12), 40, 41, 50]
     assert [row.doc_id for row in rows if FOOTER in row.text] == [40]
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE))
     for row in rows:
         assert (row.ids, row.n_chars) == (library.encode(row.text).ids, len(row.text))
+        assert row.round_trip
     assert_clashes_survive(rows)
 
 
+def test_a_crashed_run_resumes_at_its_stage(spark, data_dir, tmp_path, monkeypatch, capsys):
+    def crash(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("lost")).cast("string"))
+
+    stages = corpus_pipeline.STAGES
+    crashing = [(name, crash) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + crashing[2:])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run_resumably(spark, data_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", crashing[:2] + stages[2:])
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    kept = re.findall(r"^\w+: (\d+) documents", capsys.readouterr().out, re.MULTILINE)
+    assert kept == ["20", "19", "18", "17", "17"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", crashing)
+    result = corpus_pipeline.run_resumably(spark, data_dir, str(tmp_path)).sort("doc_id")
+    assert [row.doc_id for row in result.collect()] == [None, 0, *range(12), 40, 41, 50]
+    with pytest.raises(SettingsMismatch, match="input"):
+        corpus_pipeline.run_resumably(spark, f"{data_dir}/other", str(tmp_path))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]], ids=["none", "blank"])
 def test_stages_take_tables_without_text(spark, data_dir, rows):
     docs = documents(spark, rows)
