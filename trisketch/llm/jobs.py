@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.bpe import ByteLevelBpe, decode_ids, encode_texts
+from trisketch.llm.chat import format_conversations
 from trisketch.llm.decision_list import apply_quality_rules, fit_quality_rules
 from trisketch.llm.decontamination import find_leaks
 from trisketch.llm.extraction import extract_text, fit_extractor
@@ -61,6 +62,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(_texts(spark, data_dir), benchmark).drop("text")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, in segments, with its loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near copies."""
     components = simhash_components(_texts(spark, data_dir))
