@@ -89,6 +89,12 @@ def test_a_similar_passage_is_found_across_the_widest_gap_of_a_dissimilar_region
     assert [*similar_passages(own, source, 0, np.inf, 46, 0.8)] == [(105, 185, 105, 185, 74 / 86)]
 
 
+def test_new_text_between_two_stutters_is_no_copy_of_itself():
+    own = np.array([0] * 60 + [*range(1, 100)] + [100] * 60, np.uint64)
+    found = [passage[:2] for passage in similar_passages(own, own, -1, 0, 46, 0.8)]
+    assert set(found) == {(1, 60), (160, 219)}
+
+
 def test_a_repeat_is_found_whatever_part_of_it_has_an_earlier_source(spark):
     rows = []
     for number in range(80):
@@ -99,6 +105,46 @@ def test_a_repeat_is_found_whatever_part_of_it_has_an_earlier_source(spark):
     assert sorted(row.doc_id for row in result.where("text = ''").collect()) == [*range(2, 240, 3)]
 
 
+def behind_partial_holders(n_words, n_cases, edited):
+    """Per case: two texts with a half of a passage each, the passage, and its copy."""
+    rows = []
+    for case in range(n_cases):
+        seed, middle = 1000 * n_words + case, n_words // 2
+        passage, around = prose(seed, n_words), prose(f"around {seed}", 120)
+        copy = [*passage[:middle], "edit", *passage[middle + 1 :]] if edited else passage
+        texts = [
+            text(around[:30], passage[: middle + 2]),
+            text(passage[middle - 2 :], around[30:60]),
+            text(around[60:75], passage, around[75:90]),
+            text(around[90:105], copy, around[105:]),
+        ]
+        rows += enumerate(texts, 4 * seed)
+    return rows
+
+
+def test_copies_go_although_earlier_texts_hold_their_halves(spark):
+    rows = behind_partial_holders(55, 40, False) + behind_partial_holders(70, 40, True)
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    assert_sound_and_complete(result, rows)
+    removed = {row.doc_id: row.n_removed_words for row in result if row.passages}
+    assert removed == {doc_id: doc_id // 4000 for doc_id, _ in rows[3::4]}
+
+
+def test_a_near_copy_is_found_behind_many_dissimilar_holders(spark, tight_limits):
+    passage = prose(1, 80)
+    parts = passage[:46], passage[34:]
+    rows = [
+        (i, text(prose(100 + i, 9), [f"a{i // 4}"], parts[i % 2], prose(300 + i, 9)))
+        for i in range(120)
+    ]
+    edited = text(passage[:40], ["edit"], passage[41:])
+    rows += [(200, text(passage)), (201, edited)]
+    other_version = (201, text(prose(2, 80)))
+    result = remove_repeated_passages(documents(spark, [*rows, other_version])).collect()
+    cut = [(row.doc_id, row.text, row.passages[0].source_id) for row in result if row.passages]
+    assert cut == [(201, "", 200)]
+
+
 def test_odd_rows_and_a_passage_in_most_documents(spark, tight_limits):
     passage, twice = prose(1, 60), (70, text(prose(2, 90)))
     rows = [(i, text(prose(100 + i, 15), passage)) for i in range(60)]

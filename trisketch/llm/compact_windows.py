@@ -8,7 +8,7 @@ matter, and a text has about two of those per stretch length.
 A window is given by its ``center`` and by the ``first`` and ``last`` start of a stretch in it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -17,7 +17,7 @@ from trisketch.llm.words import Hashed, mix
 Columns = dict[str, np.ndarray]
 
 # Positions of different texts are put on one axis, this far apart.
-_APART = 1 << 32
+APART = 1 << 32
 
 
 def compact_windows(shingles: Hashed, stretch: int, seed: int) -> Columns:
@@ -47,26 +47,6 @@ def compact_windows(shingles: Hashed, stretch: int, seed: int) -> Columns:
     return {"row": row, "minhash": hashes[opens].view(np.int64), **within_text}
 
 
-def signatures(windows: Columns, n_hashes: int, min_votes: int) -> Columns:
-    """Intersect the windows of all hash functions. The result has the form of windows again, with
-    one ``minhash`` for the whole signature that their stretches share.
-
-    A window with just two ``holders`` cannot point past a literal copy, so stretches that have
-    ``min_votes`` such windows need no signature.
-    """
-    ids, row = np.unique(windows["doc_id"], return_inverse=True)
-    cuts, low, high, votes = _overlaps(row, windows)
-    steps = np.zeros(len(cuts), np.int64)
-    np.add.at(steps, low, windows["minhash"])
-    np.subtract.at(steps, high, windows["minhash"])
-    paired = windows["holders"] == 2
-    sure = np.cumsum(np.bincount(low, paired, len(cuts)) - np.bincount(high, paired, len(cuts)))
-    whole = np.flatnonzero((votes >= n_hashes) & (sure < min_votes))
-    row, first = np.divmod(cuts[whole], _APART)
-    places = {"center": first, "first": first, "last": cuts[whole + 1] % _APART - 1}
-    return {"doc_id": ids[row], "minhash": np.cumsum(steps)[whole], **places}
-
-
 def candidate_regions(windows: Columns, stretch: int, min_votes: int) -> Columns:
     """Join the intervals of the windows that a document shares with the same source.
 
@@ -76,16 +56,16 @@ def candidate_regions(windows: Columns, stretch: int, min_votes: int) -> Columns
     """
     order = np.lexsort([windows[name] for name in ("minhash", "first", "source_id", "doc_id")])
     windows = {name: column[order] for name, column in windows.items()}
-    pair = np.cumsum(_differs(windows["doc_id"]) | _differs(windows["source_id"]))
-    _, low, high, votes = _overlaps(pair, windows)
+    pair = np.cumsum(differs(windows["doc_id"]) | differs(windows["source_id"]))
+    _, low, high, votes = overlaps(pair, windows)
     enough = np.append(0, np.cumsum(votes >= min_votes))
     joined = enough[high] > enough[low]
 
     windows = {name: column[joined] for name, column in windows.items()}
-    axis, shift = pair[joined] * _APART, windows["source_center"] - windows["center"]
+    axis, shift = pair[joined] * APART, windows["source_center"] - windows["center"]
     reach = np.roll(np.maximum.accumulate(axis + windows["last"]), 1) + stretch
     jumps = np.abs(shift - np.roll(shift, 1)) > stretch
-    heads = np.flatnonzero(_differs(axis) | (axis + windows["first"] > reach) | jumps)
+    heads = np.flatnonzero(differs(axis) | (axis + windows["first"] > reach) | jumps)
     start, stop = windows["first"][heads], np.maximum.reduceat(windows["last"], heads) + stretch
     return {
         "doc_id": windows["doc_id"][heads],
@@ -99,7 +79,13 @@ def candidate_regions(windows: Columns, stretch: int, min_votes: int) -> Columns
 
 
 def similar_passages(
-    own: np.ndarray, source: np.ndarray, shift: int, limit: float, stretch: int, threshold: float
+    own: np.ndarray,
+    source: np.ndarray,
+    shift: int,
+    limit: float,
+    stretch: int,
+    threshold: float,
+    wanted: Callable[[int, int], bool] = lambda start, stop: True,
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Verify a candidate: ``(start, stop, source_start, source_stop, similarity)`` for passages of
     ``own`` whose shingle set has at least ``threshold`` Jaccard similarity to one of ``source``.
@@ -107,34 +93,46 @@ def similar_passages(
     Shingle ``i`` is matched to its occurrence nearest to ``i + shift`` among those before ``i +
     limit``. Passages run from match to match, and may overlap. The longest spans with enough
     matches are tried, and the whole; one that fails is cut at its widest gap and tried in halves.
+    A span that is not ``wanted`` is skipped with all its parts.
     """
-    kinds = np.unique(np.concatenate((own, source)), return_inverse=True)[1] * _APART
+    kinds = np.unique(np.concatenate((own, source)), return_inverse=True)[1]
+    sides = kinds[: len(own)], kinds[len(own) :]
+    recurrences = len(kinds) - sum(np.count_nonzero(np.bincount(side)) for side in sides)
+    kinds = kinds * APART
     occurrences = np.sort(np.append(kinds[len(own) :] + np.arange(len(source)), [-1, 2**62]))
     kinds, places = kinds[: len(own)], np.arange(len(own))
     after = np.searchsorted(occurrences, kinds + np.maximum(places + shift, 0))
     options = occurrences[np.stack((after - 1, after))] - kinds
     valid = (options >= 0) & (options < np.minimum(len(source), places + limit))
-    nearest = np.where(valid, np.abs(options - places - shift), _APART).argmin(axis=0)
+    nearest = np.where(valid, np.abs(options - places - shift), APART).argmin(axis=0)
     matched = valid.any(axis=0)
     if not matched.any():
         return
     matches = np.stack((places, options[nearest, places]))[:, matched]
     pending = [*dict.fromkeys([(0, matches.shape[1]), *_dense_spans(*matches, stretch, threshold)])]
+    gaps = (np.diff(matches[0]) + np.abs(np.diff(matches[1]) - 1)).tolist()
+    here, there = matches.tolist()
     while pending:
         begin, end = pending.pop()
-        here, there = matches[:, begin:end]
-        start, stop, low, high = int(here[0]), int(here[-1]) + 1, int(there.min()), int(there.max())
-        if stop - start < stretch:
+        start, stop = here[begin], here[end - 1] + 1
+        if stop - start < stretch or not wanted(start, stop):
             continue
-        ours, theirs = set(own[start:stop].tolist()), set(source[low : high + 1].tolist())
-        common = len(ours & theirs)
-        if (similarity := common / (len(ours) + len(theirs) - common)) >= threshold:
-            yield start, stop, low, high + 1, similarity
-        else:
-            gaps = np.diff(here) + np.abs(np.diff(there) - 1)
-            widest = np.flatnonzero(gaps == gaps.max())
-            cut = begin + widest[len(widest) // 2] + 1
-            pending += [(begin, cut), (cut, end)]
+        low, high = min(there[begin:end]), max(there[begin:end]) + 1
+        fewest = max(stop - start + high - low - recurrences - (end - begin), 1)
+        if (end - begin) / fewest >= threshold:
+            ours, theirs = set(own[start:stop].tolist()), set(source[low:high].tolist())
+            common = copied = len(ours & theirs)
+            # Where a passage overlaps its source, a shingle must not count as a copy of itself.
+            if high - start > limit:
+                copied = len(set(own[here[begin:end]].tolist()))
+            if copied / (total := len(ours) + len(theirs) - common) >= threshold:
+                yield start, stop, low, high, common / total
+                continue
+        within = gaps[begin : end - 1]
+        widest, cut = max(within), 0
+        for _ in range(within.count(widest) // 2 + 1):
+            cut = within.index(widest, cut) + 1
+        pending += [(begin, begin + cut), (begin + cut, end)]
 
 
 def _dense_spans(here: np.ndarray, there: np.ndarray, stretch: int, threshold: float) -> list:
@@ -146,7 +144,7 @@ def _dense_spans(here: np.ndarray, there: np.ndarray, stretch: int, threshold: f
     ends = len(here) - np.searchsorted(best_from_the_end, balance - (1 - threshold))
     begins = np.flatnonzero(here[ends - 1] - here + 1 >= stretch)
     spans = []
-    for begin in begins[_differs(np.maximum.accumulate(ends[begins]))].tolist():
+    for begin in begins[differs(np.maximum.accumulate(ends[begins]))].tolist():
         if len(spans) > 1 and begin < spans[-2][1]:
             spans.pop()
         spans.append((begin, int(ends[begin])))
@@ -171,16 +169,16 @@ def _nearest_smaller(values: np.ndarray, direction: int) -> np.ndarray:
     return pointers
 
 
-def _overlaps(group: np.ndarray, windows: Columns) -> tuple[np.ndarray, ...]:
+def overlaps(group: np.ndarray, windows: Columns) -> tuple[np.ndarray, ...]:
     """Sweep over each group's windows: the sorted cuts, each window's range of cuts, and the
     number of windows that are open from each cut to the next."""
-    ends = group * _APART + np.stack((windows["first"], windows["last"] + 1))
+    ends = group * APART + np.stack((windows["first"], windows["last"] + 1))
     cuts, which = np.unique(ends, return_inverse=True)
     low, high = which.reshape(ends.shape)
     opened = np.bincount(low, minlength=len(cuts)) - np.bincount(high, minlength=len(cuts))
     return cuts, low, high, np.cumsum(opened)
 
 
-def _differs(values: np.ndarray) -> np.ndarray:
+def differs(values: np.ndarray) -> np.ndarray:
     """True for the first value and for each that is not its predecessor."""
     return np.append(True, values[1:] != values[:-1])[: len(values)]

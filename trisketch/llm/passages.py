@@ -4,16 +4,20 @@
 2. Each window is joined to the earliest window with its min-hash. That takes one aggregation and
    one lookup, and never forms the pairs within a group of copies.
 3. Where enough windows that point to the same source overlap, the two regions are a candidate.
-   The parts of a passage may each have an earlier source of their own, so stretches whose hashes
-   are mostly widespread are also joined to the earliest stretch with the same whole signature.
-4. Candidates are verified on the texts themselves, and the verified passages are cut out.
+   Candidates are verified on the texts themselves.
+4. The earliest holder may have only a part of a passage. So the stretches that still have words,
+   and all holders of their min-hashes, are taken apart into shingles. Literal copies among them are
+   found by a hash of each whole stretch.
+5. What is left is tried against the further distinct holders, more of them in each pass, until it
+   is cut or none remains. Holders that cannot reach the threshold are ruled out by counting.
+6. The verified passages are cut out.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +27,19 @@ from pyspark.sql import functions as F
 from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.llm import compact_windows as windowing
+from trisketch.llm import open_stretches
 from trisketch.llm.compact_windows import Columns
 from trisketch.llm.frames import (
     checkpoint,
     chunks,
     computed,
+    document_key,
     unboxed,
     use_small_batches,
     utf8,
     with_lookup,
 )
-from trisketch.llm.words import hash_words, mix, shingles
+from trisketch.llm.words import hash_words, mix, ranges, shingles
 from trisketch.operators.skew import find_hot_keys, hot_keys, lookup, salted_join, with_salt
 from trisketch.sources.scratch import Stored
 
@@ -42,20 +48,34 @@ _CANDIDATE = (
     "doc_id long, start long, stop long, source_id long, source_start long, source_stop long,"
     " shift long"
 )
-_RESULT = (
-    "text binary, n_words bigint, n_removed_words bigint, passages array<struct<start: int,"
-    " stop: int, source_id: bigint, source_start: int, source_stop: int, similarity: double>>"
+_SHINGLE = "doc_id long, version long, center long, minhash long, leads boolean"
+_REPEAT = (
+    "doc_id long, version long, center long, minhash long, holders long, start long, stop long,"
+    " needs long, extent long"
 )
+_SOURCE = (
+    "minhash long, source_id long, source_center long, source_extent long, holders long,"
+    " offers long, context long"
+)
+_PASSAGES = (
+    "passages array<struct<start: int, stop: int, source_id: bigint, source_start: int,"
+    " source_stop: int, similarity: double>>"
+)
+_RESULT = f"text binary, n_words bigint, n_removed_words bigint, {_PASSAGES}"
+_HAS_EARLIER = "doc_id != source_id OR center > source_center"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _EXCERPTS_AT_ONCE = 256
 
+# Each pass tries about this many times as many holders as the one before.
+_GROWTH = 32
+
 
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage of ``min_words`` or more is a repeat if its set of shingles has a Jaccard
-    similarity of at least ``threshold`` to an earlier passage. It becomes a candidate if
-    ``min_votes`` of ``n_hashes`` min-hashes lead to the same earliest source. With the defaults and
-    no third passage in between, that holds in 99.8% of the cases that just reach the threshold."""
+    similarity of at least ``threshold`` to an earlier passage. It is searched for if
+    ``min_votes`` of ``n_hashes`` min-hashes agree with that passage, whatever else holds them. With
+    the defaults, that holds in 99.8% of the cases that just reach the threshold."""
 
     min_words: int = 50
     shingle_words: int = 5
@@ -85,45 +105,216 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     Null, empty and short texts, and rows with a null id, come back unchanged. Rows with the same id
     count as versions of one document, so a repeated row is no copy of itself.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text")).where(
-        "doc_id IS NOT NULL"
+    use_small_batches(docs.sparkSession)
+    texts = (
+        docs.select(document_key().alias("key"), utf8().alias("text"))
+        .selectExpr("key.doc_id", "key.digest AS version", "text")
+        .where("doc_id IS NOT NULL")
     )
-    candidates = _candidates(texts, search)
-    excerpts = checkpoint(_with_source_excerpts(candidates, texts, search))
-    candidates.release()
-    by_document = excerpts.rows.groupBy(F.col("doc_id").alias("key")).agg(
-        F.collect_list(F.struct(*excerpts.rows.columns)).alias("candidates")
+    found = _search(texts, search)
+    by_document = (
+        _union(found)
+        .groupBy(F.expr("struct(doc_id, version AS digest) AS key"))
+        .agg(F.flatten(F.collect_list("passages")).alias("found"))
     )
-    cut = computed(partial(_cut_texts, search), _RESULT, utf8("row.text"), F.col("candidates"))
+    marked = with_lookup(docs, document_key(), by_document, sum(map(_size, found)))
+    cut = computed(_cut_texts, _RESULT, utf8("row.text"), F.col("found"))
     return unboxed(
-        with_lookup(docs, F.col("doc_id"), by_document, math.inf).withColumn("cut", cut),
+        marked.withColumn("cut", cut),
         text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         **{name: F.col("cut")[name] for name in ("n_words", "n_removed_words", "passages")},
     )
 
 
-def _candidates(texts: DataFrame, search: PassageSearch) -> Stored:
-    use_small_batches(texts.sparkSession)
-    shared = _with_origins(texts.mapInArrow(partial(_windows, search), _WINDOW))
+def _search(texts: DataFrame, search: PassageSearch) -> list[Stored]:
+    """The tables of :func:`_verified` passages, one per pass."""
+    windows = texts.drop("version").mapInArrow(partial(_windows, search), _WINDOW)
+    shared = _with_origins(windows)
+    regions = partial(
+        windowing.candidate_regions, stretch=search.stretch, min_votes=search.min_votes
+    )
+    earliest = _per_documents(shared.rows.where(_HAS_EARLIER), shared.count, regions, _CANDIDATE)
+    found = [_verified(earliest, texts, search)]
+
+    contested = _contested_texts(texts, shared, found, search)
+    shared.release()
+    if contested.count:
+        recurring = _with_origins(contested.rows.mapInArrow(partial(_shingles, search), _SHINGLE))
+        texts = contested.rows.drop("spans")
+        found.append(_literal_copies(recurring, texts, found, search))
+        found += _near_copies(recurring, texts, found, search)
+        recurring.release()
+    contested.release()
+    return found
+
+
+def _contested_texts(
+    texts: DataFrame, shared: Stored, found: list[Stored], search: PassageSearch
+) -> Stored:
+    """The texts that hold min-hashes of an open stretch, with the ``spans`` where they do."""
+    # Windows do not tell the versions of a document apart, so all of theirs count as open.
+    cuts = (
+        _union(found)
+        .groupBy("doc_id")
+        .agg(F.expr("min(version) = max(version) AS alone"), F.first("passages").alias("passages"))
+        .where("alone")
+        .selectExpr("doc_id", "inline(passages)")
+    )
+    votes = {"min_votes": search.min_votes}
+    windows = shared.rows.select("doc_id", "minhash", "first", "last")
+    later = shared.rows.where(_HAS_EARLIER).select(*windows.columns)
+    still_open = partial(open_stretches.open_minhashes, min_words=search.min_words, **votes)
+    wanted = checkpoint(
+        _per_documents(later, shared.count, still_open, "minhash long", cuts).distinct()
+    )
+    held = lookup(windows, wanted.rows, ["minhash"], "semi", table_rows=wanted.count)
+    voted = partial(open_stretches.voted_spans, stretch=search.stretch, **votes)
+    spans = checkpoint(
+        _per_documents(held, shared.count, voted, "doc_id long, start long, stop long")
+    )
+    by_document = spans.rows.groupBy("doc_id").agg(F.expr("collect_list(array(start, stop)) spans"))
+    contested = checkpoint(lookup(texts, by_document, ["doc_id"], table_rows=spans.count))
+    wanted.release()
+    spans.release()
+    return contested
+
+
+def _literal_copies(
+    recurring: Stored, texts: DataFrame, found: list[Stored], search: PassageSearch
+) -> Stored:
+    """Verify every open stretch against the earliest one with the very same words."""
+
+    def hashes(rows: Columns, cuts: Columns) -> Columns:
+        rows = open_stretches.stretch_hashes(rows, cuts, search.stretch, search.min_words)
+        rows = _with_leads(rows)
+        return {name: column[rows["open"] | rows["leads"]] for name, column in rows.items()}
+
+    places = recurring.rows.select("doc_id", "version", "center", "minhash")
+    schema = f"{_SHINGLE}, open boolean"
+    copies = _with_origins(_per_documents(places, recurring.count, hashes, schema, _cuts(found)))
+    regions = partial(open_stretches.literal_regions, stretch=search.stretch)
+    later = copies.rows.where("open").where(_HAS_EARLIER)
+    candidates = _per_documents(later, copies.count, regions, _CANDIDATE)
+    verified = _verified(candidates, texts, search)
+    copies.release()
+    return verified
+
+
+def _near_copies(
+    recurring: Stored, texts: DataFrame, found: list[Stored], search: PassageSearch
+) -> list[Stored]:
+    """Verify the spans that could still lose a word against all the holders they could lose it to.
+    A span drops out once it is cut, so a large group of near copies does not form all its pairs."""
+
+    def choose(seen: Columns, cuts: Columns) -> Columns:
+        repeats = open_stretches.possible_repeats(seen, search.stretch, search.threshold)
+        return open_stretches.probes(repeats, cuts, search.stretch, search.shingle_words)
+
+    def pending(rows: DataFrame, n_rows: int, function: Callable[..., Columns]) -> Stored:
+        return checkpoint(_per_documents(rows, n_rows, function, _REPEAT, _cuts(found + more)))
+
+    more = []
+    seen = recurring.rows.where(_HAS_EARLIER).drop("source_id", "source_center")
+    probes = pending(seen, recurring.count, choose)
+    if probes.count:
+        holders = _distinct_holders(recurring, probes, search)
+        uncut = partial(open_stretches.uncut, shingle_words=search.shingle_words)
+        for turn in sorted(holders.metrics["turns"]):
+            if more:
+                tried, probes = probes, pending(probes.rows, probes.count, uncut)
+                tried.release()
+            if not probes.count:
+                break
+            candidates = _paired(probes.rows, holders.rows.where(f"turn = {turn}"), search)
+            more.append(_verified(candidates, texts, search))
+        holders.release()
+    probes.release()
+    return more
+
+
+def _distinct_holders(recurring: Stored, probes: Stored, search: PassageSearch) -> Stored:
+    """The earliest holder of each context of the probed shingles, and its ``turn``. A hash of the
+    id deals out the turns, so the holders of a common shingle need not be sorted in one task."""
+    places = recurring.rows.drop("source_id", "source_center")
+    possible = partial(
+        open_stretches.possible_sources, stretch=search.stretch, threshold=search.threshold
+    )
+    sources = _per_documents(places, recurring.count, possible, _SOURCE)
+    wanted = probes.rows.groupBy("minhash").agg(F.min("needs").alias("needs"))
+    rank = "holders * (xxhash64(source_id) / pow(2, 64) + 0.5)"
+    return checkpoint(
+        lookup(sources, wanted, ["minhash"], table_rows=probes.count)
+        .where("offers >= needs")
+        .groupBy("minhash", "holders", "context", "offers")
+        .agg(F.expr("min(struct(source_id, source_center, source_extent)) AS earliest"))
+        .select("minhash", "holders", "offers", "earliest.*")
+        .withColumn("turn", F.expr(f"int(log({_GROWTH}, greatest({rank}, 1)))"))
+        .drop("holders"),
+        turns=F.collect_set("turn"),
+    )
 
-    def signatures(windows: Columns) -> Columns:
-        return _with_leads(windowing.signatures(windows, search.n_hashes, search.min_votes))
 
-    intervals = shared.rows.select("doc_id", "minhash", "first", "last", "holders")
-    whole = _with_origins(_per_documents(intervals, shared.count, signatures, _WINDOW))
-    by_hashes, by_signature = (
-        _per_documents(
-            table.rows.where("doc_id != source_id OR center > source_center"),
-            table.count,
-            partial(windowing.candidate_regions, stretch=search.stretch, min_votes=votes),
-            _CANDIDATE,
+def _paired(probes: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """A candidate for every span and every earlier holder of one of its probes. Probes that
+    align the two alike, to within a stretch, make one candidate."""
+    hot = find_hot_keys(probes.select("minhash"))
+    return (
+        salted_join(probes, holders, ["minhash"], "inner", hot)
+        .where("offers >= needs")
+        .where("source_id < doc_id OR (source_id = doc_id AND source_center < center)")
+        .withColumn("shift", F.expr("source_center - center"))
+        .groupBy("doc_id", "start", "stop", "source_id", F.expr(f"rint(shift / {search.stretch})"))
+        .agg(
+            F.expr("min(shift - extent) AS lowest"),
+            F.expr("max(shift + source_extent) AS highest"),
+            F.expr("sum(shift) div count(*) AS shift"),
+        )
+        .selectExpr(
+            "doc_id",
+            "start",
+            "stop",
+            "source_id",
+            f"greatest(start + lowest - {search.stretch}, 0) AS source_start",
+            f"stop + highest + {search.stretch} AS source_stop",
+            "shift",
         )
-        for table, votes in [(shared, search.min_votes), (whole, 1)]
     )
-    candidates = checkpoint(by_hashes.union(by_signature).distinct())
-    shared.release()
-    whole.release()
-    return candidates
+
+
+def _verified(regions: DataFrame, texts: DataFrame, search: PassageSearch) -> Stored:
+    """``(doc_id, version, passages)`` for each text that has candidate ``regions``."""
+    candidates = checkpoint(regions.distinct())
+    excerpts = checkpoint(_with_source_excerpts(candidates, texts.drop("version"), search))
+    by_document = excerpts.rows.groupBy("doc_id").agg(
+        F.collect_list(F.struct(*excerpts.rows.columns)).alias("candidates")
+    )
+    ids = candidates.rows.select("doc_id").distinct()
+    own = lookup(texts, ids, ["doc_id"], "semi", table_rows=candidates.count)
+
+    def verify(texts: list[bytes], regions: list) -> list[tuple]:
+        return [(_verify(text.lower().split(), its, search),) for text, its in zip(texts, regions)]
+
+    verified = checkpoint(
+        lookup(own, by_document, ["doc_id"], table_rows=math.inf)
+        .withColumn("result", computed(verify, _PASSAGES, F.col("text"), F.col("candidates")))
+        .select("doc_id", "version", "result.passages"),
+        n_passages=F.sum(F.size("passages")),
+    )
+    candidates.release()
+    excerpts.release()
+    return verified
+
+
+def _union(tables: list[Stored]) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows for table in tables))
+
+
+def _cuts(tables: list[Stored]) -> DataFrame:
+    return _union(tables).selectExpr("doc_id", "version", "inline(passages)")
+
+
+def _size(verified: Stored) -> int:
+    return max(verified.count, verified.metrics["n_passages"] or 0)
 
 
 def _windows(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +326,22 @@ def _windows(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch(_with_leads({"doc_id": ids[windows.pop("row")], **windows}))
 
 
+def _shingles(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tail = search.shingle_words - 1
+    for texts in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        pieces, origins = [], []
+        for row, (text, spans) in enumerate(zip(texts["text"], texts["spans"].to_pylist())):
+            words = text.as_py().lower().split()
+            pieces += [words[start : stop + tail] for start, stop in spans]
+            origins += [(row, start) for start, _ in spans]
+        hashed = shingles(hash_words(pieces), search.shingle_words)
+        rows, starts = np.array(origins).T
+        owners = rows[hashed.owners()]
+        columns = {name: texts[name].to_numpy()[owners] for name in ("doc_id", "version")}
+        columns["center"] = ranges(starts, np.diff(hashed.bounds))
+        yield pa.record_batch(_with_leads(columns | {"minhash": hashed.values.view(np.int64)}))
+
+
 def _with_leads(windows: Columns) -> Columns:
     """Mark each document's first window with a given min-hash."""
     within_document = mix(windows["doc_id"].view(np.uint64)) ^ windows["minhash"].view(np.uint64)
@@ -165,15 +372,30 @@ def _with_origins(windows: DataFrame) -> Stored:
 
 
 def _per_documents(
-    windows: DataFrame, n_rows: int, function: Callable[[Columns], Columns], schema: str
+    windows: DataFrame,
+    n_rows: int,
+    function: Callable[..., Columns],
+    schema: str,
+    cuts: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``function`` to the windows of as many whole documents as suit one task."""
+    """Apply ``function`` to the windows of as many whole documents as suit one task, and to the
+    ``cuts`` of the same documents if those are given."""
+
+    def columns(rows: pa.Table) -> Columns:
+        return {name: rows[name].to_numpy() for name in rows.column_names}
 
     def apply(rows: pa.Table) -> pa.Table:
-        return pa.table(function({name: rows[name].to_numpy() for name in rows.column_names}))
+        return pa.table(function(columns(rows)))
+
+    def apply_to_both(rows: pa.Table, others: pa.Table) -> pa.Table:
+        return pa.table(function(columns(rows), columns(others)))
 
     groups = 1 + n_rows // settings.task_rows(windows.sparkSession)
-    return windows.groupBy(F.expr(f"pmod(xxhash64(doc_id), {groups})")).applyInArrow(apply, schema)
+    group = f"pmod(xxhash64(doc_id), {groups})"
+    grouped = windows.groupBy(F.expr(group))
+    if cuts is None:
+        return grouped.applyInArrow(apply, schema)
+    return grouped.cogroup(cuts.groupBy(F.expr(group))).applyInArrow(apply_to_both, schema)
 
 
 def _with_source_excerpts(candidates: Stored, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -205,15 +427,20 @@ def _with_source_excerpts(candidates: Stored, texts: DataFrame, search: PassageS
     )
 
 
-def _cut_texts(search: PassageSearch, texts: list[bytes], candidates: list) -> list[tuple]:
-    """Per text: what remains (null if all does), the words before and removed, and the passages."""
+def _cut_texts(texts: list[bytes], found: list) -> list[tuple]:
+    """Per text: what remains (null if all does), the words before and removed, and the passages.
+    Long passages go first, and one whose words are all gone already is not listed."""
     results = []
-    for text, regions in zip(texts, candidates):
-        words = text.lower().split()
-        passages, removed = _verify(words, regions, search) if regions else ([], None)
-        if not passages:
+    for text, verified in zip(texts, found):
+        words = text.split()
+        if not verified:
             results.append((None, len(words), 0, []))
             continue
+        passages, removed = [], np.zeros(len(words), bool)
+        for passage in sorted(verified, key=_longest_first):
+            if not removed[passage["start"] : passage["stop"]].all():
+                removed[passage["start"] : passage["stop"]] = True
+                passages.append(tuple(passage.values()))
         pieces = zip(_WORD_AND_SPACE.findall(text), removed.tolist())
         indent = text[: len(text) - len(text.lstrip())]
         rest = indent + b"".join(piece for piece, gone in pieces if not gone)
@@ -222,24 +449,41 @@ def _cut_texts(search: PassageSearch, texts: list[bytes], candidates: list) -> l
     return results
 
 
-def _verify(words: list[bytes], regions: list[dict], search: PassageSearch):
-    """The verified passages, and a mask of their words. Long regions go first, and one whose words
-    are all gone already has nothing to add."""
+def _verify(words: list[bytes], regions: list[dict], search: PassageSearch) -> list[tuple]:
+    """The verified passages. Long regions go first, and one whose words are all gone already has
+    nothing to add."""
     tail = search.shingle_words - 1
-    passages, removed = [], np.zeros(len(words), bool)
-    for region in sorted(regions, key=lambda r: (r["start"] - r["stop"], *r.values())):
-        start, source_start = region["start"], region["source_start"]
-        if removed[start : region["stop"] + tail].all():
+    passages, removed = [], bytearray(len(words))
+
+    def has_words(offset: int, start: int, stop: int) -> bool:
+        return removed.find(0, offset + start, offset + stop + tail) >= 0
+
+    def hashed(some: list[bytes]) -> np.ndarray:
+        return shingles(hash_words([some]), search.shingle_words).values
+
+    @lru_cache(maxsize=1)
+    def own(start: int, stop: int) -> np.ndarray:
+        return hashed(words[start : stop + tail])
+
+    for region in sorted(regions, key=_longest_first):
+        start, stop, source_start = region["start"], region["stop"], region["source_start"]
+        if not has_words(0, start, stop):
             continue
-        sides = [words[start : region["stop"] + tail], region["excerpt"].split()]
-        hashed = shingles(hash_words(sides), search.shingle_words)
+        excerpt = region["excerpt"].split()
         limit = start - source_start if region["doc_id"] == region["source_id"] else math.inf
         shift = region["shift"] + start - source_start
-        for a, b, low, high, similarity in windowing.similar_passages(
-            hashed.of(0), hashed.of(1), shift, limit, search.stretch, search.threshold
-        ):
-            if not removed[start + a : start + b + tail].all():
-                removed[start + a : start + b + tail] = True
-                source = region["source_id"], source_start + low, source_start + high + tail
-                passages.append((start + a, start + b + tail, *source, similarity))
-    return passages, removed
+        if limit > 0 and len(excerpt) >= search.min_words and excerpt == words[start : stop + tail]:
+            similar = [(0, len(excerpt) - tail, 0, len(excerpt) - tail, 1.0)]
+        else:
+            rule = search.stretch, search.threshold, partial(has_words, start)
+            sides = own(start, stop), hashed(excerpt)
+            similar = windowing.similar_passages(*sides, shift, limit, *rule)
+        for a, b, low, high, similarity in similar:
+            removed[start + a : start + b + tail] = b"\1" * (b + tail - a)
+            source = region["source_id"], source_start + low, source_start + high + tail
+            passages.append((start + a, start + b + tail, *source, similarity))
+    return passages
+
+
+def _longest_first(region: dict) -> tuple:
+    return region["start"] - region["stop"], *region.values()
