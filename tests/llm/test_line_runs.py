@@ -81,6 +81,15 @@ def test_odd_rows_and_a_line_in_most_documents(spark, tight_limits):
     assert_clashes_survive(result)
 
 
+def test_short_phrases_go_once_many_documents_share_them(spark):
+    rows = [(i, f"Read more\nStory {i}\nYes.\nEnd {i}\nHome\n\nAbout") for i in range(20)]
+    rows += [(i, f"Story {i}\nI see.\nEnd {i}\nI see.") for i in range(20, 39)]
+    rows += [rows[-1], (40, "Oh\nRead more\nfirst"), (41, "Oh\nRead more\nsecond\nHome")]
+    result = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect()
+    cleaned = {i: f"Story {i}\nYes.\nEnd {i}" for i in range(1, 20)}
+    assert dict(result) == dict(rows) | cleaned | {40: "Oh\nfirst", 41: "second\nHome"}
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 

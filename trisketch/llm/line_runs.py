@@ -15,18 +15,24 @@ from trisketch.operators.skew import lookup
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
+def repeated_line_runs(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 20, min_documents: int = 20
+) -> DataFrame:
     """``(doc_id, first_line, last_line, n_lines, source_id, source_line)``: each run of lines that
     also starts at an earlier place, and lies within no longer such run. Lines count from 0.
 
     "Earlier" is by ``doc_id``, null first, and then by line. Lines are compared without the white
     space around them, and blank lines are skipped. A run is reported if it has ``min_lines`` lines
     and ``min_chars`` characters, so that short lines count only when several repeat together.
+    A run with fewer characters is boilerplate, and reported too, if ``min_documents`` documents
+    share a part of it that has several words: one such line, or two lines in a row.
     """
-    return _runs(docs, min_lines, min_chars)[0].select("key.doc_id", "run.*")
+    return _runs(docs, min_lines, min_chars, min_documents)[0].select("key.doc_id", "run.*")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 20, min_documents: int = 20
+) -> DataFrame:
     """Every row, with the :func:`repeated_line_runs` deleted from its ``text``.
 
     Adds those ``runs`` and ``n_removed_lines``, which includes blank lines inside a run. The first
@@ -34,7 +40,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     unchanged, and a whole copy becomes empty. A repeated row is no copy of itself; different texts
     under one id are ordered by a hash.
     """
-    runs, n_runs = _runs(docs, min_lines, min_chars)
+    runs, n_runs = _runs(docs, min_lines, min_chars, min_documents)
     by_document = runs.groupBy("key").agg(F.array_sort(F.collect_list("run")).alias("runs"))
     marked = with_lookup(docs, document_key(), by_document, n_runs)
     n_removed = """aggregate(
@@ -49,9 +55,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     )
 
 
-def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> tuple[DataFrame, int]:
+def _runs(
+    docs: DataFrame, min_lines: int, min_chars: int, min_documents: int
+) -> tuple[DataFrame, int]:
     """``(key, run)``, and the number of rows."""
-    require_positive(min_lines=min_lines, min_chars=min_chars)
+    require_positive(min_lines=min_lines, min_chars=min_chars, min_documents=min_documents)
     lines = _recurring_lines(docs)
     # The repeats from consecutive lines of one run all end together; the first contains the rest.
     maximal = (
@@ -60,22 +68,49 @@ def _runs(docs: DataFrame, min_lines: int, min_chars: int) -> tuple[DataFrame, i
         .agg(F.min("slot").alias("slot"), F.min_by("source", "slot").alias("source"))
     )
     starts = lines.selectExpr("slot", "key", "line AS first_line", "so_far - chars AS before")
+    boilerplate = _next_boilerplate(lines, min_chars, min_documents)
     ends = lines.selectExpr("slot AS end", "line AS last_line", "so_far")
     sources = lines.selectExpr("slot AS source", "key.doc_id AS source_id", "line AS source_line")
     runs = checkpoint(
         maximal.withColumn("n_lines", F.expr("int(end - slot + 1)"))
         .join(ends, "end")
         .join(starts, "slot")
-        .where(f"n_lines >= {min_lines} AND so_far - before >= {min_chars}")
+        .join(boilerplate, "slot", "left")
+        .where(f"n_lines >= {min_lines}")
+        .where(f"so_far - before >= {min_chars} OR boilerplate_end <= end")
         .transform(lambda found: lookup(found, sources, ["source"], table_rows=lines.count()))
         .selectExpr("key", "struct(first_line, last_line, n_lines, source_id, source_line) AS run")
     )
     return runs.rows, runs.count
 
 
+def _next_boilerplate(lines: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """``(slot, boilerplate_end)``: how far a short run from that slot must reach to contain a
+    phrase that ``min_documents`` documents share."""
+    single = lines.where(f"several_words AND chars < {min_chars}").selectExpr(
+        "key", "slot", "slot AS end", "symbol", "-1L AS next_symbol"
+    )
+    double = lines.where(f"chars + next.chars < {min_chars}").selectExpr(
+        "key", "slot", "slot + 1 AS end", "symbol", "next.symbol AS next_symbol"
+    )
+    phrases, phrase = single.union(double), ["symbol", "next_symbol"]
+    common = checkpoint(
+        phrases.groupBy(*phrase)
+        .agg(F.count_distinct("key").alias("n_documents"))
+        .where(f"n_documents >= {min_documents}")
+    )
+    return (
+        lookup(phrases, common.rows, phrase, "semi", table_rows=common.count)
+        .selectExpr(f"explode(sequence(slot - {min_chars - 1}, slot)) AS slot", "end")
+        .groupBy("slot")
+        .agg(F.min("end").alias("boilerplate_end"))
+    )
+
+
 def _recurring_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur more than once, as the symbols of :mod:`suffix_array`, with their
-    document's ``key``, their ``line`` and ``chars``, and the sequence's characters ``so_far``."""
+    document's ``key``, their ``line`` and ``chars``, whether they have ``several_words``, and the
+    sequence's characters ``so_far`` and ``next`` line."""
     numbered = F.transform(
         F.split("text", "\n"),
         lambda text, line: F.struct(
@@ -91,6 +126,7 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
             "place",
             "entry.line",
             "length(entry.text) AS chars",
+            r"entry.text RLIKE r'\s' AS several_words",
             "xxhash64(entry.text) AS id_high",
             "xxhash64(1, entry.text) AS id_low",
         )
@@ -105,7 +141,7 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
     sequence = Window.partitionBy("key", "sequence")
     recurring = checkpoint(
         lookup(lines.rows, alphabet.rows, ["id_high", "id_low"], table_rows=alphabet.count)
-        .select("key", "place", "line", "chars", "symbol")
+        .select("key", "place", "line", "chars", "several_words", "symbol")
         .repartitionByRange("key")
         .distinct()
         .withColumn("sequence", F.col("place") - F.row_number().over(in_document))
@@ -114,6 +150,7 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
                 "length": F.count("*").over(sequence),
                 "remaining": (F.max("place").over(sequence) - F.col("place") + 1).cast("long"),
                 "so_far": F.sum("chars").over(sequence.orderBy("place")),
+                "next": F.lead(F.struct("symbol", "chars")).over(sequence.orderBy("place")),
             }
         )
         .sortWithinPartitions("key", "place")
