@@ -1,14 +1,20 @@
 """What triangles say beyond their number: odd vertices, lift over chance, four-vertex shapes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.operators.edges import both_directions, degrees, simple_edges
 from trisketch.operators.ordering import with_position
 from trisketch.operators.skew import lookup, lookup_vertices
-from trisketch.operators.summaries import side_by_side
-from trisketch.operators.triangle_search import CORNERS, find_triangles
+from trisketch.operators.summaries import side_by_side, stack
+from trisketch.operators.triangle_search import (
+    CORNERS,
+    count_edges_and_triangles,
+    find_hubs,
+    find_triangles,
+)
 from trisketch.operators.triangles import sides, triangle_count, vertex_triangles
 from trisketch.sources.scratch import materialize
 
@@ -52,34 +58,76 @@ def rewired(edges: DataFrame, runs: int, seed: int) -> DataFrame:
     Each edge is cut into two stubs, and the stubs are paired off in the order of a hash. The loops
     and repeats that this makes are dropped.
     """
+    return simple_edges(_paired_stubs(edges, runs, seed), ["run"])
+
+
+def _paired_stubs(edges: DataFrame, runs: int, seed: int) -> DataFrame:
+    """``(run, u, v)``: the :func:`rewired` graphs, still with their loops and repeats.
+
+    Hashes spread evenly, so their first digits cut the order into buckets that suit a task. A hash
+    is larger than its stub, and is computed again rather than shuffled. Stubs are paired where they
+    are sorted; only the first and last of a bucket may have their partner in another.
+    """
     require_positive(runs=runs)
+    spark = edges.sparkSession
+    n = max(settings.parallelism(spark) // runs, edges.count() // settings.task_rows(spark)) + 1
+    run = f"int(bucket div {n})"
+    draw = f"md5(concat_ws(',', {seed}, {{}}, vertex, neighbor))".format
+    share = f"shiftright(bigint(conv(left({draw('run')}, 8), 16, 10)) * {n}, 32)"
     stubs = (
         both_directions(simple_edges(edges))
+        .sortWithinPartitions("vertex")
         .selectExpr(f"explode(sequence(0, {runs - 1})) AS run", "vertex", "neighbor")
-        .withColumn("draw", F.expr(f"unhex(md5(concat_ws(',', {seed}, run, vertex, neighbor)))"))
+        .selectExpr(f"coalesce(int(run * {n} + {share}), 0) AS bucket", "vertex", "neighbor")
     )
-    paired = (
-        with_position(stubs, ["draw", "vertex", "neighbor"], by=["run"])
-        .groupBy("run", F.expr("(position - 1) div 2"))
-        .agg(F.min("vertex").alias("u"), F.max("vertex").alias("v"))
+    so_far = Window.partitionBy(F.expr(run)).orderBy("bucket")
+    # Counting both ends keeps the plan of the stubs the same here, so its shuffle is reused.
+    sizes = stubs.groupBy("bucket").agg(F.expr("count(vertex, neighbor) AS size"))
+    offsets = sizes.select("bucket", (F.sum("size").over(so_far) - F.col("size")).alias("offset"))
+    digest = F.unhex(F.expr(draw(run)))
+    in_order = Window.partitionBy("bucket").orderBy(digest, "vertex", "neighbor")
+    paired = materialize(
+        lookup(stubs.repartitionById(runs * n, "bucket"), offsets, ["bucket"], table_rows=runs * n)
+        .withColumns(
+            {
+                "position": F.col("offset") + F.row_number().over(in_order) - 1,
+                "next": F.lead("vertex").over(in_order),
+            }
+        )
+        .where("position % 2 = 0 OR position = offset")
+        .selectExpr(
+            f"{run} AS run",
+            "vertex AS u",
+            "if(position % 2 = 0, next, NULL) AS v",
+            "if(v IS NULL, position div 2, NULL) AS split_pair",
+        )
+    ).rows
+    across = materialize(
+        paired.where("v IS NULL")
+        .groupBy("run", "split_pair")
+        .agg(F.min("u").alias("u"), F.max("u").alias("v"))
     )
-    return simple_edges(paired, ["run"])
+    return stack(paired.where("v IS NOT NULL"), across.rows).drop("split_pair")
 
 
 def triangles_against_chance(edges: DataFrame, runs: int, seed: int) -> DataFrame:
     """``(run, rewired_edges, rewired_triangles, triangles, lift)``, where ``lift`` is the graph's
     own ``triangles`` over the mean of its :func:`rewired` versions; null if that is zero."""
-    graphs = materialize(rewired(edges, runs, seed)).rows
+    graphs = _paired_stubs(edges, runs, seed)
+    # Rewiring raises no degree, so the graph's own hubs serve every run.
+    hubs = find_hubs(edges)
     per_run = materialize(
         side_by_side(
             edges.sparkSession.range(runs).selectExpr("int(id) AS run"),
-            graphs.groupBy("run").agg(F.count("*").alias("rewired_edges")),
-            triangle_count(graphs, ["run"]).toDF("run", "rewired_triangles"),
+            count_edges_and_triangles(graphs, ["run"], hubs).toDF(
+                "run", "rewired_edges", "rewired_triangles"
+            ),
             by=["run"],
         ).fillna(0),
         by_chance=F.avg("rewired_triangles"),
     )
-    return per_run.rows.withColumn("triangles", triangle_count(edges).scalar()).withColumn(
+    own = triangle_count(edges, hubs=hubs)
+    return per_run.rows.withColumn("triangles", own.scalar()).withColumn(
         "lift", F.try_divide("triangles", F.lit(per_run.metrics["by_chance"]))
     )
 

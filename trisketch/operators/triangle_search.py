@@ -45,9 +45,28 @@ def find_triangles(
     result is computed, so materialize it first if it is costly. Groups that are parts of one graph
     can share that graph's hubs, which then lack the columns that tell the parts apart.
     """
-    spark = edges.sparkSession
     hubs = hubs or find_hubs(edges, by)
     lists = _forward_lists(edges, hubs, by, label)
+    return _search_lists(lists, hubs, by, label)
+
+
+def count_edges_and_triangles(edges: DataFrame, by: Sequence[str], hubs: Stored) -> DataFrame:
+    """``(*by, n_simple, triangles)`` for each group with an edge. The search merges repeated edges
+    anyway, so counting them takes no further shuffle."""
+    lists = _forward_lists(edges, hubs, by, None)
+    found = _search_lists(lists, hubs, by, None).selectExpr(*by, "true AS found")
+    return (
+        stack(lists.selectExpr(*by, "size(ids) AS size"), found)
+        .groupBy(*by)
+        .agg(F.sum("size").alias("n_simple"), F.count("found").alias("triangles"))
+    )
+
+
+def _search_lists(
+    lists: DataFrame, hubs: Stored, by: Sequence[str], label: str | None
+) -> DataFrame:
+    """Find each triangle by bringing the list of ``a`` to the list of ``b``."""
+    spark = lists.sparkSession
     if label:
         open_paths = lists.selectExpr("*", "posexplode(if(size(ids) > 1, ids, NULL)) AS (i, b)")
         tails = ["ids AS ids_a", "labels AS labels_a", f"labels[i] AS {label}_ab"]

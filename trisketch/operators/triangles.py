@@ -9,12 +9,14 @@ from trisketch.functions.utc import utc_date
 from trisketch.operators.edges import both_directions, simple_edges, undirected
 from trisketch.operators.summaries import stack
 from trisketch.operators.triangle_search import find_triangles
-from trisketch.sources.scratch import materialize
+from trisketch.sources.scratch import Stored, materialize
 
 
-def triangle_count(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def triangle_count(
+    edges: DataFrame, by: Sequence[str] = (), hubs: Stored | None = None
+) -> DataFrame:
     """``(*by, triangles)``: the exact count. Groups without a triangle are left out."""
-    return find_triangles(edges, by).groupBy(*by).agg(F.count("*").alias("triangles"))
+    return find_triangles(edges, by, hubs=hubs).groupBy(*by).agg(F.count("*").alias("triangles"))
 
 
 def count_for_each(groups: DataFrame, triangles: DataFrame) -> DataFrame:
