@@ -7,16 +7,16 @@ from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.operators.edges import both_directions, degrees, simple_edges
 from trisketch.operators.ordering import with_position
-from trisketch.operators.skew import lookup, lookup_vertices
+from trisketch.operators.skew import lookup, lookup_vertices, repeat_rows
 from trisketch.operators.summaries import side_by_side, stack
 from trisketch.operators.triangle_search import (
-    CORNERS,
     count_edges_and_triangles,
     find_hubs,
     find_triangles,
+    hubs_among,
 )
-from trisketch.operators.triangles import sides, triangle_count, vertex_triangles
-from trisketch.sources.scratch import materialize
+from trisketch.operators.triangles import corners, sides, triangle_count, vertex_triangles
+from trisketch.sources.scratch import Stored, materialize
 
 # Each shape, densest first, from its count as a subgraph less its copies inside denser shapes.
 _INDUCED = {
@@ -28,6 +28,9 @@ _INDUCED = {
     "path": "walks - 3 * triangles - 2 * tailed_triangle - 4 * cycle - 6 * diamond - 12 * clique",
 }
 
+# A task counts about this many times ``taskRows`` two-edge paths.
+_PATHS_PER_ROW = 8
+
 
 def triangle_outliers(edges: DataFrame, factor: float = 2.0) -> DataFrame:
     """``(vertex, degree, ego_edges, expected_edges, ratio, kind)`` per vertex of degree 2 or more.
@@ -139,37 +142,25 @@ def four_vertex_motifs(edges: DataFrame) -> DataFrame:
     tails and diamonds follow from degrees and triangles by arithmetic, so a hub costs one row.
     """
     graph = materialize(simple_edges(edges))
-    sizes = materialize(degrees(graph.rows))
-    triangles = materialize(find_triangles(graph.rows)).rows
-    ends = ["vertex", "neighbor"]
-    arcs = materialize(
-        lookup_vertices(both_directions(graph.rows), sizes.rows, ends, table_rows=sizes.count)
-    ).rows
-    rank = "struct(degree_neighbor AS degree, neighbor AS id)"
-    upward = arcs.where(f"{rank} > struct(degree_vertex AS degree, vertex AS id)")
-    # A cycle is two paths from its vertex of highest degree to the opposite one. No such path runs
-    # through a hub unless it starts at a larger one.
-    paths = lookup(
-        arcs.selectExpr("vertex", f"{rank} AS far"),
-        upward.selectExpr("vertex", f"{rank} AS top"),
-        ["vertex"],
-        table_rows=graph.count,
-    ).where("far < top")
+    upward, sizes = _numbered_by_degree(graph)
+    graph.release()
+    hubs = hubs_among(sizes)
+    triangles = materialize(find_triangles(upward.rows, hubs=hubs)).rows
     # A clique is a triangle among the edges that lie opposite its lowest corner.
-    cliques = find_triangles(triangles.toDF("apex", "src", "dst"), ["apex"])
-    sized = lookup_vertices(triangles, sizes.rows, CORNERS, table_rows=sizes.count)
+    cliques = find_triangles(triangles.toDF("apex", "src", "dst"), ["apex"], hubs=hubs)
 
     def total(rows: DataFrame, name: str, *factors: str, divisor: int = 1) -> DataFrame:
         product = " * ".join(f"cast({factor} AS decimal(19, 0))" for factor in factors)
         exact = f"cast(coalesce(sum({product}), 0) / {divisor} AS decimal(38, 0))"
         return rows.selectExpr(f"{exact} AS {name}")
 
-    between = paths.groupBy(F.col("top.id").alias("u"), F.col("far.id").alias("v")).count()
+    between = _paths_between(upward)
     on_edge = sides(triangles).groupBy("u", "v").count()
+    at_vertex = side_by_side(sizes, corners(triangles).groupBy("vertex").count(), by=["vertex"])
     counts = side_by_side(
-        total(sizes.rows, "stars", "degree", "degree - 1", "degree - 2", divisor=6),
-        total(upward, "walks", "degree_vertex - 1", "degree_neighbor - 1"),
-        total(sized, "tails", "degree_a + degree_b + degree_c - 6"),
+        total(sizes, "stars", "degree", "degree - 1", "degree - 2", divisor=6),
+        total(upward.rows, "walks", "degree_u - 1", "degree_v - 1"),
+        total(at_vertex, "tails", "count", "degree - 2"),
         total(on_edge, "diamonds", "count", "count - 1", divisor=2),
         total(between.where("count > 1"), "cycles", "count", "count - 1", divisor=2),
         triangles.selectExpr("count(*) AS triangles"),
@@ -177,3 +168,67 @@ def four_vertex_motifs(edges: DataFrame) -> DataFrame:
     )
     induced = counts.selectExpr(*(f"{formula} AS {name}" for name, formula in _INDUCED.items()))
     return induced.unpivot([], list(_INDUCED), "motif", "n_sets")
+
+
+def _numbered_by_degree(graph: Stored) -> tuple[Stored, DataFrame]:
+    """``(u, v, degree_u, degree_v)`` with ``u < v``, and ``(vertex, degree)``, after numbering the
+    vertices by rising degree. That keeps both the ids and the lists of higher neighbors short."""
+    sizes = materialize(degrees(graph.rows))
+    kind = "int" if sizes.count < 2**31 else "bigint"
+    numbers = with_position(sizes.rows, ["degree", "vertex"]).selectExpr(
+        "vertex", "degree", f"{kind}(position) AS number"
+    )
+    sizes.release()
+    numbered = lookup_vertices(graph.rows, numbers, ["u", "v"], table_rows=sizes.count).selectExpr(
+        "least(number_u, number_v) AS u",
+        "greatest(number_u, number_v) AS v",
+        "least(degree_u, degree_v) AS degree_u",
+        "greatest(degree_u, degree_v) AS degree_v",
+    )
+    upward = materialize(numbered, paths=F.expr("coalesce(sum(degree_u - 1), 0)"))
+    return upward, numbers.selectExpr("number AS vertex", "degree")
+
+
+def _paths_between(upward: Stored) -> DataFrame:
+    """``(top, far, count)``: the two-edge paths from ``top`` to ``far`` on which ``top`` is the
+    highest vertex. A cycle is two of them; none runs through a hub unless from a larger one.
+
+    The far ends travel to their top as arrays, and are counted in that task. The neighbors of a
+    large middle vertex are cut into slices, and the far ends of a large top into shares.
+    """
+    spark = upward.rows.sparkSession
+    width, limit = settings.list_length(spark), settings.task_rows(spark)
+    shares = f"int(ceil(degree_v * {width} / {_PATHS_PER_ROW * limit}))"
+    arcs = upward.rows.selectExpr(
+        f"stack(2, u, degree_u, v, {shares}, v, degree_v, u, 0) AS (middle, degree, id, shares)"
+    )
+    whole = (
+        arcs.where(f"degree BETWEEN 2 AND {width}")
+        .repartition(max(settings.parallelism(spark), upward.count // limit), "middle")
+        .groupBy("middle")
+        .agg(F.expr("sort_array(collect_list(struct(id, shares))) AS around"))
+        .selectExpr("around.id AS ids", "around.shares AS shares")
+        .selectExpr("*", "posexplode(ids) AS (i, top)")
+        .where("i > 0 AND shares[i] > 0")
+        .selectExpr("top", "shares[i] AS shares", "slice(ids, 1, i) AS ids")
+    )
+    large = arcs.where(f"degree > {width}").withColumn("slices", F.ceil(F.col("degree") / width))
+    slices = large.groupBy("middle", F.expr("pmod(xxhash64(id), slices) AS slice")).agg(
+        F.collect_list("id").alias("ids")
+    )
+    tops = repeat_rows(large.where("shares > 0"), "slices", "slice")
+    sliced = tops.join(slices.hint("merge"), ["middle", "slice"]).selectExpr(
+        "id AS top", "shares", "filter(ids, far -> far < id) AS ids"
+    )
+    dealt = """if(shares = 1, array(struct(0 AS share, ids)),
+        transform(ids, far -> struct(pmod(hash(far), shares) AS share, array(far) AS ids)))"""
+    tasks = max(settings.parallelism(spark), upward.metrics["paths"] // (_PATHS_PER_ROW * limit))
+    return (
+        stack(whole, sliced)
+        .selectExpr("top", f"inline({dealt})")
+        .repartition(tasks, "top", "share")
+        .selectExpr("top", "share", "explode(ids) AS far")
+        .groupBy("top", "share", "far")
+        .count()
+        .drop("share")
+    )

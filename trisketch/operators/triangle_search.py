@@ -26,10 +26,14 @@ CORNERS = ("a", "b", "c")
 
 def find_hubs(edges: DataFrame, by: Sequence[str] = ()) -> Stored:
     """``(*by, vertex, degree)`` for the vertices in more than ``listLength`` edge rows."""
-    limit = settings.list_length(edges.sparkSession)
+    return hubs_among(degrees(undirected(edges, by), by))
+
+
+def hubs_among(sizes: DataFrame) -> Stored:
+    """:func:`find_hubs` for a graph whose degrees are already counted."""
+    limit = settings.list_length(sizes.sparkSession)
     return materialize(
-        degrees(undirected(edges, by), by).where(f"degree > {limit}"),
-        max_degree=F.expr("coalesce(max(degree), 0)"),
+        sizes.where(f"degree > {limit}"), max_degree=F.expr("coalesce(max(degree), 0)")
     )
 
 
