@@ -24,8 +24,8 @@ from trisketch.operators import truss_block
 from trisketch.operators.edges import undirected
 from trisketch.operators.skew import find_hot_keys, lookup, lookup_vertices, with_salt
 from trisketch.operators.summaries import stack
-from trisketch.operators.triangle_search import CORNERS, find_hubs, find_triangles
-from trisketch.operators.triangles import corners, edge_triangles, sides
+from trisketch.operators.triangle_search import find_hubs, find_triangles
+from trisketch.operators.triangles import edge_triangles, sides
 from trisketch.sources.scratch import Stored, materialize
 from trisketch.sources.tables import summary_table
 
@@ -145,20 +145,28 @@ def _assign_blocks(triangles: Stored, hubs: Stored, n_blocks: int) -> DataFrame:
 def _neighborhood_labels(triangles: DataFrame, hubs: Stored) -> Stored:
     """``(vertex, label)``: the smallest vertex hash within a few triangles' distance.
 
-    Triangles at hubs are left out here, since they would tie all neighborhoods into one.
+    Triangles at hubs are left out here, since they would tie all neighborhoods into one. The others
+    are read once. Labels then spread along the sides at their middle corners, which are far fewer.
     """
     local = lookup_vertices(
         triangles, hubs.rows.select("vertex"), ["c"], "anti", table_rows=hubs.count
     )
+    mates = materialize(
+        local.selectExpr("stack(4, a, b, b, a, b, c, c, b) AS (vertex, neighbor)")
+        .groupBy("vertex")
+        .agg(F.collect_set("neighbor").alias("ids"))
+        .withColumn("ids", F.expr("array_append(ids, vertex)"))
+    )
 
-    def smallest(offers: DataFrame, label: str) -> Stored:
-        offered = corners(offers.withColumn("label", F.expr(label)), ["label"])
+    def smallest(offers: DataFrame) -> Stored:
+        offered = offers.selectExpr("explode(ids) AS vertex", "label")
         return materialize(offered.groupBy("vertex").agg(F.min("label").alias("label")))
 
-    labels = smallest(local, "least(xxhash64(a), xxhash64(b), xxhash64(c))")
-    for _ in range(_LABEL_STEPS - 1):
-        offers = lookup_vertices(local, labels.rows, CORNERS, table_rows=labels.count)
-        labels = smallest(offers, "least(label_a, label_b, label_c)")
+    nearest = F.expr("array_min(transform(ids, id -> xxhash64(id)))")
+    labels = smallest(mates.rows.withColumn("label", nearest))
+    for _ in range(_LABEL_STEPS - 2):
+        labels = smallest(lookup(mates.rows, labels.rows, ["vertex"], table_rows=labels.count))
+    mates.release()
     return labels
 
 
