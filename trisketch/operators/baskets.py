@@ -21,7 +21,7 @@ from trisketch.operators.edges import simple_edges
 from trisketch.operators.ordering import with_position
 from trisketch.operators.skew import find_hot_keys, lookup, lookup_vertices
 from trisketch.operators.summaries import stack
-from trisketch.operators.triangle_search import CORNERS, find_triangles
+from trisketch.operators.triangle_search import CORNERS, find_triangles, tile_colors
 from trisketch.sources.scratch import Stored, materialize
 
 _SUBGRAPH = ["run", "color"]
@@ -65,7 +65,8 @@ def basket_triangles(
         listed = materialize(_outside_large_baskets(listed.rows, twins, links))
         implied = _implied_counts(listed.rows, twins.rows, links.rows, runs)
 
-    found = runs.assign(find_triangles(listed.rows), CORNERS)
+    triangles = find_triangles(listed.rows, colors=tile_colors(rows.sparkSession, listed.count))
+    found = runs.assign(triangles, CORNERS)
     counts = stack(found.selectExpr("run", "1L AS triangles", "0L AS edges"), *implied)
     exact, *sampled = (
         f"coalesce(sum(if(run = {run}, triangles, 0)), 0)" for run in range(len(colorings) + 1)

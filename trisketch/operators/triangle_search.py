@@ -11,18 +11,27 @@ a sorted list. A triangle ``a, b, c``, in that order, is then found exactly once
 Two-edge paths never become rows; they are compared as arrays inside generated code.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch import settings
 from trisketch.operators.edges import degrees, undirected
 from trisketch.operators.skew import hot_keys, lookup_vertices, salted_join
+from trisketch.operators.summaries import stack
 from trisketch.sources.scratch import Stored, materialize
 
 CORNERS = ("a", "b", "c")
 
+# A tile indexes at most this many times ``taskRows`` edges, which it holds as arrays.
+_EDGES_PER_ROW = 64
+_FEWEST_COLORS = 8
+
+# Up to this length, scanning an array for each value is faster than hashing it.
+_SCANNED = 32
+
 
 def find_hubs(edges: DataFrame, by: Sequence[str] = ()) -> Stored:
     """``(*by, vertex, degree)`` for the vertices in more than ``listLength`` edge rows."""
@@ -37,8 +46,18 @@ def hubs_among(sizes: DataFrame) -> Stored:
     )
 
 
+def tile_colors(spark: SparkSession, n_edges: int) -> int:
+    """The ``colors`` with which :func:`find_triangles` can hold each tile in one task."""
+    tiles = n_edges / (_EDGES_PER_ROW * settings.task_rows(spark))
+    return max(_FEWEST_COLORS, math.ceil(math.sqrt(2 * tiles)))
+
+
 def find_triangles(
-    edges: DataFrame, by: Sequence[str] = (), label: str | None = None, hubs: Stored | None = None
+    edges: DataFrame,
+    by: Sequence[str] = (),
+    label: str | None = None,
+    hubs: Stored | None = None,
+    colors: int | None = None,
 ) -> DataFrame:
     """``(*by, a, b, c)``: each triangle once, within each ``by`` group that has no null key.
 
@@ -48,9 +67,16 @@ def find_triangles(
     Unless ``hubs`` is given, ``edges`` is read once right away to find them, and again when the
     result is computed, so materialize it first if it is costly. Groups that are parts of one graph
     can share that graph's hubs, which then lack the columns that tell the parts apart.
+
+    A list is shuffled once for each vertex in it. Where most lists are long, ``colors`` from
+    :func:`tile_colors` is cheaper: lists are then shuffled once per color. It takes no ``label``.
     """
+    if colors and label:
+        raise ValueError("a search by colors cannot carry labels")
     hubs = hubs or find_hubs(edges, by)
     lists = _forward_lists(edges, hubs, by, label)
+    if colors:
+        return _search_tiles(lists, by, colors)
     return _search_lists(lists, hubs, by, label)
 
 
@@ -102,6 +128,41 @@ def _search_lists(
     )
 
 
+def _search_tiles(lists: DataFrame, by: Sequence[str], colors: int) -> DataFrame:
+    """Find each triangle in the *tile* of the colors ``i <= j`` that ``b`` and ``c`` hash to.
+
+    A tile gets the ids of those two colors from every list. Its task indexes the edges between the
+    colors, and streams the lists past them, so that no path is shuffled or sorted.
+    """
+    color = f"pmod(xxhash64({{}}), {colors})".format
+    parts = f"transform(sequence(0, {colors - 1}), i -> filter(ids, id -> {color('id')} = i))"
+    pieces = (
+        lists.selectExpr(*by, "a", f"{parts} AS parts")
+        .selectExpr("*", "posexplode(parts) AS (i, low)")
+        .where("size(low) > 0")
+    )
+
+    def in_tiles(rows: DataFrame, *columns: str) -> DataFrame:
+        tile = "coalesce(int(greatest(i, j) * (greatest(i, j) + 1) div 2 + least(i, j)), 0) AS tile"
+        n_tiles = colors * (colors + 1) // 2
+        return rows.selectExpr(tile, *by, *columns).repartitionById(n_tiles, "tile")
+
+    closing = in_tiles(pieces.withColumn("j", F.expr(color("a"))), "a AS b", "low AS ids_b")
+    pairs = pieces.selectExpr("*", "posexplode(parts) AS (j, high)").where(
+        "j >= i AND size(high) > int(i = j)"
+    )
+    long = f"size(ids_a) > {_SCANNED}"
+    return (
+        in_tiles(pairs, "a", "low", "if(i < j, high, NULL) AS high")
+        .selectExpr("*", "stack(2, low, coalesce(high, low), high, low) AS (ends, ids_a)")
+        .selectExpr("tile", *by, "a", "ids_a", "explode(ends) AS b")
+        .join(closing.hint("shuffle_hash"), ["tile", "b", *by])
+        .selectExpr("*", f"explode(if({long}, array_intersect(ids_b, ids_a), ids_b)) AS c")
+        .where(f"{long} OR array_contains(ids_a, c)")
+        .select(*by, *CORNERS)
+    )
+
+
 def _locate_third_corner(paths: DataFrame, longest: int) -> DataFrame:
     """Add ``at_a``, the place that ``c`` has if it is in the sorted list ``ids_a`` of at most
     ``longest`` ids. The binary search is unrolled, so that it stays within the generated code."""
