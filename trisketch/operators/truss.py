@@ -119,7 +119,8 @@ def _settle(state: DataFrame, totals: DataFrame, blocks: list[int], lowest: int)
     totals = lookup(totals, chosen, ["block"], "semi", table_rows=len(blocks))
 
     def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(settings.parallelism(spark), "block").groupBy("block")
+        # A task that got several blocks would have to sort them apart, on disk once they are many.
+        return rows.repartitionById(max(blocks) + 1, "block").groupBy("block")
 
     def settle_block(triangles: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         return truss_block.settle_block(triangles, shared, lowest)
@@ -139,7 +140,14 @@ def _assign_blocks(triangles: Stored, hubs: Stored, n_blocks: int) -> DataFrame:
     if crowded is not None:
         labeled = with_salt(labeled, ["label"], crowded)
         labeled = labeled.withColumn("label", F.xxhash64("label", "_salt"))
-    return labeled.selectExpr(f"int(pmod(label, {n_blocks})) AS block", "a", "b", "c")
+    # Stored with their neighbors, the triangles on an edge are counted before they are shuffled,
+    # and compress well in every pass.
+    return (
+        labeled.withColumn("block", F.expr(f"int(pmod(label, {n_blocks}))"))
+        .repartitionById(n_blocks, "block")
+        .sortWithinPartitions("label", "a", "b", "c")
+        .select("block", "a", "b", "c")
+    )
 
 
 def _neighborhood_labels(triangles: DataFrame, hubs: Stored) -> Stored:
