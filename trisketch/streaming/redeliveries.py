@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch import settings
 from trisketch.errors import require_positive
 from trisketch.operators.frequency import item_frequencies
 from trisketch.sources.paths import SharedPath
@@ -13,6 +14,9 @@ from trisketch.streaming.job import StreamJob
 # Ranges of numbers take this many folders in turn, which bounds the folders that a batch touches.
 _BUCKETS = 4096
 
+# Nearly all numbers differ, so a task's hash table is over ten times the stored bytes it reads.
+_TASK_BYTES = 8 << 20
+
 
 class FrequenciesWithoutRedeliveries(StreamJob):
     """Exact frequencies in which rows with the same ``seq_no`` count once, however far apart.
@@ -27,6 +31,12 @@ class FrequenciesWithoutRedeliveries(StreamJob):
         require_positive(bucket_width=bucket_width)
         super().__init__(spark, state_dir, bucket_width=bucket_width)
         self.bucket_width = bucket_width
+        tasks = max(settings.parallelism(spark), settings.batch_bytes(spark) // _TASK_BYTES)
+        self.spark_conf = {
+            "spark.sql.files.maxPartitionBytes": str(_TASK_BYTES),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        }
         self._freqs = self._table("frequencies", "item bigint, freq bigint", merge_by("item"))
         self._seen = SharedPath(spark, f"{state_dir}/seen")
 
@@ -50,7 +60,10 @@ class FrequenciesWithoutRedeliveries(StreamJob):
             return
         # What a failed attempt at this very batch may have added does not count as seen.
         seen = self.seen_in(arriving.metrics["buckets"]).where(f"batch_id < {batch_id}")
-        new = materialize(arriving.rows.join(seen, "seq_no", "anti")).rows
-        numbers = new.select("seq_no", F.expr(f"{batch_id}L AS batch_id"), bucket.alias("bucket"))
-        numbers.hint("rebalance", "bucket").write.parquet(str(self._seen), "append", "bucket")
-        self._freqs.commit(item_frequencies(new), batch_id)
+        new = materialize(arriving.rows.join(seen, "seq_no", "anti"))
+        numbers = new.rows.select("seq_no", F.expr(f"{batch_id}L batch_id"), bucket.alias("bucket"))
+        # A task sorts what it writes, and a whole batch may fall into one bucket.
+        tasks = 1 + new.count // settings.task_rows(self.spark)
+        in_ranges = numbers.repartitionByRange(tasks, "bucket", "seq_no")
+        in_ranges.write.parquet(str(self._seen), "append", "bucket")
+        self._freqs.commit(item_frequencies(new.rows), batch_id)
